@@ -2,20 +2,27 @@
 
 Jobs that write (ingest cycles, stream checkpoints, snapshots) keep their files
 under the shared folder that the cluster names in ``spark.checkpoint.dir``. It is
-read from the session, never invented: every executor must reach it, so a
-machine-local folder would be wrong on a cluster.
+read from the session. Only a ``local[...]`` session without the setting, where
+the one machine is the whole cluster, gets a scratch folder of its own; a
+cluster session without it is an error, since executors could not share a
+machine-local folder.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickboard-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
