@@ -1,10 +1,11 @@
 """Reports over the stored tick log: dirty codes and rates, replays, gaps, activity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.functions import is_standard_code, is_valid_rate, pair_label, utc_date
 from tickboard.operators.ranking import pick_per_key, valid_ticks
+from tickboard.operators.sequence import with_previous, with_running_max
 from tickboard.schemas import TICK_COLUMNS
 
 
@@ -82,28 +83,48 @@ def compact_replayed_ticks(ticks: DataFrame) -> DataFrame:
 def tick_gaps(ticks: DataFrame, start_ms: int, end_ms: int, min_gap_ms: int = 900_000) -> DataFrame:
     """Silences longer than ``min_gap_ms`` between consecutive distinct tick times of a pair.
 
-    Times are first reduced to distinct values per pair, so a hot pair's
-    partition holds one row per distinct time, and ``lead`` then runs over a
-    sorted pair partition.
+    Times are first reduced to distinct values per pair; each is then paired
+    with the previous one by a bucketed ordered scan, so a busy pair is spread
+    over many tasks.
     """
     times = (
         ticks.filter(F.col("event_time").between(start_ms, end_ms))
         .select("ccy_couple", "event_time")
         .distinct()
     )
-    w = Window.partitionBy("ccy_couple").orderBy("event_time")
     return (
-        times.withColumn("gap_end", F.lead("event_time").over(w))
-        .filter(F.col("gap_end") - F.col("event_time") > min_gap_ms)
+        with_previous(times, ["ccy_couple"], "event_time", [], width=max(min_gap_ms, 60_000))
+        .filter(F.col("event_time") - F.col("prev.event_time") > min_gap_ms)
         .select(
             "ccy_couple",
-            F.col("event_time").alias("gap_start"),
-            "gap_end",
-            (F.col("gap_end") - F.col("event_time")).alias("gap_ms"),
+            F.col("prev.event_time").alias("gap_start"),
+            F.col("event_time").alias("gap_end"),
+            (F.col("event_time") - F.col("prev.event_time")).alias("gap_ms"),
         )
     )
 
 
+def presence_intervals(ticks: DataFrame, window_ms: int = 30_000, width: int = 3_600_000) -> DataFrame:
+    """Per pair, the maximal intervals during which a bounded board shows it.
+
+    Each valid tick at ``t`` keeps its pair on the board over ``[t, t + window_ms]``;
+    touching or overlapping covers merge. A distinct time starts an interval
+    when the previous distinct time is more than ``window_ms`` earlier; every
+    time then belongs to the latest start at or before it.
+    """
+    times = valid_ticks(ticks).groupBy("ccy_couple", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    flagged = with_previous(times, ["ccy_couple"], "event_time", [], width).withColumn(
+        "_start",
+        F.when(
+            F.col("prev").isNull() | (F.col("event_time") - F.col("prev.event_time") > window_ms), F.col("event_time")
+        ),
+    )
+    placed = with_running_max(flagged, ["ccy_couple"], "event_time", "_start", width, "start_ms")
+    return placed.groupBy("ccy_couple", "start_ms").agg(
+        (F.max("event_time") + window_ms).alias("end_ms"), F.sum("n").cast("bigint").alias("ticks")
+    )
+
+
 def tick_counts_per_pair_day(ticks: DataFrame) -> DataFrame:
     """Per pair and UTC date: ticks, valid ticks, first and last event time."""
     return (

@@ -119,13 +119,15 @@ class TickStore:
     def append_new(self, ticks: DataFrame) -> None:
         """Append the ticks whose id the log does not hold yet; stored rows always win.
 
-        Insert-or-ignore as a left anti join on ``event_id``. Rerunning with the
-        same input appends nothing, so a retried batch is harmless. ``ticks``
-        must hold one row per id.
+        Insert-or-ignore: the log's ids are semi-joined with the batch's ids, so
+        only the hits leave the scan (a broadcast join when AQE measures the
+        batch small), and the batch is anti-joined with those hits. Rerunning
+        with the same input appends nothing, so a retried batch is harmless.
+        ``ticks`` must hold one row per id.
         """
-        stored_ids = self.log().select("event_id")
-        new = ticks.select(*TICK_COLUMNS).join(stored_ids, "event_id", "left_anti")
-        self.append_rows(new)
+        batch = ticks.select(*TICK_COLUMNS)
+        hits = self.log().select("event_id").join(batch.select("event_id"), "event_id", "left_semi").distinct()
+        self.append_rows(batch.join(hits, "event_id", "left_anti"))
 
     def append_rows(self, ticks: DataFrame) -> None:
         """Append ticks as they are, partitioned by UTC event date."""
@@ -183,15 +185,30 @@ class TickStore:
         )
 
     # ---- quarantine --------------------------------------------------------
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Append rejected input to the side table ``name``."""
-        rows.write.mode("append").parquet(self._path("quarantine", name))
+    def quarantine(self, name: str, rows: DataFrame, keys: list[str] | None = None) -> None:
+        """Append rejected input to the side table ``name``.
+
+        With ``keys``, rows whose keys the table already holds are skipped, so
+        quarantining the same input twice leaves the table unchanged.
+        """
+        path = self._path("quarantine", name)
+        if keys and self._files.exists(path):
+            rows = rows.join(self.spark.read.parquet(path).select(*keys), keys, "left_anti")
+        rows.write.mode("append").parquet(path)
 
     def quarantined(self, name: str) -> DataFrame | None:
         """Rows set aside under ``name``, or None when nothing was."""
         path = self._path("quarantine", name)
         return self.spark.read.parquet(path) if self._files.exists(path) else None
 
+    def path_exists(self, path: str) -> bool:
+        """Whether a file or folder exists, on the cluster's file system."""
+        return self._files.exists(path)
+
+    def children(self, path: str) -> list[str]:
+        """Names of the sub-folders of ``path``, sorted; empty when it does not exist."""
+        return self._files.children(path)
+
     def path(self, *parts: str) -> str:
         """A path inside the store, for checkpoints and side outputs."""
         return self._path(*parts)
