@@ -46,33 +46,47 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     unparsed messages: 'null_value', 'bad_json' or 'bad_field'.
     """
     text = F.col("value").cast("string")
-    v = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    k_id, k_time, k_code, k_rate = (_kind(v, f) for f in ["event_id", "event_time", "ccy_couple", "rate"])
-    rate_text = F.try_variant_get(v, "$.rate", "string")
-    ok_id = ~_present(k_id) | k_id.isin(*_INTEGER_KINDS)
-    ok_time = ~_present(k_time) | _is_number_kind(k_time)
-    ok_code = ~_present(k_code) | (k_code == "STRING")
-    ok_rate = ~_present(k_rate) | _is_number_kind(k_rate) | ((k_rate == "STRING") & rate_text.rlike(_DECIMAL_STRING))
-    fields_ok = ok_id & ok_time & ok_code & ok_rate
+    parsed_json = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
+    fields = ["event_id", "event_time", "ccy_couple", "rate"]
+    # Parse once, then derive every kind from the parsed column.
+    staged = messages.withColumn("_v", parsed_json)
+    v = F.col("_v")
+    staged = staged.select(
+        "*",
+        F.schema_of_variant(v).alias("_top"),
+        *[_kind(v, f).alias(f"_k_{f}") for f in fields],
+        F.try_variant_get(v, "$.rate", "string").alias("_rate_text"),
+    )
+    k = {f: F.col(f"_k_{f}") for f in fields}
+    is_object = F.coalesce(F.col("_top").startswith("OBJECT"), F.lit(False))
+    ok_id = ~_present(k["event_id"]) | k["event_id"].isin(*_INTEGER_KINDS)
+    ok_time = ~_present(k["event_time"]) | _is_number_kind(k["event_time"])
+    ok_code = ~_present(k["ccy_couple"]) | (k["ccy_couple"] == "STRING")
+    ok_rate = (
+        ~_present(k["rate"])
+        | _is_number_kind(k["rate"])
+        | ((k["rate"] == "STRING") & F.col("_rate_text").rlike(_DECIMAL_STRING))
+    )
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(~is_object, "bad_json")
-        .when(~fields_ok, "bad_field")
+        .when(~(ok_id & ok_time & ok_code & ok_rate), "bad_field")
     )
-    staged = messages.withColumn("_v", v).withColumn("reason", reason)
-    vv = F.col("_v")
+    # The always-true partition-id test makes this projection non-deterministic,
+    # so filters on the decoded fields stay above it instead of being pushed
+    # into the scan, where each reference would repeat the JSON parse.
+    staged = staged.withColumn("reason", F.when(F.spark_partition_id() >= 0, reason))
     parsed = F.col("reason").isNull()
-    seconds = F.try_variant_get(vv, "$.event_time", "decimal(38,18)")
-    rate_value = F.when(
-        _kind(vv, "rate") == "STRING", F.try_variant_get(vv, "$.rate", "string").try_cast("double")
-    ).otherwise(F.try_variant_get(vv, "$.rate", "double"))
+    seconds = F.try_variant_get(v, "$.event_time", "decimal(38,18)")
+    rate_value = F.when(k["rate"] == "STRING", F.col("_rate_text").try_cast("double")).otherwise(
+        F.try_variant_get(v, "$.rate", "double")
+    )
     return staged.select(
-        *[c for c in messages.columns],
+        *messages.columns,
         parsed.alias("parsed"),
-        F.when(parsed, F.try_variant_get(vv, "$.event_id", "bigint")).alias("event_id"),
+        F.when(parsed, F.try_variant_get(v, "$.event_id", "bigint")).alias("event_id"),
         F.when(parsed, epoch_seconds_to_ms(seconds)).alias("event_time"),
-        F.when(parsed, F.try_variant_get(vv, "$.ccy_couple", "string")).alias("ccy_couple"),
+        F.when(parsed, F.try_variant_get(v, "$.ccy_couple", "string")).alias("ccy_couple"),
         F.when(parsed, rate_value).alias("rate"),
         "reason",
     )

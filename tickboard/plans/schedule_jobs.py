@@ -119,9 +119,8 @@ def failed_run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     boards = H.instant_boards(read_ticks(spark, tables_dir), instants).drop("code")
     path = store.path("board_backfill")
     boards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_ms").parquet(path)
-    if not store.path_exists(path):
-        return boards.limit(0)
-    return spark.read.parquet(path).select("as_of_ms", "id", "ccy_couple", "rate", "change")
+    schema = "id bigint, ccy_couple string, rate double, change double, as_of_ms bigint"
+    return spark.read.schema(schema).parquet(path).select("as_of_ms", "id", "ccy_couple", "rate", "change")
 
 
 def daily_baseline_history(spark: SparkSession, tables_dir: str, days: list[str] = HISTORY_DAYS) -> DataFrame:
