@@ -21,6 +21,7 @@ from tickboard.functions.parsing import (
     parse_rate,
     unquote,
 )
+from tickboard.functions.fence import fenced
 from tickboard.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tickboard.operators.ranking import pick_per_key
 from tickboard.schemas import TICK_COLUMNS
@@ -60,20 +61,22 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
     records = lines.filter(F.col("line_no") > 1).withColumn("_fields", _split(drop_trailing_cr("line")))
     joined = records.join(headers, "file_name", "left")
+    keep = ["file_name", "line_no", "landed_at", "line"]
 
+    # One projection per step, each reading the previous one's columns, so no
+    # step's expression is copied into the next.
     def field(name: str) -> F.Column:
         pos = F.array_position(F.col("_names"), F.lit(name))
-        return unquote(F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int"))))
-
-    return joined.select(
-        "file_name",
-        "line_no",
-        "landed_at",
-        "line",
-        parse_long(field("event_id")).alias("event_id"),
-        parse_epoch_ms(field("event_time")).alias("event_time"),
-        parse_code(field("ccy_couple")).alias("ccy_couple"),
-        parse_rate(field("rate")).alias("rate"),
+        return F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
+
+    raw = joined.select(*keep, *[field(n).alias(f"_raw_{n}") for n in TICK_FIELDS])
+    bare = raw.select(*keep, *[unquote(f"_raw_{n}").alias(f"_txt_{n}") for n in TICK_FIELDS])
+    return bare.select(
+        *keep,
+        fenced(parse_long("_txt_event_id")).alias("event_id"),
+        parse_epoch_ms("_txt_event_time").alias("event_time"),
+        parse_code("_txt_ccy_couple").alias("ccy_couple"),
+        parse_rate("_txt_rate").alias("rate"),
     )
 
 

@@ -9,6 +9,7 @@ from a string, exactly and inside the JVM, without a Python parser.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickboard.functions.fence import fenced
 from tickboard.functions.times import epoch_seconds_to_ms
 from tickboard.operators.sequence import with_previous
 from tickboard.schemas import TICK_COLUMNS
@@ -72,10 +73,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(~is_object, "bad_json")
         .when(~(ok_id & ok_time & ok_code & ok_rate), "bad_field")
     )
-    # The always-true partition-id test makes this projection non-deterministic,
-    # so filters on the decoded fields stay above it instead of being pushed
-    # into the scan, where each reference would repeat the JSON parse.
-    staged = staged.withColumn("reason", F.when(F.spark_partition_id() >= 0, reason))
+    staged = staged.withColumn("reason", fenced(reason))
     parsed = F.col("reason").isNull()
     seconds = F.try_variant_get(v, "$.event_time", "decimal(38,18)")
     rate_value = F.when(k["rate"] == "STRING", F.col("_rate_text").try_cast("double")).otherwise(

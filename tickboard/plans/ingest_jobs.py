@@ -170,3 +170,133 @@ def minute_run_dropped_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome.filter(F.col("outcome") != "appended").select(
         "file_name", "line_no", "event_id", "shifted_id", F.col("outcome").alias("reason")
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+# Landed records typed by header name: the shared start of the file queries.
+FILE_RECORDS_CTE = r"""
+WITH lines AS (
+  SELECT file_name, line_no, line, landed_at, regexp_replace(line, '\r$', '') AS clean FROM tick_file_lines),
+heads AS (SELECT file_name, string_split(clean, ',') AS names FROM lines WHERE line_no = 1),
+split AS (
+  SELECT l.file_name, l.line_no, l.line, l.landed_at, string_split(l.clean, ',') AS f, h.names
+  FROM lines l LEFT JOIN heads h USING (file_name) WHERE l.line_no > 1),
+raw AS (
+  SELECT file_name, line_no, line, landed_at,
+         f[list_position(names, 'event_id')] AS s_id, f[list_position(names, 'event_time')] AS s_time,
+         f[list_position(names, 'ccy_couple')] AS s_code, f[list_position(names, 'rate')] AS s_rate
+  FROM split),
+unq AS (
+  SELECT file_name, line_no, line, landed_at,
+    CASE WHEN length(s_id) >= 2 AND starts_with(s_id, '"') AND ends_with(s_id, '"') THEN substr(s_id, 2, length(s_id) - 2) ELSE s_id END AS u_id,
+    CASE WHEN length(s_time) >= 2 AND starts_with(s_time, '"') AND ends_with(s_time, '"') THEN substr(s_time, 2, length(s_time) - 2) ELSE s_time END AS u_time,
+    CASE WHEN length(s_code) >= 2 AND starts_with(s_code, '"') AND ends_with(s_code, '"') THEN substr(s_code, 2, length(s_code) - 2) ELSE s_code END AS u_code,
+    CASE WHEN length(s_rate) >= 2 AND starts_with(s_rate, '"') AND ends_with(s_rate, '"') THEN substr(s_rate, 2, length(s_rate) - 2) ELSE s_rate END AS u_rate
+  FROM raw),
+records AS (
+  SELECT file_name, line_no, line, landed_at,
+    CASE WHEN regexp_full_match(u_id, '-?[0-9]+') THEN TRY_CAST(u_id AS BIGINT) END AS event_id,
+    CASE WHEN regexp_full_match(u_time, '-?[0-9]+(\.0+)?') THEN TRY_CAST(regexp_replace(u_time, '\.0+$', '') AS BIGINT) END AS event_time,
+    CASE WHEN length(u_code) > 0 THEN u_code END AS ccy_couple,
+    CASE WHEN u_rate = 'NaN' THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(u_rate, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(u_rate AS DOUBLE) END AS rate
+  FROM unq),
+checked AS (
+  SELECT *, CASE WHEN event_id IS NULL THEN 'bad_event_id' WHEN event_time IS NULL THEN 'bad_event_time'
+                 WHEN ccy_couple IS NULL THEN 'bad_ccy_couple'
+                 WHEN rate IS NULL OR isnan(rate) OR isinf(rate) THEN 'bad_rate' END AS reason
+  FROM records),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_name, line_no) AS rn
+    FROM checked WHERE reason IS NULL) WHERE rn = 1)
+"""
+
+PARSE_TICK_FILES_SQL = FILE_RECORDS_CTE + "SELECT file_name, line_no, event_id, event_time, ccy_couple, rate FROM records"
+
+FILE_TICK_QUARANTINE_SQL = FILE_RECORDS_CTE + "SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
+
+FILE_BATCH_FIRST_WINS_SQL = FILE_RECORDS_CTE + "SELECT event_id, event_time, ccy_couple, rate, file_name, line_no FROM winners"
+
+NEW_TICKS_FROM_FILES_SQL = FILE_RECORDS_CTE + """
+SELECT event_id, event_time, ccy_couple, rate FROM winners
+WHERE event_id NOT IN (SELECT event_id FROM rate_event)
+"""
+
+APPEND_FILE_TICKS_SQL = FILE_RECORDS_CTE + """
+SELECT event_id, event_time, ccy_couple, rate FROM rate_event
+UNION ALL
+SELECT event_id, event_time, ccy_couple, rate FROM winners WHERE event_id NOT IN (SELECT event_id FROM rate_event)
+"""
+
+FILE_INGEST_REPORT_SQL = FILE_RECORDS_CTE + """
+, status AS (
+  SELECT c.file_name,
+         CASE WHEN c.reason IS NOT NULL THEN 'rejected'
+              WHEN w.event_id IS NULL THEN 'repeated'
+              WHEN c.event_id IN (SELECT event_id FROM rate_event) THEN 'stored'
+              ELSE 'appended' END AS s
+  FROM checked c LEFT JOIN winners w ON c.file_name = w.file_name AND c.line_no = w.line_no)
+SELECT f.file_name, f.landed_at,
+       count(s.s) AS records,
+       count(*) FILTER (WHERE s.s = 'rejected') AS rejected,
+       count(*) FILTER (WHERE s.s = 'repeated') AS repeated,
+       count(*) FILTER (WHERE s.s = 'stored') AS stored,
+       count(*) FILTER (WHERE s.s = 'appended') AS appended
+FROM (SELECT file_name, min(landed_at) AS landed_at FROM tick_file_lines GROUP BY file_name) f
+LEFT JOIN status s USING (file_name)
+GROUP BY f.file_name, f.landed_at
+"""
+
+RESEND_CONFLICTS_SQL = FILE_RECORDS_CTE + """
+SELECT w.event_id, r.event_time AS stored_event_time, r.ccy_couple AS stored_ccy_couple, r.rate AS stored_rate,
+       w.event_time AS incoming_event_time, w.ccy_couple AS incoming_ccy_couple, w.rate AS incoming_rate
+FROM winners w JOIN rate_event r USING (event_id)
+WHERE r.event_time IS DISTINCT FROM w.event_time OR r.ccy_couple IS DISTINCT FROM w.ccy_couple
+   OR r.rate IS DISTINCT FROM w.rate
+"""
+
+STRICT_FILE_INSERT_SQL = FILE_RECORDS_CTE + """
+SELECT file_name, line_no, CASE WHEN event_id IS NULL THEN 'event_id' WHEN event_time IS NULL THEN 'event_time'
+                                WHEN ccy_couple IS NULL THEN 'ccy_couple' ELSE 'rate' END AS first_null
+FROM records WHERE event_id IS NULL OR event_time IS NULL OR ccy_couple IS NULL OR rate IS NULL
+"""
+
+FILE_HEADER_AUDIT_SQL = r"""
+WITH h AS (SELECT file_name, regexp_replace(line, '\r$', '') AS header FROM tick_file_lines WHERE line_no = 1)
+SELECT f.file_name, h.header, CAST(len(string_split(h.header, ',')) AS INTEGER) AS n_columns,
+       h.header = 'event_id,event_time,ccy_couple,rate' AS standard,
+       list_has_all(string_split(h.header, ','), ['event_id', 'event_time', 'ccy_couple', 'rate']) AS has_all,
+       f.crlf, f.records, f.landed_at
+FROM (SELECT file_name, bool_or(ends_with(line, chr(13))) AS crlf, count(*) FILTER (WHERE line_no > 1) AS records,
+             min(landed_at) AS landed_at FROM tick_file_lines GROUP BY file_name) f
+LEFT JOIN h USING (file_name)
+"""
+
+RELANDED_FILES_SQL = r"""
+WITH f AS (
+  SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines,
+         string_agg(line_no::VARCHAR || ':' || regexp_replace(line, '\r$', ''), chr(10) ORDER BY line_no) AS body
+  FROM tick_file_lines GROUP BY file_name),
+g AS (
+  SELECT *, first_value(file_name) OVER (PARTITION BY lines, body ORDER BY landed_at, file_name) AS original,
+            first_value(landed_at) OVER (PARTITION BY lines, body ORDER BY landed_at, file_name) AS orig_landed
+  FROM f)
+SELECT file_name, original, lines, epoch_ms(landed_at) - epoch_ms(orig_landed) AS delay_ms FROM g WHERE file_name <> original
+"""
+
+# The UTC minute a file covers, from its name's _YYYYMMDD_HHMM suffix.
+_FILE_MINUTE_SQL = r"""epoch_ms(strptime(regexp_extract(file_name, '_([0-9]{8}_[0-9]{4})(_retry)?\.csv$', 1) || ' +0000', '%Y%m%d_%H%M %z'))"""
+
+MISFILED_FILE_TICKS_SQL = FILE_RECORDS_CTE + f"""
+SELECT file_name, line_no, event_id, event_time, m AS file_minute_ms, event_time - m AS offset_ms
+FROM (SELECT *, {_FILE_MINUTE_SQL} AS m FROM checked WHERE reason IS NULL)
+WHERE event_time < m OR event_time >= m + 60000
+"""
+
+FILE_LANDING_DELAYS_SQL = f"""
+SELECT file_name, m + 60000 AS minute_end_ms, landed_ms, landed_ms - (m + 60000) AS delay_ms,
+       ends_with(file_name, '_retry.csv') AS retry, lines
+FROM (SELECT file_name, {_FILE_MINUTE_SQL} AS m, epoch_ms(min(landed_at)) AS landed_ms, count(*) AS lines
+      FROM tick_file_lines GROUP BY file_name)
+"""
