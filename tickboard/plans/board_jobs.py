@@ -148,3 +148,84 @@ def rate_board_sql(as_of_ms: int = BOARD_AS_OF_MS, window_ms: int = 30_000, boun
 def baseline_rates_sql(cutoff_ms: int = BASELINE_CUTOFF_MS) -> str:
     """The baseline's reference SQL at one cutoff."""
     return BASELINE_RATES_SQL.format(cutoff_ms=cutoff_ms)
+
+
+def board_ctes(log: str, baseline: str, as_of_ms: int, window_ms: int = 30_000, bounded: bool = False) -> str:
+    """Reference SQL pieces (DuckDB CTEs ``cur`` and ``base``) of a board over two named relations."""
+    upper = f"AND event_time <= {as_of_ms}" if bounded else ""
+    return f"""
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ccy_couple ORDER BY event_time DESC, event_id DESC) rn
+    FROM {log} WHERE rate > 0 AND NOT isnan(rate) AND event_time >= {as_of_ms} - {window_ms} {upper}
+  ) WHERE rn = 1),
+base AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ccy_couple ORDER BY event_time DESC, event_id DESC) rn
+    FROM {baseline}
+  ) WHERE rn = 1)
+"""
+
+
+# Reference SQL (DuckDB): the board row of each current tick, against ``base``.
+BOARD_SELECT_SQL = """
+SELECT cur.event_id AS id,
+       substr(cur.ccy_couple, 1, 3) || '/' || substr(cur.ccy_couple, 4) AS ccy_couple,
+       cur.rate,
+       CASE WHEN base.rate IS NULL OR base.rate = 0 THEN NULL
+            ELSE round(CAST((base.rate - cur.rate) / base.rate * 100 AS DECIMAL(38, 10)), 3)::DOUBLE END AS change
+FROM cur LEFT JOIN base USING (ccy_couple)
+"""
+
+
+def baseline_cte(name: str, log: str, cutoff_ms: int) -> str:
+    """Reference SQL piece (a DuckDB CTE called ``name``): the first valid tick per pair after the cutoff."""
+    return f"""
+{name} AS (
+  SELECT event_id, event_time, ccy_couple, rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY ccy_couple ORDER BY event_time, event_id) rn
+    FROM {log} WHERE rate > 0 AND NOT isnan(rate) AND event_time > {cutoff_ms}
+  ) WHERE rn = 1)
+"""
+
+
+# Reference SQL (DuckDB): pairs with a baseline but no current tick on the board.
+STALE_PAIRS_SQL = (
+    "WITH "
+    + board_ctes("rate_event", "comparable_rate", BOARD_AS_OF_MS)
+    + """
+SELECT b.ccy_couple, (SELECT max(event_time) FROM rate_event r
+                      WHERE r.ccy_couple = b.ccy_couple AND r.rate > 0 AND NOT isnan(r.rate)) AS last_event_time
+FROM (SELECT DISTINCT ccy_couple FROM comparable_rate) b
+WHERE b.ccy_couple NOT IN (SELECT ccy_couple FROM cur)
+"""
+)
+
+# Reference SQL (DuckDB): newest valid tick and newest baseline of every pair.
+BASELINE_CHANGES_SQL = f"""
+WITH c AS ({LATEST_TICK_SQL}), b AS ({LATEST_BASELINE_SQL})
+SELECT coalesce(c.ccy_couple, b.ccy_couple) AS ccy_couple, c.event_id AS current_id, c.rate AS current_rate,
+       b.event_id AS baseline_id, b.rate AS baseline_rate,
+       CASE WHEN b.rate IS NULL OR b.rate = 0 OR c.rate IS NULL THEN NULL
+            ELSE round(CAST((b.rate - c.rate) / b.rate * 100 AS DECIMAL(38, 10)), 3)::DOUBLE END AS change
+FROM c FULL JOIN b ON c.ccy_couple = b.ccy_couple
+"""
+
+# Reference SQL (DuckDB): the stored baseline against the one a refresh would build.
+BASELINE_REFRESH_DIFF_SQL = f"""
+WITH s AS ({LATEST_BASELINE_SQL}), r AS ({BASELINE_RATES_SQL.format(cutoff_ms=BASELINE_CUTOFF_MS)})
+SELECT coalesce(s.ccy_couple, r.ccy_couple) AS ccy_couple, s.event_id AS stored_id, s.rate AS stored_rate,
+       r.event_id AS rebuilt_id, r.rate AS rebuilt_rate,
+       CASE WHEN s.event_id IS NULL THEN 'missing_stored' WHEN r.event_id IS NULL THEN 'dropped'
+            WHEN s.event_id = r.event_id THEN 'same' ELSE 'changed' END AS status
+FROM s FULL JOIN r ON s.ccy_couple = r.ccy_couple
+"""
+
+# Reference SQL (DuckDB): the board against a baseline rebuilt at 21:00 UTC of the previous UTC day.
+BOARD_CODED_CUTOFF_SQL = (
+    "WITH "
+    + baseline_cte("rebuilt", "rate_event", (BOARD_AS_OF_MS // 86_400_000 - 1) * 86_400_000 + 21 * 3_600_000)
+    + ","
+    + board_ctes("rate_event", "rebuilt", BOARD_AS_OF_MS)
+    + BOARD_SELECT_SQL
+)

@@ -116,3 +116,25 @@ SELECT ccy_couple, CAST(to_timestamp(floor(event_time / 1000)) AT TIME ZONE 'UTC
        min(event_time) AS first_event_time, max(event_time) AS last_event_time
 FROM rate_event GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB): label, validity and row count of every stored code.
+PAIR_LABELS_SQL = """
+SELECT ccy_couple, substr(ccy_couple, 1, 3) || '/' || substr(ccy_couple, 4) AS label,
+       coalesce(regexp_full_match(ccy_couple, '[A-Z]{6}'), false) AS valid, count(*) AS ticks
+FROM rate_event GROUP BY ccy_couple
+"""
+
+# Reference SQL (DuckDB): the smallest id of every group of equal ticks.
+COMPACT_REPLAYED_SQL = """
+SELECT event_id, event_time, ccy_couple, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_time, ccy_couple, CASE WHEN rate = 0 THEN 0.0 ELSE rate END
+                               ORDER BY event_id) rn
+  FROM rate_event) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): the log with its UTC event date.
+PARTITION_LOG_SQL = """
+SELECT event_id, event_time, ccy_couple, rate,
+       CAST(make_timestamp(CAST(floor(event_time / 1000.0) * 1000000 AS BIGINT)) AS DATE) AS event_date
+FROM rate_event
+"""

@@ -148,3 +148,93 @@ def publish_ticks_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = store.path("topic")
     topic.publish(M.encode_messages(read_ticks(spark, tables_dir)), path=path)
     return spark.read.parquet(path)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+# Messages decoded by JSON kind: the shared start of the topic queries.
+MESSAGES_CTE = r"""
+WITH raw AS (
+  SELECT *, TRY(decode(value)) AS s FROM tick_messages),
+txt AS (
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS t FROM raw),
+kinds AS (
+  SELECT *, json_type(t) AS top,
+         json_type(t, '$.event_id') AS k_id, json_type(t, '$.event_time') AS k_time,
+         json_type(t, '$.ccy_couple') AS k_code, json_type(t, '$.rate') AS k_rate,
+         json_extract_string(t, '$.rate') AS rate_text
+  FROM txt),
+judged AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN top IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
+    WHEN (k_id IS NOT NULL AND k_id <> 'NULL' AND k_id NOT IN ('BIGINT', 'UBIGINT'))
+      OR (k_time IS NOT NULL AND k_time <> 'NULL' AND k_time NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+      OR (k_code IS NOT NULL AND k_code <> 'NULL' AND k_code <> 'VARCHAR')
+      OR (k_rate IS NOT NULL AND k_rate <> 'NULL' AND k_rate NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+          AND NOT (k_rate = 'VARCHAR' AND regexp_full_match(rate_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')))
+    THEN 'bad_field' END AS reason
+  FROM kinds),
+decoded AS (
+  SELECT topic, msg_partition, msg_offset, broker_time, key, value, reason, reason IS NULL AS parsed,
+    CASE WHEN reason IS NULL AND k_id <> 'NULL' THEN TRY_CAST(json_extract_string(t, '$.event_id') AS BIGINT) END AS event_id,
+    CASE WHEN reason IS NULL AND k_time <> 'NULL'
+         THEN CAST(floor(CAST(json_extract_string(t, '$.event_time') AS DECIMAL(38, 18)) * 1000) AS BIGINT) END AS event_time,
+    CASE WHEN reason IS NULL AND k_code <> 'NULL' THEN json_extract_string(t, '$.ccy_couple') END AS ccy_couple,
+    CASE WHEN reason IS NULL AND k_rate <> 'NULL' THEN CAST(rate_text AS DOUBLE) END AS rate
+  FROM judged),
+filled AS (
+  SELECT topic, msg_partition, msg_offset, broker_time, key, value,
+         coalesce(event_id, 0) AS event_id, coalesce(event_time, 0) AS event_time,
+         coalesce(ccy_couple, 'Undefined!') AS ccy_couple, coalesce(rate, 0.0) AS rate
+  FROM decoded WHERE parsed),
+msg_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY broker_time, msg_partition, msg_offset) AS rn FROM filled)
+  WHERE rn = 1)
+"""
+
+DECODE_TICK_MESSAGES_SQL = MESSAGES_CTE + "SELECT msg_partition, msg_offset, parsed, event_id, event_time, ccy_couple, rate FROM decoded"
+
+MESSAGE_DEFAULTS_SQL = MESSAGES_CTE + "SELECT msg_partition, msg_offset, broker_time, event_id, event_time, ccy_couple, rate FROM filled"
+
+MESSAGE_QUARANTINE_SQL = MESSAGES_CTE + "SELECT msg_partition, msg_offset, broker_time, value, reason FROM decoded WHERE NOT parsed"
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT min_by(msg_partition, (msg_partition, msg_offset)) AS first_partition,
+       min_by(msg_offset, (msg_partition, msg_offset)) AS first_offset,
+       count(*) AS copies, min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+FROM tick_messages WHERE value IS NOT NULL
+GROUP BY key, value HAVING count(*) > 1
+"""
+
+PRODUCER_KEY_RESTARTS_SQL = """
+WITH counted AS (
+  SELECT msg_partition, msg_offset, broker_time, key, value, CAST(TRY(decode(key)) AS BIGINT) AS k
+  FROM tick_messages WHERE key IS NOT NULL AND regexp_full_match(TRY(decode(key)), '[0-9]+')),
+ordered AS (
+  SELECT *, lag(k) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS prev_key,
+         row_number() OVER (PARTITION BY msg_partition, key, value ORDER BY msg_offset) AS occurrence
+  FROM counted)
+SELECT msg_partition, msg_offset, broker_time, prev_key FROM ordered
+WHERE k = 1 AND prev_key IS NOT NULL AND occurrence = 1
+"""
+
+TOPIC_OFFSET_COVERAGE_SQL = """
+SELECT topic, msg_partition, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing,
+       min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+FROM tick_messages GROUP BY topic, msg_partition
+"""
+
+MESSAGE_LAG_BY_PAIR_SQL = MESSAGES_CTE + """
+SELECT ccy_couple, count(*) AS messages, min(lag) AS min_lag_ms, max(lag) AS max_lag_ms,
+       count(*) FILTER (WHERE lag > 60000) AS late
+FROM (SELECT ccy_couple, epoch_ms(broker_time) - event_time AS lag FROM filled WHERE event_time <> 0)
+GROUP BY ccy_couple
+"""
+
+PUBLISH_TICKS_TO_TOPIC_SQL = """
+SELECT encode(CAST(event_id AS VARCHAR)) AS key,
+       encode(json_object('event_id', event_id, 'event_time', event_time, 'ccy_couple', ccy_couple, 'rate', rate)::VARCHAR) AS value
+FROM rate_event
+"""
