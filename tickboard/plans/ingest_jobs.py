@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickboard.operators import board as B
 from tickboard.operators import file_ingest as FI
-from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, store_for
+from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, baseline_cte, board_ctes, store_for
 from tickboard.sources.store import TickStore
 from tickboard.sources.tables import read_table, read_ticks
 
@@ -300,3 +300,17 @@ SELECT file_name, m + 60000 AS minute_end_ms, landed_ms, landed_ms - (m + 60000)
 FROM (SELECT file_name, {_FILE_MINUTE_SQL} AS m, epoch_ms(min(landed_at)) AS landed_ms, count(*) AS lines
       FROM tick_file_lines GROUP BY file_name)
 """
+
+HOURLY_FILE_CYCLE_SQL = (
+    FILE_RECORDS_CTE
+    + """,
+newlog AS (
+  SELECT event_id, event_time, ccy_couple, rate FROM rate_event
+  UNION ALL
+  SELECT event_id, event_time, ccy_couple, rate FROM winners WHERE event_id NOT IN (SELECT event_id FROM rate_event)),
+"""
+    + baseline_cte("rebuilt", "newlog", BASELINE_CUTOFF_MS)
+    + ","
+    + board_ctes("newlog", "rebuilt", CYCLE_AS_OF_MS)
+    + BOARD_SELECT_SQL
+)

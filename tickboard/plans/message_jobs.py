@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickboard.operators import file_ingest as FI
 from tickboard.operators import messages as M
-from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, store_for
-from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, refresh_and_publish
+from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, baseline_cte, board_ctes, store_for
+from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, FILE_RECORDS_CTE, refresh_and_publish
 from tickboard.sources import topic
 from tickboard.sources.store import TickStore
 from tickboard.sources.tables import read_table, read_ticks
@@ -153,10 +153,10 @@ def publish_ticks_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reference SQL (DuckDB) ------------------------------------------------
 # Messages decoded by JSON kind: the shared start of the topic queries.
 MESSAGES_CTE = r"""
-WITH raw AS (
+WITH msg_text AS (
   SELECT *, TRY(decode(value)) AS s FROM tick_messages),
 txt AS (
-  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS t FROM raw),
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS t FROM msg_text),
 kinds AS (
   SELECT *, json_type(t) AS top,
          json_type(t, '$.event_id') AS k_id, json_type(t, '$.event_time') AS k_time,
@@ -238,3 +238,44 @@ SELECT encode(CAST(event_id AS VARCHAR)) AS key,
        encode(json_object('event_id', event_id, 'event_time', event_time, 'ccy_couple', ccy_couple, 'rate', rate)::VARCHAR) AS value
 FROM rate_event
 """
+
+FILE_MESSAGE_OVERLAP_SQL = (
+    FILE_RECORDS_CTE
+    + "," + MESSAGES_CTE.strip()[len("WITH "):]
+    + """
+SELECT w.event_id, w.event_time AS file_event_time, m.event_time AS msg_event_time,
+       w.ccy_couple AS file_ccy_couple, m.ccy_couple AS msg_ccy_couple, w.rate AS file_rate, m.rate AS msg_rate,
+       w.event_time = m.event_time AND w.ccy_couple = m.ccy_couple AND w.rate = m.rate AS same
+FROM winners w JOIN msg_first m USING (event_id) WHERE m.event_id <> 0
+"""
+)
+
+# Both sources as one batch: the first arrival per id, files first on ties.
+_COMBINED_CTES = (
+    FILE_RECORDS_CTE
+    + "," + MESSAGES_CTE.strip()[len("WITH "):]
+    + """,
+arrivals AS (
+  SELECT event_id, event_time, ccy_couple, rate, landed_at AS arrival, 0 AS src, file_name AS nm, line_no AS n1, NULL::BIGINT AS n2
+  FROM checked WHERE reason IS NULL
+  UNION ALL
+  SELECT event_id, event_time, ccy_couple, rate, broker_time, 1, NULL, msg_partition, msg_offset FROM filled),
+batch AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival, src, nm, n1, n2) AS k FROM arrivals)
+  WHERE k = 1),
+appended AS (
+  SELECT event_id, event_time, ccy_couple, rate FROM batch WHERE event_id NOT IN (SELECT event_id FROM rate_event)),
+newlog AS (SELECT event_id, event_time, ccy_couple, rate FROM rate_event UNION ALL SELECT * FROM appended)
+"""
+)
+
+INGEST_ALL_SOURCES_SQL = _COMBINED_CTES + "SELECT * FROM appended"
+
+COMBINED_BOARD_SQL = (
+    _COMBINED_CTES
+    + ","
+    + baseline_cte("rebuilt", "newlog", BASELINE_CUTOFF_MS)
+    + ","
+    + board_ctes("newlog", "rebuilt", CYCLE_AS_OF_MS)
+    + BOARD_SELECT_SQL
+)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, store_for
-from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS
+from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, baseline_cte, board_ctes, store_for
+from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, NEW_TICKS_FROM_FILES_SQL
+from tickboard.plans.message_jobs import MESSAGES_CTE
 from tickboard.sources import topic
 from tickboard.sources.landing import read_line_stream
 from tickboard.sources.tables import table_path
@@ -68,3 +69,39 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = store_for(spark, tables_dir, "stream_files")
     J.stream_file_ingest(store, read_line_stream(spark, table_path(tables_dir, "tick_file_lines")))
     return store.appended()
+
+
+# ---- reference SQL (DuckDB): what each stream holds once the input is consumed
+STREAM_DEDUP_TICKS_SQL = MESSAGES_CTE + "SELECT event_id, event_time, ccy_couple, rate FROM msg_first"
+
+STREAM_INGEST_LOG_SQL = (
+    MESSAGES_CTE + "SELECT event_id, event_time, ccy_couple, rate FROM msg_first WHERE event_id NOT IN (SELECT event_id FROM rate_event)"
+)
+
+STREAM_LATEST_RATES_SQL = MESSAGES_CTE + """
+SELECT ccy_couple, event_id, event_time, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY ccy_couple ORDER BY event_time DESC, event_id DESC) AS k
+  FROM filled WHERE rate > 0 AND NOT isnan(rate)) WHERE k = 1
+"""
+
+STREAM_LATE_BASELINE_SQL = MESSAGES_CTE + f"""
+SELECT ccy_couple, event_id, event_time, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY ccy_couple ORDER BY event_time, event_id) AS k
+  FROM filled WHERE rate > 0 AND NOT isnan(rate) AND event_time > {BASELINE_CUTOFF_MS}) WHERE k = 1
+"""
+
+STREAM_REFRESH_CYCLE_SQL = (
+    MESSAGES_CTE
+    + """,
+newlog AS (
+  SELECT event_id, event_time, ccy_couple, rate FROM rate_event
+  UNION ALL
+  SELECT event_id, event_time, ccy_couple, rate FROM msg_first WHERE event_id NOT IN (SELECT event_id FROM rate_event)),
+"""
+    + baseline_cte("rebuilt", "newlog", BASELINE_CUTOFF_MS)
+    + ","
+    + board_ctes("newlog", "rebuilt", CYCLE_AS_OF_MS)
+    + BOARD_SELECT_SQL
+)
+
+STREAM_FILE_INGEST_SQL = NEW_TICKS_FROM_FILES_SQL
