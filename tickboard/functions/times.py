@@ -1,9 +1,9 @@
 """Time rules on epoch-millisecond columns.
 
-Every expression here is independent of ``spark.sql.session.timeZone``: UTC
-wall-clock values are built as TIMESTAMP_NTZ by adding milliseconds to the
-epoch, and zone changes go through ``convert_timezone`` and ``make_timestamp``
-with an explicit zone.
+Every expression here is independent of ``spark.sql.session.timeZone``:
+instants stay epoch milliseconds, and a zone's wall clock is reached with
+``from_utc_timestamp`` / ``to_utc_timestamp`` and read back as epoch
+milliseconds, which never consults the session zone.
 """
 
 from pyspark.sql import Column
@@ -40,6 +40,27 @@ def epoch_seconds_to_ms(seconds) -> Column:
     return F.floor(_col(seconds) * F.lit(1000)).cast("bigint")
 
 
+def local_wallclock_ms(ms, tz: str = NEW_YORK) -> Column:
+    """The wall-clock time in ``tz`` of epoch milliseconds, written as epoch milliseconds.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant, daylight saving included; reading the result back as epoch
+    milliseconds gives the local clock's digits, whatever the session zone.
+    """
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz))
+
+
+def local_day(ms, tz: str = NEW_YORK) -> Column:
+    """The local calendar day in ``tz`` of epoch milliseconds, as days since 1970-01-01."""
+    return F.floor(local_wallclock_ms(ms, tz) / DAY_MS).cast("bigint")
+
+
+def local_time_on_day_ms(day, hour: int, tz: str = NEW_YORK) -> Column:
+    """Epoch milliseconds of ``hour``:00 local time in ``tz`` on ``day`` (days since 1970-01-01)."""
+    wall = F.timestamp_millis(_col(day) * DAY_MS + hour * HOUR_MS)
+    return F.unix_millis(F.to_utc_timestamp(wall, tz))
+
+
 def previous_day_cutoff_ms(ms, tz: str = NEW_YORK, hour: int = 17) -> Column:
     """``hour``:00 local time in ``tz`` on the calendar day before the local date of ``ms``.
 
@@ -47,12 +68,7 @@ def previous_day_cutoff_ms(ms, tz: str = NEW_YORK, hour: int = 17) -> Column:
     applied; ``tz='UTC', hour=21`` gives 21:00 UTC of the previous UTC day. There
     is no weekend logic.
     """
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wallclock(ms))
-    prev = F.date_sub(F.to_date(local), 1)
-    at = F.make_timestamp(
-        F.year(prev), F.month(prev), F.dayofmonth(prev), F.lit(hour), F.lit(0), F.lit(0), F.lit(tz)
-    )
-    return F.unix_millis(at)
+    return local_time_on_day_ms(local_day(ms, tz) - 1, hour, tz)
 
 
 def coded_cutoff_ms(ms) -> Column:

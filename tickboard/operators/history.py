@@ -18,25 +18,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions import board_change, pair_label
-from tickboard.functions.times import NEW_YORK, utc_wallclock
+from tickboard.functions.times import DAY_MS, HOUR_MS, NEW_YORK, local_day, local_time_on_day_ms, local_wallclock_ms
 from tickboard.operators.ranking import valid_ticks
 from tickboard.schemas import TICK_COLUMNS
 
 
 def _ny_date(ms: Column) -> Column:
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(NEW_YORK), utc_wallclock(ms)))
+    return F.date_from_unix_date(local_day(ms, NEW_YORK).cast("int"))
 
 
 def cutoff_ms_of_date(day: Column, hour: int = 17) -> Column:
     """``hour``:00 New York time on the calendar date ``day``, in epoch ms."""
-    at = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(hour), F.lit(0), F.lit(0), F.lit(NEW_YORK))
-    return F.unix_millis(at)
+    return local_time_on_day_ms(F.unix_date(day).cast("bigint"), hour, NEW_YORK)
 
 
 def cutoff_date_before(ms: Column, hour: int = 17) -> Column:
-    """Date of the latest ``hour``:00 New York cutoff strictly before ``ms``."""
-    today = _ny_date(ms)
-    return F.when(ms > cutoff_ms_of_date(today, hour), today).otherwise(F.date_sub(today, 1))
+    """Date of the latest ``hour``:00 New York cutoff strictly before ``ms``.
+
+    On the local clock, ``t`` is after day D's cutoff exactly when
+    ``t - hour`` is after D's midnight, so D is the date of the local time
+    less ``hour`` hours less one millisecond.
+    """
+    shifted = local_wallclock_ms(ms, NEW_YORK) - hour * HOUR_MS - 1
+    return F.date_from_unix_date(F.floor(shifted / DAY_MS).cast("int"))
 
 
 def daily_baselines(ticks: DataFrame, hour: int = 17, since: str | None = None) -> DataFrame:
