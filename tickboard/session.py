@@ -13,6 +13,29 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs' plans are made for on a large cluster. Adaptive execution
+# sizes shuffle partitions from measured map output, splits skewed join
+# partitions (a pair or a landed file holding a large share of rows) and turns
+# joins against small per-pair or per-file results into broadcasts only after
+# measuring them against the broadcast threshold.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """``builder`` with :data:`CLUSTER_SETTINGS`, then ``overrides``, applied."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
