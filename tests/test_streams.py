@@ -132,3 +132,30 @@ def test_decoder_kinds_and_seconds(spark):
     filled = {r.msg_offset: r for r in M.fill_defaults(M.decode_messages(msgs)).collect()}
     assert (filled[3].event_id, filled[3].ccy_couple, filled[3].rate) == (0, "Undefined!", 0.0)
     assert filled[2].rate == 0.0 and set(filled) == {0, 1, 2, 3}
+
+
+def test_each_micro_batch_publishes_the_board_of_the_log_so_far(spark, data_dir):
+    from tickboard.operators import board as B
+    from tickboard.operators.ranking import pick_per_key
+    from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS
+    from tickboard.plans.message_jobs import CYCLE_AS_OF_MS
+
+    tables = os.path.join(data_dir, "sf0.001")
+    folder = split_topic(spark, tables, 3)
+    store = store_over(spark, tables)
+    refresh = {"cutoff_ms": BASELINE_CUTOFF_MS, "as_of_ms": CYCLE_AS_OF_MS}
+    J.stream_ingest(store, topic.read_message_stream(spark, folder + "/*/", files_per_trigger=1), refresh=refresh)
+    history = store.board_history()
+    # One board version per micro-batch; a board with no fresh pair is an empty version.
+    assert store.children(store.path("display_rate")) == ["v000001", "v000002", "v000003"]
+    assert history.count() > 0
+
+    seed = read_table(spark, tables, "rate_event").select("event_id", "event_time", "ccy_couple", "rate")
+    parts = sorted(os.listdir(folder))
+    cols = ["id", "ccy_couple", "rate", "change"]
+    for k in range(1, 4):
+        msgs = spark.read.parquet(*[os.path.join(folder, p) for p in parts[:k]])
+        firsts = pick_per_key(M.message_ticks(msgs), ["event_id"], M.ARRIVAL_ORDER, largest=False)
+        log = seed.unionByName(firsts.select(*seed.columns).join(seed.select("event_id"), "event_id", "left_anti"))
+        want = B.rate_board(log, B.baseline_rates(log, BASELINE_CUTOFF_MS), CYCLE_AS_OF_MS)
+        assert rows_of(history.filter(F.col("version") == k), cols) == rows_of(want, cols)
