@@ -20,6 +20,7 @@ CASES = [
     (BJ.last_ticks_per_pair, BJ.LAST_TICKS_SQL),
     (BJ.latest_baseline_per_pair, BJ.LATEST_BASELINE_SQL),
     (BJ.stale_pairs, BJ.STALE_PAIRS_SQL),
+    (BJ.baseline_age_per_pair, BJ.BASELINE_AGE_SQL),
     (BJ.baseline_changes_all_pairs, BJ.BASELINE_CHANGES_SQL),
     (BJ.baseline_refresh_diff, BJ.BASELINE_REFRESH_DIFF_SQL),
     (BJ.board_coded_cutoff, BJ.BOARD_CODED_CUTOFF_SQL),

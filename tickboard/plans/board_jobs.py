@@ -1,7 +1,9 @@
 """Board and baseline jobs over the stored log and baseline."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickboard.functions.times import previous_day_cutoff_ms
 from tickboard.operators import board as B
 from tickboard.operators import ranking as R
 from tickboard.session import new_work_dir
@@ -60,6 +62,24 @@ def latest_baseline_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.latest_baseline_per_pair(read_ticks(spark, tables_dir, "comparable_rate"))
 
 
+def baseline_age_per_pair(spark: SparkSession, tables_dir: str, as_of_ms: int = BOARD_AS_OF_MS) -> DataFrame:
+    """Per pair, how old the stored baseline is at ``as_of_ms`` and whether it predates that day's cutoff.
+
+    A baseline at or before the previous day's 5 PM New York cutoff was chosen
+    by an earlier refresh, so the board's change column for that pair compares
+    against an older day's rate.
+    """
+    base = R.latest_baseline_per_pair(read_ticks(spark, tables_dir, "comparable_rate"))
+    cutoff = previous_day_cutoff_ms(F.lit(as_of_ms))
+    return base.select(
+        "ccy_couple",
+        F.col("event_time").alias("baseline_time"),
+        cutoff.alias("cutoff_ms"),
+        (F.lit(as_of_ms) - F.col("event_time")).alias("age_ms"),
+        (F.col("event_time") <= cutoff).alias("before_cutoff"),
+    )
+
+
 def stale_pairs(spark: SparkSession, tables_dir: str, as_of_ms: int = BOARD_AS_OF_MS, window_ms: int = 30_000) -> DataFrame:
     """Pairs with a baseline that are missing from the board for lack of a fresh tick."""
     return B.stale_pairs(read_ticks(spark, tables_dir), read_ticks(spark, tables_dir, "comparable_rate"), as_of_ms, window_ms)
@@ -139,6 +159,14 @@ SELECT event_id, event_time, ccy_couple, rate FROM (
 """
 
 
+# Reference SQL (DuckDB): age of the newest stored baseline per pair at the board instant.
+BASELINE_AGE_SQL = f"""
+SELECT ccy_couple, event_time AS baseline_time, {BASELINE_CUTOFF_MS} AS cutoff_ms,
+       {BOARD_AS_OF_MS} - event_time AS age_ms, event_time <= {BASELINE_CUTOFF_MS} AS before_cutoff
+FROM ({LATEST_BASELINE_SQL})
+"""
+
+
 def rate_board_sql(as_of_ms: int = BOARD_AS_OF_MS, window_ms: int = 30_000, bounded: bool = False) -> str:
     """The board's reference SQL at one instant."""
     upper = f"AND event_time <= {as_of_ms}" if bounded else ""
