@@ -68,6 +68,7 @@ CASES = [
     (SJ.failed_run_backfill, SJ.FAILED_RUN_BACKFILL_SQL),
     (SJ.daily_baseline_history, SJ.DAILY_BASELINE_HISTORY_SQL),
     (SJ.board_presence_intervals, SJ.BOARD_PRESENCE_SQL),
+    (SJ.trading_day_summary, SJ.TRADING_DAY_SUMMARY_SQL),
     (TJ.stream_ingest_log, TJ.STREAM_INGEST_LOG_SQL),
     (TJ.stream_refresh_cycle, TJ.STREAM_REFRESH_CYCLE_SQL),
     (TJ.stream_dedup_ticks, TJ.STREAM_DEDUP_TICKS_SQL),

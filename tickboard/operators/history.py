@@ -17,7 +17,7 @@ has no upper bound.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickboard.functions import board_change, pair_label
+from tickboard.functions import board_change, is_valid_rate, pair_label
 from tickboard.functions.times import DAY_MS, HOUR_MS, NEW_YORK, local_day, local_time_on_day_ms, local_wallclock_ms
 from tickboard.operators.ranking import valid_ticks
 from tickboard.schemas import TICK_COLUMNS
@@ -154,3 +154,46 @@ def board_turnover(boards: DataFrame, start_ms: int, end_ms: int, step_ms: int)
         .withColumn("change", F.lit("left"))
     )
     return joined.unionByName(left)
+
+
+def trading_day_summary(ticks: DataFrame, hour: int = 17) -> DataFrame:
+    """Per New York trading day and pair: tick counts, the opening and closing valid ticks, and the change.
+
+    Trading day D runs from just after ``hour``:00 New York on D-1 up to and
+    including ``hour``:00 on D, so its opening tick is the baseline that boards
+    on D+1 compare against and its closing tick is the last rate a board on D
+    can show. ``change`` is the board's change of the close against the open.
+    Output: trade_date, ccy_couple, ticks (all stored), valid_ticks, open_id,
+    open_time, open_rate, close_id, close_time, close_rate, change. Open and
+    close are null on a day with no valid tick; ties on time go to the smaller
+    id for the open and the larger id for the close.
+
+    One aggregation with a map-side partial step: a pair holding most ticks
+    is reduced inside every task before the shuffle.
+    """
+    valid = is_valid_rate("rate")
+    order = F.when(valid, F.struct("event_time", "event_id"))
+    tick = F.struct("event_id", "event_time", "rate")
+    days = ticks.select(
+        F.date_add(cutoff_date_before(F.col("event_time"), hour), 1).alias("trade_date"), *TICK_COLUMNS
+    )
+    summary = days.groupBy("trade_date", "ccy_couple").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count(F.when(valid, 1)).alias("valid_ticks"),
+        F.min_by(tick, order).alias("_open"),
+        F.max_by(tick, order).alias("_close"),
+    )
+    return summary.select(
+        "trade_date",
+        "ccy_couple",
+        "ticks",
+        "valid_ticks",
+        F.col("_open.event_id").alias("open_id"),
+        F.col("_open.event_time").alias("open_time"),
+        F.col("_open.rate").alias("open_rate"),
+        F.col("_close.event_id").alias("close_id"),
+        F.col("_close.event_time").alias("close_time"),
+        F.col("_close.rate").alias("close_rate"),
+        board_change(F.col("_open.rate"), F.col("_close.rate")).alias("change"),
+    )
+

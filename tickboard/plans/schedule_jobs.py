@@ -131,6 +131,11 @@ def daily_baseline_history(spark: SparkSession, tables_dir: str, days: list[str]
     )
 
 
+def trading_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per New York trading day and pair: tick counts, opening and closing valid ticks, and the day's change."""
+    return H.trading_day_summary(read_ticks(spark, tables_dir))
+
+
 def board_presence_intervals(spark: SparkSession, tables_dir: str, window_ms: int = 30_000) -> DataFrame:
     """Per pair, the intervals during which a bounded board shows it."""
     return L.presence_intervals(read_ticks(spark, tables_dir), window_ms)
@@ -260,3 +265,24 @@ SELECT event_id, event_time, ccy_couple, rate FROM (
   FROM rate_event WHERE rate > 0 AND NOT isnan(rate) AND event_time > 1710104400000
 ) WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): trading days end at 17:00 New York; a tick at exactly 17:00 closes the day.
+TRADING_DAY_SUMMARY_SQL = """
+WITH t AS (
+  SELECT *, rate > 0 AND NOT isnan(rate) AS valid,
+         CAST(timezone('America/New_York', make_timestamp(event_time * 1000)::TIMESTAMPTZ)
+              - INTERVAL 17 HOUR - INTERVAL 1 MILLISECOND AS DATE) + 1 AS trade_date
+  FROM rate_event),
+d AS (
+  SELECT trade_date, ccy_couple, count(*) AS ticks, count(*) FILTER (WHERE valid) AS valid_ticks,
+         arg_min(event_id, (event_time, event_id)) FILTER (WHERE valid) AS open_id,
+         min(event_time) FILTER (WHERE valid) AS open_time,
+         arg_min(rate, (event_time, event_id)) FILTER (WHERE valid) AS open_rate,
+         arg_max(event_id, (event_time, event_id)) FILTER (WHERE valid) AS close_id,
+         max(event_time) FILTER (WHERE valid) AS close_time,
+         arg_max(rate, (event_time, event_id)) FILTER (WHERE valid) AS close_rate
+  FROM t GROUP BY trade_date, ccy_couple)
+SELECT *, CASE WHEN open_rate IS NULL OR open_rate = 0 THEN NULL
+               ELSE round(CAST((open_rate - close_rate) / open_rate * 100 AS DECIMAL(38, 10)), 3)::DOUBLE END AS change
+FROM d
+"""
