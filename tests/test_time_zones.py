@@ -16,6 +16,7 @@ JOBS = [
     SJ.refresh_due_runs,
     SJ.daily_baseline_history,
     SJ.hourly_board_series,
+    SJ.trading_day_summary,
 ]
 
 
