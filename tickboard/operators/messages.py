@@ -98,18 +98,24 @@ def fill_defaults(decoded: DataFrame) -> DataFrame:
     )
 
 
+def decoded_ticks(decoded: DataFrame) -> DataFrame:
+    """Ticks of already decoded messages (see :func:`decode_messages`), with arrival columns."""
+    return fill_defaults(decoded).select(*ARRIVAL_ORDER, *TICK_COLUMNS)
+
+
 def message_ticks(messages: DataFrame) -> DataFrame:
     """Ticks of a message table or stream as the message-driven job takes them, with arrival columns."""
-    return fill_defaults(decode_messages(messages)).select(*ARRIVAL_ORDER, *TICK_COLUMNS)
+    return decoded_ticks(decode_messages(messages))
+
+
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """Already decoded messages that failed, with the raw value and the reason."""
+    return decoded.filter(~F.col("parsed")).select("msg_partition", "msg_offset", "broker_time", "value", "reason")
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the raw value and the reason."""
-    return (
-        decode_messages(messages)
-        .filter(~F.col("parsed"))
-        .select("msg_partition", "msg_offset", "broker_time", "value", "reason")
-    )
+    return undecodable(decode_messages(messages))
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:

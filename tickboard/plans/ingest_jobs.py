@@ -48,8 +48,11 @@ def new_ticks_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_files(store: TickStore, lines: DataFrame) -> None:
-    """Quarantine rejected lines and append the new ticks of the landed files."""
-    records = FI.parse_records(lines)
+    """Quarantine rejected lines and append the new ticks of the landed files.
+
+    Lines are parsed once, into a staged table that both steps read.
+    """
+    records = store.stage("file_records", FI.parse_records(lines))
     store.quarantine("file_lines", FI.rejected_records(records), keys=["file_name", "line_no"])
     store.append_new(FI.first_wins(FI.valid_records(records)))
 
@@ -153,7 +156,7 @@ def minute_file_cycle(
     appended, under their shifted ids.
     """
     store = store_for(spark, tables_dir, "minute_cycle")
-    records = _records(spark, tables_dir)
+    records = store.stage("file_records", _records(spark, tables_dir))
     store.quarantine("file_lines", FI.rejected_records(records), keys=["file_name", "line_no"])
     outcome = FI.minute_runs_outcome(FI.valid_records(records), store.log())
     appended = outcome.filter(F.col("outcome") == "appended").select(

@@ -95,7 +95,12 @@ def combined_batch(lines: DataFrame, messages: DataFrame) -> DataFrame:
     Arrival is landed_at for files and broker_time for messages; ties go to
     files, then to (file_name, line_no) or (msg_partition, msg_offset).
     """
-    files = FI.valid_records(FI.parse_records(lines)).select(
+    return combined_batch_of(FI.parse_records(lines), M.decode_messages(messages))
+
+
+def combined_batch_of(records: DataFrame, decoded: DataFrame) -> DataFrame:
+    """:func:`combined_batch` over parsed file records and decoded messages."""
+    files = FI.valid_records(records).select(
         *TICK_COLUMNS,
         F.col("landed_at").alias("_arrival"),
         F.lit(0).alias("_source"),
@@ -103,7 +108,7 @@ def combined_batch(lines: DataFrame, messages: DataFrame) -> DataFrame:
         F.col("line_no").cast("bigint").alias("_n1"),
         F.lit(None).cast("bigint").alias("_n2"),
     )
-    msgs = M.message_ticks(messages).select(
+    msgs = M.decoded_ticks(decoded).select(
         *TICK_COLUMNS,
         F.col("broker_time").alias("_arrival"),
         F.lit(1).alias("_source"),
@@ -119,10 +124,16 @@ def combined_batch(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def ingest_sources(store: TickStore, lines: DataFrame, messages: DataFrame) -> None:
-    """Quarantine bad lines and messages, then append the combined batch's new ticks."""
-    store.quarantine("file_lines", FI.rejected_records(FI.parse_records(lines)), keys=["file_name", "line_no"])
-    store.quarantine("messages", M.quarantined_messages(messages), keys=["msg_partition", "msg_offset"])
-    store.append_new(combined_batch(lines, messages))
+    """Quarantine bad lines and messages, then append the combined batch's new ticks.
+
+    Lines are parsed and messages decoded once, into staged tables that the
+    quarantine and the batch both read.
+    """
+    records = store.stage("file_records", FI.parse_records(lines))
+    decoded = store.stage("decoded_messages", M.decode_messages(messages))
+    store.quarantine("file_lines", FI.rejected_records(records), keys=["file_name", "line_no"])
+    store.quarantine("messages", M.undecodable(decoded), keys=["msg_partition", "msg_offset"])
+    store.append_new(combined_batch_of(records, decoded))
 
 
 def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

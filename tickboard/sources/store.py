@@ -7,6 +7,7 @@ Layout under ``root``::
     comparable_rate/v000001/                     baseline snapshots, newest wins
     display_rate/v000001/                        board snapshots, newest wins
     quarantine/<name>/                           rejected input, appended
+    staging/<name>/s000001/                      a derived input written once and read back
 
 The log is append-only: generation 0 reads an optional seed log (a table the
 store never writes) plus its appends. Rewriting the log writes a new generation
@@ -184,6 +185,19 @@ class TickStore:
             .select(*BOARD_COLUMNS, "version")
         )
 
+    # ---- staging -----------------------------------------------------------
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a new staging version and return it read back.
+
+        A job that needs one derived input several times (parsed files feed
+        both the quarantine and the appends) parses it once, and the written
+        table cuts the lineage: a lost executor recomputes from these files,
+        not from the raw text.
+        """
+        path = self._path("staging", name, self._next_version(f"staging/{name}", prefix="s"))
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     # ---- quarantine --------------------------------------------------------
     def quarantine(self, name: str, rows: DataFrame, keys: list[str] | None = None) -> None:
         """Append rejected input to the side table ``name``.
