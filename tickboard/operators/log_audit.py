@@ -83,17 +83,13 @@ def compact_replayed_ticks(ticks: DataFrame) -> DataFrame:
 def tick_gaps(ticks: DataFrame, start_ms: int, end_ms: int, min_gap_ms: int = 900_000) -> DataFrame:
     """Silences longer than ``min_gap_ms`` between consecutive distinct tick times of a pair.
 
-    Times are first reduced to distinct values per pair; each is then paired
-    with the previous one by a bucketed ordered scan, so a busy pair is spread
-    over many tasks.
+    Times are reduced to distinct values per pair and each is paired with the
+    previous one by a bucketed ordered scan, in one shuffle of the times, so a
+    busy pair is spread over many tasks.
     """
-    times = (
-        ticks.filter(F.col("event_time").between(start_ms, end_ms))
-        .select("ccy_couple", "event_time")
-        .distinct()
-    )
+    times = ticks.filter(F.col("event_time").between(start_ms, end_ms)).select("ccy_couple", "event_time")
     return (
-        with_previous(times, ["ccy_couple"], "event_time", [], width=max(min_gap_ms, 60_000))
+        with_previous(times, ["ccy_couple"], "event_time", [], width=max(min_gap_ms, 60_000), distinct=True)
         .filter(F.col("event_time") - F.col("prev.event_time") > min_gap_ms)
         .select(
             "ccy_couple",
@@ -113,7 +109,7 @@ def presence_intervals(ticks: DataFrame, window_ms: int = 30_000, width: int = 3
     time then belongs to the latest start at or before it.
     """
     times = valid_ticks(ticks).groupBy("ccy_couple", "event_time").agg(F.count(F.lit(1)).alias("n"))
-    flagged = with_previous(times, ["ccy_couple"], "event_time", [], width).withColumn(
+    flagged = with_previous(times, ["ccy_couple"], "event_time", [], width, keep_bucket=True).withColumn(
         "_start",
         F.when(
             F.col("prev").isNull() | (F.col("event_time") - F.col("prev.event_time") > window_ms), F.col("event_time")

@@ -5,6 +5,11 @@ and one pair can hold a large share of all ticks. These helpers split each
 key into buckets of its ordering column, run the window within (key, bucket),
 and stitch bucket edges from a small per-bucket summary: one row per key and
 bucket, so the stitching window and join stay tiny at any volume.
+
+Rows are shuffled once, by key and bucket. A caller that chains helpers keeps
+the bucket column (``keep_bucket=True``) so the next helper reuses that
+partitioning instead of shuffling the rows again, and a caller that needs
+distinct rows first dedupes within the same shuffle (``distinct=True``).
 """
 
 from collections.abc import Sequence
@@ -13,41 +18,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKET = "_bucket"
+
+
 def _bucket(order: str, width: int):
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str], width: int, out: str = "prev") -> DataFrame:
+def _bucketed(df: DataFrame, keys: list[str], order: str, width: int, distinct: bool) -> DataFrame:
+    """``df`` hash-partitioned by keys and bucket, reusing a bucket column made by an earlier helper."""
+    if BUCKET in df.columns:
+        d = df
+    else:
+        d = df.withColumn(BUCKET, _bucket(order, width)).repartition(*keys, BUCKET)
+    if distinct:
+        # The bucket is a function of the order column, so this is distinct on
+        # (keys, order) and runs inside the partitions just made.
+        d = d.dropDuplicates([*keys, BUCKET, order])
+    return d
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    carry: Sequence[str],
+    width: int,
+    out: str = "prev",
+    distinct: bool = False,
+    keep_bucket: bool = False,
+) -> DataFrame:
     """Add ``out``: a struct of ``order`` and ``carry`` from the previous row of the same keys.
 
-    ``order`` must be unique within ``keys``; the first row of a key gets null.
+    ``order`` must be unique within ``keys`` (``distinct=True`` makes the rows
+    distinct on keys and ``order`` first, for inputs without ``carry``); the
+    first row of a key gets null.
     """
     keys = list(keys)
     fields = [order, *carry]
-    d = df.withColumn("_bucket", _bucket(order, width))
+    d = _bucketed(df, keys, order, width, distinct)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order)
     d = d.withColumn("_in_bucket", F.lag(F.struct(*fields)).over(w))
     last = d.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*fields), F.col(order)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     edges = last.withColumn("_edge", F.lag("_last").over(wb)).select(*keys, "_bucket", "_edge")
-    return (
-        d.join(edges, [*keys, "_bucket"], "left")
-        .withColumn(out, F.coalesce("_in_bucket", "_edge"))
-        .drop("_bucket", "_in_bucket", "_edge")
-    )
+    joined = d.join(edges, [*keys, "_bucket"], "left").withColumn(out, F.coalesce("_in_bucket", "_edge"))
+    return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
 
 
-def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, width: int, out: str) -> DataFrame:
+def with_running_max(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, width: int, out: str, keep_bucket: bool = False
+) -> DataFrame:
     """Add ``out``: the largest non-null ``value`` over rows of the same keys up to and including this one."""
     keys = list(keys)
-    d = df.withColumn("_bucket", _bucket(order, width))
+    d = _bucketed(df, keys, order, width, distinct=False)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in_bucket", F.max(value).over(w))
     last = d.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     edges = last.withColumn("_edge", F.max("_bucket_max").over(wb)).select(*keys, "_bucket", "_edge")
-    return (
-        d.join(edges, [*keys, "_bucket"], "left")
-        .withColumn(out, F.greatest("_in_bucket", "_edge"))
-        .drop("_bucket", "_in_bucket", "_edge")
-    )
+    joined = d.join(edges, [*keys, "_bucket"], "left").withColumn(out, F.greatest("_in_bucket", "_edge"))
+    return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
