@@ -55,3 +55,14 @@ def test_top_one_per_pair_is_a_partial_aggregate(spark, data_dir):
 def test_top_k_uses_a_group_limit_before_the_shuffle(spark, data_dir):
     plan = plan_text(BJ.last_ticks_per_pair(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+
+def test_gap_scan_shuffles_the_tick_times_once(spark, data_dir):
+    # The ordered scan and its per-bucket summary read the same shuffle of the
+    # times by pair and bucket: Spark runs it once and reuses it.
+    df = LJ.tick_gap_report(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "REPARTITION_BY_COL" in final
+    assert "ReusedExchange" in final

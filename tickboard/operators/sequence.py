@@ -38,6 +38,19 @@ def _bucketed(df: DataFrame, keys: list[str], order: str, width: int, distinct:
     return d
 
 
+def _attach_edges(d: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join each row with its key and bucket's edge value, matching null keys as equal.
+
+    A null-safe match is what the in-bucket window does with null keys, and it
+    keeps the optimizer from adding not-null filters to the summary side only,
+    so both sides read the same shuffled rows and Spark runs that shuffle once.
+    """
+    cols = [*keys, BUCKET]
+    e = edges.select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(cols)], "_edge")
+    cond = [d[c].eqNullSafe(e[f"_e{i}"]) for i, c in enumerate(cols)]
+    return d.join(e, cond, "left").drop(*[f"_e{i}" for i in range(len(cols))])
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -62,7 +75,7 @@ def with_previous(
     last = d.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*fields), F.col(order)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     edges = last.withColumn("_edge", F.lag("_last").over(wb)).select(*keys, "_bucket", "_edge")
-    joined = d.join(edges, [*keys, "_bucket"], "left").withColumn(out, F.coalesce("_in_bucket", "_edge"))
+    joined = _attach_edges(d, edges, keys).withColumn(out, F.coalesce("_in_bucket", "_edge"))
     return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
 
 
@@ -77,5 +90,5 @@ def with_running_max(
     last = d.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     edges = last.withColumn("_edge", F.max("_bucket_max").over(wb)).select(*keys, "_bucket", "_edge")
-    joined = d.join(edges, [*keys, "_bucket"], "left").withColumn(out, F.greatest("_in_bucket", "_edge"))
+    joined = _attach_edges(d, edges, keys).withColumn(out, F.greatest("_in_bucket", "_edge"))
     return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
