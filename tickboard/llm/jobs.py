@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickboard.llm.benchmark_overlap import overlap_report
+from tickboard.llm.language_id import fitted_model, held_out, language_column
 from tickboard.llm.license_scan import license_report
 from tickboard.llm.quality_rules import failed_rules, measures
 from tickboard.llm.secret_scan import KNOWN_FORMS, secret_report
@@ -73,3 +75,20 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.col("known")[i]).cast("long").alias(f"n_{form[0]}") for i, form in enumerate(KNOWN_FORMS)]
     known = written(F.array_sort(F.flatten("known")))
     return report.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = docs.select("doc_id", held_out().alias("held_out"), language_column(fitted_model(docs)).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in a benchmark text, and in which."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    report = overlap_report(docs, read_table(spark, tables_dir, "benchmark").select("item_id", "text"))
+    items = F.col("items")
+    return report.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated"
+    )
