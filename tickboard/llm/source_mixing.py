@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickboard.llm.running_totals import with_running_totals
 from tickboard.llm.staging import staged
-from tickboard.llm.texts import n_spaced_words
+from tickboard.llm.texts import SPACES, n_spaced_words
 
 RANGE_ROWS = 200_000
 
@@ -124,6 +124,8 @@ def mixed_documents(mixed: DataFrame) -> DataFrame:
     whole = F.floor(F.col("taken") / F.greatest(size, F.lit(1)))
     parts = F.concat(F.array_repeat(size, whole.cast("int")), F.array(F.col("taken") - whole * size))
     each = mixed.withColumn("_words", F.explode(parts)).where(words > 0)
-    start = F.expr(r"regexp_extract(text, concat('^([ \\t-\\r]*[^ \\t-\\r]+){', _words, '}'), 0)")
+    inner = F.ltrim(F.col("text"), F.lit(SPACES))
+    rest = F.element_at(F.split(inner, r"[\x20\x09-\x0D]+", words + 1), -1)
+    start = F.rtrim(F.left(inner, F.length(inner) - F.length(rest)), F.lit(SPACES))
     cut = each.withColumn("text", F.when(words == size, F.col("text")).otherwise(start)).drop("_words")
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in mixed.columns else cut

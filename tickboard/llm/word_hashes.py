@@ -81,6 +81,12 @@ def hashed_words(raw: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tup
     return mixed(hashes), np.searchsorted(first, offsets)
 
 
+def ranges(begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers begin, begin + 1, ... of each range, end to end, after the number of the range each is from."""
+    owner = np.repeat(np.arange(len(length)), length)
+    return owner, np.arange(len(owner)) + np.repeat(begin - (np.cumsum(length) - length), length)
+
+
 def shingles(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``width``-word shingles of each row, and where each row's shingles begin among them.
 
