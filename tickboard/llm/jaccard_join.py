@@ -40,7 +40,7 @@ WORDS = byte_table("spaced")
 
 # What one task joins at once.
 REGION_ROWS = 2000
-REGION_SHINGLES = 2_000_000
+REGION_SHINGLES = 1_000_000
 MOST_PIVOTS = 16
 MOST_PARTINGS = 4
 
@@ -197,7 +197,7 @@ def _join_region(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _part_region(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Sends each set to the region of its nearest pivot and, if it is close to the boundary, to those of earlier pivots."""
+    """Gives each set the region of its nearest pivot and, if it is close to the boundary, those of earlier pivots."""
 
     def part(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         nodes, values, at = _sets_of(rows)
@@ -210,8 +210,6 @@ def _part_region(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             held = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
             both[:, p] = np.diff(np.concatenate([[0], np.cumsum(held)])[at])
         distance = 1 - both / (sizes[:, None] + np.diff(pivot_at) - both)
-        if not len(pivot_nodes):
-            return pa.table({c: rows[c] for c in ("region", "node", "size", "shingles")} | {"pivot": pa.nulls(len(nodes), pa.int64())})
         home = distance.argmin(axis=1)
         window = distance.min(axis=1) + 2 * (1 - percent / 100) + 1e-9
         earlier = np.arange(len(pivot_nodes)) < home[:, None]
@@ -220,23 +218,23 @@ def _part_region(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         row, pivot = np.nonzero(copied)
         near = linked(sizes[row], np.diff(pivot_at)[pivot], both[row, pivot], percent)
         region = mixed(mixed(rows["region"].to_numpy()[row].view(np.uint64)) + pivot_nodes[pivot].view(np.uint64)).view(np.int64)
-        columns = {"region": region, "node": nodes[row], "size": sizes[row], "shingles": rows["shingles"].take(row)}
-        return pa.table(columns | {"pivot": pa.array(pivot_nodes[pivot], mask=~near)})
+        cells = pa.StructArray.from_arrays([pa.array(region), pa.array(pivot_nodes[pivot], mask=~near)], names=["region", "pivot"])
+        begin = pa.array(np.searchsorted(row, np.arange(len(nodes) + 1)).astype(np.int32))
+        return pa.table({c: rows[c] for c in ("node", "size", "shingles")} | {"cells": pa.ListArray.from_arrays(begin, cells)})
 
     return part
 
 
 def region_loads(sets: DataFrame) -> DataFrame:
-    """Per region, its number of ``sets`` and ``tasks``, how many tasks they would fill."""
+    """Per region, its number of ``sets``, the ``first`` of them, and ``tasks``, how many tasks they would fill."""
     n = F.count(F.lit(1))
     tasks = F.ceil(F.greatest(n / REGION_ROWS, F.sum("size") / REGION_SHINGLES)).cast("int")
-    return sets.groupBy(F.col("region").alias("region_of")).agg(n.alias("sets"), tasks.alias("tasks"))
+    return sets.groupBy(F.col("region").alias("region_of")).agg(n.alias("sets"), F.min("node").alias("first"), tasks.alias("tasks"))
 
 
 def region_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join the components of every region of ``sets`` (region, node, size, shingles)."""
     found = []
-    kind = "region long, node long, size long, shingles binary"
     for parting in range(MOST_PARTINGS + 1):
         loads = staged(region_loads(sets), "region-loads")
         sized = sets.join(loads, F.col("region") == F.col("region_of")).drop("region_of")
@@ -257,11 +255,13 @@ def region_links(sets: DataFrame, percent: int) -> DataFrame:
         # Sets are dealt over as many tasks as they fill; each task gets all pivots of the region.
         hashed = F.pmod(F.xxhash64(F.lit(parting), "node"), F.lit(1 << 30)) / F.lit(1 << 30)
         n_pivots = F.least(2 * F.col("tasks"), F.lit(MOST_PIVOTS))
-        chosen = large.where(hashed * F.col("sets") < n_pivots).select("*", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("deal"))
+        drawn = (hashed * F.col("sets") < n_pivots) | (F.col("node") == F.col("first"))
+        chosen = large.where(drawn).select("*", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("deal"))
         dealt = large.withColumn("deal", F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int"))
         pivots = chosen.toDF(*[f"pivot_{c}" for c in chosen.columns]).groupBy("pivot_region", "pivot_deal")
         parts = dealt.groupBy("region", "deal").cogroup(pivots)
-        parted = staged(parts.applyInArrow(_part_region(percent), kind + ", pivot long"), "regions")
+        placed = parts.applyInArrow(_part_region(percent), "node long, size long, shingles binary, cells array<struct<region: long, pivot: long>>")
+        parted = staged(placed.select("node", "size", "shingles", F.inline("cells")).select(*sets.columns, "pivot"), "regions")
         found.append(parted.where("pivot is not null").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
         apart = parted.groupBy(F.col("region").alias("open_region")).agg(F.count_if(F.col("pivot").isNull()).alias("n")).where("n > 0")
         sets = parted.drop("pivot").join(apart, F.col("region") == F.col("open_region"), "left_semi")
