@@ -59,13 +59,17 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     assert groups(similar_documents(docs, width, percent)) == groups_by_all_pairs(rows, width, percent)
 
 
-@pytest.mark.parametrize("most_partings", [0, 3])
-def test_large_regions_are_parted_without_losing_links(spark, monkeypatch, most_partings):
-    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 8)
-    monkeypatch.setattr(jaccard_join, "MOST_PARTINGS", most_partings)
+@pytest.mark.parametrize("most_copies", [1, 3])
+def test_large_regions_are_parted_without_losing_links(spark, monkeypatch, most_copies):
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 6)
+    monkeypatch.setattr(jaccard_join, "MOST_BLOCKS", 1)
+    monkeypatch.setattr(jaccard_join, "MOST_PIVOTS", 3)
+    monkeypatch.setattr(jaccard_join, "MOST_COPIES", most_copies)
+    monkeypatch.setattr(jaccard_join, "LARGEST_SHARE", 0.9)
     rng = random.Random(5)
     base = [f"w{i}" for i in range(120)]
-    rows = [(i, " ".join(varied(rng, base, rng.choice([0, 0.01, 0.02, 0.04, 0.08])))) for i in range(120)]
+    far = base[:60] + [f"v{i}" for i in range(60)]
+    rows = [(i, " ".join(varied(rng, (base, far)[i % 2], rng.choice([0, 0.01, 0.02, 0.04, 0.08])))) for i in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert groups(similar_documents(docs)) == groups_by_all_pairs(rows, 3, 90)
 

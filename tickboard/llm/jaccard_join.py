@@ -41,8 +41,12 @@ WORDS = byte_table("spaced")
 # What one task joins at once.
 REGION_ROWS = 2000
 REGION_SHINGLES = 1_000_000
+# Regions of up to so many tasks are joined block by block; larger ones are parted by pivots.
+MOST_BLOCKS = 4
 MOST_PIVOTS = 16
-MOST_PARTINGS = 4
+# Parting is worth it if it copies sets to no more than so many regions on average, and the largest has at most so many of them.
+MOST_COPIES = 2
+LARGEST_SHARE = 0.7
 
 # Set sizes are classed so that linked sets share a class or have neighbouring ones.
 CLASS_BOUNDS = [1]
@@ -215,12 +219,18 @@ def _part_region(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         earlier = np.arange(len(pivot_nodes)) < home[:, None]
         copied = (distance <= window[:, None]) & earlier
         copied[np.arange(len(nodes)), home] = True
-        row, pivot = np.nonzero(copied)
-        near = linked(sizes[row], np.diff(pivot_at)[pivot], both[row, pivot], percent)
-        region = mixed(mixed(rows["region"].to_numpy()[row].view(np.uint64)) + pivot_nodes[pivot].view(np.uint64)).view(np.int64)
-        cells = pa.StructArray.from_arrays([pa.array(region), pa.array(pivot_nodes[pivot], mask=~near)], names=["region", "pivot"])
-        begin = pa.array(np.searchsorted(row, np.arange(len(nodes) + 1)).astype(np.int32))
-        return pa.table({c: rows[c] for c in ("node", "size", "shingles")} | {"cells": pa.ListArray.from_arrays(begin, cells)})
+        near = linked(sizes[:, None], np.diff(pivot_at), both, percent)
+        region = rows["region"].to_numpy().view(np.uint64)
+        cells = mixed(mixed(region)[:, None] + pivot_nodes.view(np.uint64)).view(np.int64)
+        common = np.bitwise_or.reduce(near[:, :63] * (1 << np.arange(len(pivot_nodes))[:63]), axis=1)
+
+        def listed(chosen: np.ndarray, values: np.ndarray) -> pa.Array:
+            begin = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(begin), pa.array(np.broadcast_to(values, chosen.shape)[chosen]))
+
+        return rows.select(["region", "node", "size", "shingles"]).append_column("cells", listed(copied, cells)).append_column(
+            "links", listed(near, pivot_nodes)
+        ).append_column("near", pa.array(common))
 
     return part
 
@@ -232,42 +242,76 @@ def region_loads(sets: DataFrame) -> DataFrame:
     return sets.groupBy(F.col("region").alias("region_of")).agg(n.alias("sets"), F.min("node").alias("first"), tasks.alias("tasks"))
 
 
+def linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` without those that can't be linked in their region, because too many of their shingles stand in no other set."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                row = np.repeat(np.arange(len(part)), part["size"].to_numpy())
+                values = np.frombuffer(b"".join(part["shingles"].to_pylist()), np.int64)
+                yield pa.RecordBatch.from_arrays([part["region"].take(row), part["node"].take(row), pa.array(values)], names=["region", "node", "shingle"])
+
+    held = sets.mapInArrow(members, "region long, node long, shingle long").groupBy("region", "shingle")
+    lone = held.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("region", "node").agg(F.count(F.lit(1)).alias("lone"))
+    common = F.col("size") - F.coalesce("lone", F.lit(0))
+    return sets.join(lone, ["region", "node"], "left").where(100 * common >= percent * F.col("size")).select(*sets.columns)
+
+
+def joined_blocks(sized: DataFrame, percent: int) -> DataFrame:
+    """Links within the regions of ``sized``: every two blocks of a region's sets meet in a task; a lone block has its own."""
+    block = F.pmod(F.xxhash64("node"), F.col("tasks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tasks").cast("long") - 1), lambda x: (x != block) | (F.col("tasks") == 1))
+    met = sized.select("node", "size", "shingles", "region", block.alias("block"), F.explode(others).alias("other"))
+    return (
+        met.withColumn("region", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")))
+        .drop("block", "other")
+        .groupBy("region")
+        .applyInArrow(_join_region(percent), "a long, b long")
+    )
+
+
+def with_loads(sets: DataFrame) -> DataFrame:
+    loads = staged(region_loads(sets), "region-loads")
+    return sets.join(loads, F.col("region") == F.col("region_of")).drop("region_of")
+
+
 def region_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join the components of every region of ``sets`` (region, node, size, shingles)."""
-    found = []
-    for parting in range(MOST_PARTINGS + 1):
-        loads = staged(region_loads(sets), "region-loads")
-        sized = sets.join(loads, F.col("region") == F.col("region_of")).drop("region_of")
-        small = sized.where("tasks = 1").select(*sets.columns)
-        found.append(small.groupBy("region").applyInArrow(_join_region(percent), "a long, b long"))
-        large = sized.where("tasks > 1")
-        if loads.where("tasks > 1").isEmpty():
-            break
-        if parting == MOST_PARTINGS:
-            # Pivots no longer part these regions: every two blocks of their sets meet in a task.
-            block = F.pmod(F.xxhash64("node"), F.col("tasks"))
-            other = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("other")
-            met = large.select("*", block.alias("block"), other).withColumn(
-                "region", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
-            )
-            found.append(met.select(*sets.columns).groupBy("region").applyInArrow(_join_region(percent), "a long, b long"))
-            break
+    names = sets.columns
+    sized = with_loads(sets)
+    links = joined_blocks(sized.where(F.col("tasks") <= MOST_BLOCKS), percent)
+    large = staged(sized.where(F.col("tasks") > MOST_BLOCKS).select(*names), "regions")
+    if not large.isEmpty():
+        large = staged(linkable(large, percent), "regions")
+    while not large.isEmpty():
+        sized = with_loads(large)
+        links = links.unionAll(joined_blocks(sized.where(F.col("tasks") <= MOST_BLOCKS), percent))
         # Sets are dealt over as many tasks as they fill; each task gets all pivots of the region.
-        hashed = F.pmod(F.xxhash64(F.lit(parting), "node"), F.lit(1 << 30)) / F.lit(1 << 30)
-        n_pivots = F.least(2 * F.col("tasks"), F.lit(MOST_PIVOTS))
-        drawn = (hashed * F.col("sets") < n_pivots) | (F.col("node") == F.col("first"))
-        chosen = large.where(drawn).select("*", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("deal"))
-        dealt = large.withColumn("deal", F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int"))
+        sized = sized.where(F.col("tasks") > MOST_BLOCKS)
+        deals = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("deal")
+        place = F.pmod(F.xxhash64(F.lit("pivot"), "region", "node"), F.lit(1 << 30)) / F.lit(1 << 30)
+        chosen = sized.where((place * F.col("sets") < MOST_PIVOTS) | (F.col("node") == F.col("first"))).select("*", deals)
         pivots = chosen.toDF(*[f"pivot_{c}" for c in chosen.columns]).groupBy("pivot_region", "pivot_deal")
-        parts = dealt.groupBy("region", "deal").cogroup(pivots)
-        placed = parts.applyInArrow(_part_region(percent), "node long, size long, shingles binary, cells array<struct<region: long, pivot: long>>")
-        parted = staged(placed.select("node", "size", "shingles", F.inline("cells")).select(*sets.columns, "pivot"), "regions")
-        found.append(parted.where("pivot is not null").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
-        apart = parted.groupBy(F.col("region").alias("open_region")).agg(F.count_if(F.col("pivot").isNull()).alias("n")).where("n > 0")
-        sets = parted.drop("pivot").join(apart, F.col("region") == F.col("open_region"), "left_semi")
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionAll(more)
+        dealt = sized.withColumn("deal", F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int")).groupBy("region", "deal")
+        parted = staged(
+            dealt.cogroup(pivots).applyInArrow(
+                _part_region(percent), "region long, node long, size long, shingles binary, cells array<long>, links array<long>, near long"
+            ),
+            "regions",
+        )
+        links = links.unionAll(parted.select(F.col("node").alias("a"), F.explode("links").alias("b")))
+        # A region within link distance of one pivot is finished; one that pivots don't part is joined as it is.
+        counted = parted.select("region", F.explode("cells").alias("cell")).groupBy("region", "cell").agg(F.count(F.lit(1)).alias("n"))
+        spread = counted.groupBy("region").agg(F.max("n").alias("largest"), F.sum("n").alias("copies"))
+        parts = (F.col("copies") <= MOST_COPIES * F.col("n")) & (F.col("largest") <= LARGEST_SHARE * F.col("n"))
+        near = parted.groupBy("region").agg((F.bit_and("near") != 0).alias("finished"), F.count(F.lit(1)).alias("n"))
+        ends = near.join(spread, "region").select(F.col("region").alias("parted_region"), "finished", parts.alias("parts"))
+        open_sets = parted.join(ends.where("not finished"), F.col("region") == F.col("parted_region"))
+        links = links.unionAll(joined_blocks(with_loads(open_sets.where("not parts").select(*names)), percent))
+        cells = open_sets.where("parts").select(F.explode("cells").alias("region"), "node", "size", "shingles")
+        large = staged(cells, "regions")
     return links
 
 
