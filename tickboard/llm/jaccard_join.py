@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.llm.components import components
-from tickboard.llm.staging import staged
+from tickboard.llm.staging import broadcast_if_small, staged
 from tickboard.llm.word_hashes import byte_table, hashed_words, mixed, ranges, shingles, text_chunks
 
 WORDS = byte_table("spaced")
@@ -185,7 +185,7 @@ def group_leads(values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
     return lead
 
 
-def _sets_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes, concatenated shingles and where each node's begin, of rows (node, size, shingles)."""
     values = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
     return table["node"].to_numpy(), values, np.concatenate([[0], np.cumsum(table["size"].to_numpy())]).astype(np.int64)
@@ -247,16 +247,22 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                row = np.repeat(np.arange(len(part)), part["size"].to_numpy())
-                values = np.frombuffer(b"".join(part["shingles"].to_pylist()), np.int64)
-                yield pa.RecordBatch.from_arrays([part["region"].take(row), part["node"].take(row), pa.array(values)], names=["region", "node", "shingle"])
-
-    held = sets.mapInArrow(members, "region long, node long, shingle long").groupBy("region", "shingle")
-    lone = held.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("region", "node").agg(F.count(F.lit(1)).alias("lone"))
+            filled = np.cumsum(batch["size"].to_numpy()) // REGION_SHINGLES
+            starts = np.flatnonzero(np.diff(filled, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+                nodes, values, at = _sets_of(part := batch.slice(start, end - start))
+                row = np.repeat(np.arange(len(nodes)), np.diff(at))
+                keys = mixed(values ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
+                _, first, times = np.unique(keys, return_index=True, return_counts=True)
+                # A shingle that several of these sets have is sent on as two rows, whatever their number.
+                lone, several = np.sort(first[times == 1]), keys[first[times > 1]]
+                owner = np.concatenate([nodes[row[lone]], np.zeros(len(several), np.int64), np.ones(len(several), np.int64)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[lone], several, several]).view(np.int64)), pa.array(owner)], names=["key", "owner"])
+
+    held = sets.mapInArrow(members, "key long, owner long").groupBy("key").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    lone = held.where("owner = last").groupBy(F.col("owner").alias("node")).agg(F.count(F.lit(1)).alias("lone"))
     common = F.col("size") - F.coalesce("lone", F.lit(0))
-    return sets.join(lone, ["region", "node"], "left").where(100 * common >= percent * F.col("size")).select(*sets.columns)
+    return sets.join(lone, "node", "left").where(100 * common >= percent * F.col("size")).select(*sets.columns)
 
 
 def joined_blocks(sized: DataFrame, percent: int) -> DataFrame:
@@ -345,7 +351,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     # One row stands for all copies of a set.
     leads = rows.join(related.withColumnRenamed("node", "related"), F.col("node") == F.col("related"))
     leads = staged(leads.groupBy("node", F.col("component").alias("region")).agg(F.min("row_key").alias("lead")), "related-sets")
-    texts = docs.select(row_key().alias("key"), "text").join(leads, F.col("key") == F.col("lead"))
+    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(leads), F.col("key") == F.col("lead"))
     sets = staged(texts.select("region", "node", "text").mapInArrow(_set_rows(width), "region long, node long, size long, shingles binary"), "regions")
     joined = components(region_links(sets, percent)).withColumnRenamed("node", "linked")
     return rows.join(joined, F.col("node") == F.col("linked"), "left").select(
@@ -365,6 +371,6 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     changed = staged(gone.where("not kept or copies > 1"), "removed-documents")
     kept_repeats = staged(changed.where("kept"), "repeated-rows")
     keyed = docs.withColumn("_key", row_key())
-    whole = keyed.join(changed, F.col("_key") == F.col("gone_key"), "left_anti")
+    whole = keyed.join(broadcast_if_small(changed), F.col("_key") == F.col("gone_key"), "left_anti")
     repeated = keyed.join(kept_repeats, F.col("_key") == F.col("gone_key"), "left_semi").dropDuplicates(["_key"])
     return whole.unionAll(repeated).drop("_key")

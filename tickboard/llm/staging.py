@@ -1,6 +1,7 @@
 """Tables written once to the shared checkpoint folder and read back, so later jobs don't repeat their work."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickboard.session import new_work_dir
 
@@ -10,3 +11,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``table``, a written table of a few numbers a row, to be sent to every task if it has at most ``most_rows`` rows.
+
+    Joined to texts, such a table spares their shuffle. Larger ones are joined as Spark sees fit.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table
