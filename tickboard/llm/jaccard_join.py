@@ -103,43 +103,43 @@ def block_signatures(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[
     return np.concatenate([keys, low_keys]), np.concatenate([sets[owner[filled]], sets[sparse][low]])
 
 
-def _signature_rows(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (signature, node) of texts. A signature that many texts of a chunk have is sent on once, with links among those texts."""
+def shared_keys(keys: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+    """Rows (signature, node). A key that many nodes have is sent on once, with links among those nodes."""
+    order = np.lexsort((node, keys))
+    keys, node = keys[order], node[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    lead = node[np.flatnonzero(first)][np.cumsum(first) - 1]
+    pairs = np.unique(np.stack([lead, node], axis=1)[lead != node], axis=0)
+    pair_keys = mixed(mixed(pairs[:, 0].view(np.uint64).copy()) + pairs[:, 1].view(np.uint64))
+    signatures = np.concatenate([keys[first], pair_keys, pair_keys]).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(np.concatenate([node[first], pairs[:, 0], pairs[:, 1]]))], names=["signature", "node"])
+
 
+def _signature_rows(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, raw, offsets in text_chunks(batch.column("text")):
                 values, at = shingle_sets(raw, offsets, width)
                 keys, sets = block_signatures(values, at, percent)
-                node = set_names(values, at)[sets]
-                order = np.lexsort((node, keys))
-                keys, node = keys[order], node[order]
-                first = np.ones(len(keys), bool)
-                first[1:] = keys[1:] != keys[:-1]
-                lead = node[np.flatnonzero(first)][np.cumsum(first) - 1]
-                pairs = np.unique(np.stack([lead, node], axis=1)[lead != node], axis=0)
-                pair_keys = mixed(mixed(pairs[:, 0].view(np.uint64).copy()) + pairs[:, 1].view(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([keys[first], pair_keys, pair_keys]).view(np.int64)),
-                        pa.array(np.concatenate([node[first], pairs[:, 0], pairs[:, 1]])),
-                    ],
-                    names=["signature", "node"],
-                )
+                yield shared_keys(keys, set_names(values, at)[sets])
 
     return search
 
 
-def _set_rows(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def set_rows(width: int, columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows with ``columns``, then the size and the shingles of each text."""
+    names = [c.split()[0] for c in columns.split(", ")]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, offsets in text_chunks(batch.column("text")):
                 values, at = shingle_sets(raw, offsets, width)
-                own = [batch.column(c).slice(row, len(offsets) - 1) for c in ("region", "node")]
+                own = [batch.column(c).slice(row, len(offsets) - 1) for c in names]
                 sets = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(at) - 1, [None, pa.py_buffer((at * 8).astype(np.int64)), pa.py_buffer(values)]
                 )
-                yield pa.RecordBatch.from_arrays([*own, pa.array(np.diff(at)), sets.cast(pa.binary())], names=["region", "node", "size", "shingles"])
+                yield pa.RecordBatch.from_arrays([*own, pa.array(np.diff(at)), sets.cast(pa.binary())], names=[*names, "size", "shingles"])
 
     return read
 
@@ -185,7 +185,7 @@ def group_leads(values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
     return lead
 
 
-def _sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes, concatenated shingles and where each node's begin, of rows (node, size, shingles)."""
     values = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
     return table["node"].to_numpy(), values, np.concatenate([[0], np.cumsum(table["size"].to_numpy())]).astype(np.int64)
@@ -193,7 +193,7 @@ def _sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
 
 def _join_region(percent: int) -> Callable[[pa.Table], pa.Table]:
     def join(table: pa.Table) -> pa.Table:
-        nodes, values, at = _sets_of(table)
+        nodes, values, at = sets_of(table)
         lead = nodes[group_leads(values, at, percent)]
         return pa.table({"a": nodes[lead != nodes], "b": lead[lead != nodes]})
 
@@ -204,9 +204,9 @@ def _part_region(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Gives each set the region of its nearest pivot and, if it is close to the boundary, those of earlier pivots."""
 
     def part(rows: pa.Table, pivots: pa.Table) -> pa.Table:
-        nodes, values, at = _sets_of(rows)
+        nodes, values, at = sets_of(rows)
         pivots = pivots.rename_columns([c.removeprefix("pivot_") for c in pivots.column_names])
-        pivot_nodes, pivot_values, pivot_at = _sets_of(pivots.sort_by("node"))
+        pivot_nodes, pivot_values, pivot_at = sets_of(pivots.sort_by("node"))
         sizes = np.diff(at)
         both = np.zeros((len(nodes), len(pivot_nodes)), np.int64)
         for p in range(len(pivot_nodes)):
@@ -250,7 +250,7 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
             filled = np.cumsum(batch["size"].to_numpy()) // REGION_SHINGLES
             starts = np.flatnonzero(np.diff(filled, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
-                nodes, values, at = _sets_of(part := batch.slice(start, end - start))
+                nodes, values, at = sets_of(part := batch.slice(start, end - start))
                 row = np.repeat(np.arange(len(nodes)), np.diff(at))
                 keys = mixed(values ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
                 _, first, times = np.unique(keys, return_index=True, return_counts=True)
@@ -265,17 +265,18 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(lone, "node", "left").where(100 * common >= percent * F.col("size")).select(*sets.columns)
 
 
-def joined_blocks(sized: DataFrame, percent: int) -> DataFrame:
-    """Links within the regions of ``sized``: every two blocks of a region's sets meet in a task; a lone block has its own."""
+def block_pairs(sized: DataFrame) -> DataFrame:
+    """``sized`` with a region of its own for every two blocks of a region's sets; a lone block stays one."""
     block = F.pmod(F.xxhash64("node"), F.col("tasks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tasks").cast("long") - 1), lambda x: (x != block) | (F.col("tasks") == 1))
-    met = sized.select("node", "size", "shingles", "region", block.alias("block"), F.explode(others).alias("other"))
-    return (
-        met.withColumn("region", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")))
-        .drop("block", "other")
-        .groupBy("region")
-        .applyInArrow(_join_region(percent), "a long, b long")
-    )
+    met = sized.select("*", block.alias("block"), F.explode(others).alias("other"))
+    region = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
+    return met.withColumn("region", region).drop("block", "other", "sets", "first", "tasks")
+
+
+def joined_blocks(sized: DataFrame, percent: int) -> DataFrame:
+    """Links within the regions of ``sized``."""
+    return block_pairs(sized).groupBy("region").applyInArrow(_join_region(percent), "a long, b long")
 
 
 def with_loads(sets: DataFrame) -> DataFrame:
@@ -352,7 +353,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     leads = rows.join(related.withColumnRenamed("node", "related"), F.col("node") == F.col("related"))
     leads = staged(leads.groupBy("node", F.col("component").alias("region")).agg(F.min("row_key").alias("lead")), "related-sets")
     texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(leads), F.col("key") == F.col("lead"))
-    sets = staged(texts.select("region", "node", "text").mapInArrow(_set_rows(width), "region long, node long, size long, shingles binary"), "regions")
+    sets = staged(texts.select("region", "node", "text").mapInArrow(set_rows(width, "region long, node long"), "region long, node long, size long, shingles binary"), "regions")
     joined = components(region_links(sets, percent)).withColumnRenamed("node", "linked")
     return rows.join(joined, F.col("node") == F.col("linked"), "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("component")

@@ -7,6 +7,7 @@ from tickboard.llm.benchmark_overlap import overlap_report
 from tickboard.llm.language_id import fitted_model, held_out, language_column
 from tickboard.llm.jaccard_join import similar_documents
 from tickboard.llm.license_scan import license_report
+from tickboard.llm.line_dedup import without_repeated_lines
 from tickboard.llm.quality_rules import failed_rules, measures
 from tickboard.llm.secret_scan import KNOWN_FORMS, secret_report
 from tickboard.llm.sharding import shard_documents
@@ -103,3 +104,8 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(named, F.col("component") == F.col("named"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id")
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, a line before them in the corpus."""
+    return without_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
