@@ -72,6 +72,14 @@ def set_names(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
+def size_classes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sets that have members, each with its size class, and again with the class below if a set linked to it may be there."""
+    own = np.searchsorted(CLASS_BOUNDS, sizes, side="right") - 1
+    full = np.flatnonzero(sizes)
+    reaching = full[(own[full] > 0) & (percent * sizes[full] <= 100 * (CLASS_BOUNDS[own[full]] - 1))]
+    return np.concatenate([full, reaching]), np.concatenate([own[full], own[reaching] - 1])
+
+
 def block_signatures(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys, and the sets they belong to, such that sets linked at ``percent`` share at least one key.
 
@@ -80,11 +88,7 @@ def block_signatures(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[
     their lowest shingles as well, of which linked sets share one.
     """
     sizes = np.diff(at)
-    own = np.searchsorted(CLASS_BOUNDS, sizes, side="right") - 1
-    full = np.flatnonzero(sizes)
-    reaching = full[(own[full] > 0) & (percent * sizes[full] <= 100 * (CLASS_BOUNDS[own[full]] - 1))]
-    sets = np.concatenate([full, reaching])
-    classes = np.concatenate([own[full], own[reaching] - 1])
+    sets, classes = size_classes(sizes, percent)
     n_blocks = (100 - percent) * (CLASS_BOUNDS[classes + 1] - 1) // percent + 1
     first_block = np.cumsum(n_blocks) - n_blocks
     member, place = ranges(at[sets], sizes[sets])

@@ -6,8 +6,8 @@ that one stays or not; so the result doesn't depend on the order of work.
 
 The join is exact. The shingles of each line are ordered from rare to frequent;
 similar lines then share a shingle in their prefixes, as long as the number of
-shingles they may differ in, plus one. Lines that share prefix shingles,
-directly or through others, meet in one task. There, prefixes by local rarity,
+shingles they may differ in, plus one. Lines of similar length that share
+prefix shingles, directly or through others, meet in one task. There, prefixes by local rarity,
 lengths and positions of shared shingles leave few candidates, which are
 verified from the earliest on. How frequent a shingle is comes from a table of
 counts of fixed size; shingles that share a count only cost time.
@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.llm.components import components
-from tickboard.llm.jaccard_join import WORDS, block_pairs, linked, row_key, set_names, set_rows, sets_of, shared_keys, with_loads
+from tickboard.llm.jaccard_join import WORDS, block_pairs, linked, row_key, set_names, set_rows, sets_of, shared_keys, size_classes, with_loads
 from tickboard.llm.staging import broadcast_if_small, staged
-from tickboard.llm.word_hashes import hashed_words, ranges, shingles, text_chunks
+from tickboard.llm.word_hashes import hashed_words, mixed, ranges, shingles, text_chunks
 
 COUNTS_LOG2 = 17
 
@@ -86,8 +86,10 @@ def _prefix_rows(counts: np.ndarray, width: int, percent: int) -> Callable[[Iter
                 sizes = np.diff(at)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 by_rarity = np.lexsort((values, counts[(values >> np.uint64(64 - COUNTS_LOG2)).astype(np.int64)], row))
-                line, place = ranges(at[:-1], prefix_lengths(sizes, percent))
-                yield shared_keys(values[by_rarity[place]], set_names(values, at)[line])
+                lines, classes = size_classes(sizes, percent)
+                entry, place = ranges(at[lines], prefix_lengths(sizes[lines], percent))
+                keys = values[by_rarity[place]] ^ mixed(classes.astype(np.uint64))[entry]
+                yield shared_keys(keys, set_names(values, at)[lines[entry]])
 
     return search
 
