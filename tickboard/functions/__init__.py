@@ -15,7 +15,6 @@ from tickboard.functions.times import (
     refresh_due,
     timestamp_to_ms,
     utc_date,
-    utc_wallclock,
 )
 
 __all__ = [
@@ -31,5 +30,4 @@ __all__ = [
     "round_change",
     "timestamp_to_ms",
     "utc_date",
-    "utc_wallclock",
 ]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 TICK_FIELDS = ["event_id", "event_time", "ccy_couple", "rate"]
 
 # Validity patterns of the landed text, one per tick field.
-INTEGER_TEXT = r"^-?[0-9]+$"
-TIME_TEXT = r"^-?[0-9]+(\.0+)?$"
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+TIME_TEXT = r"^-?[0-9]+(\.0+)?\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -24,7 +24,7 @@ def is_valid_rate(rate="rate") -> Column:
 
 def is_standard_code(code="ccy_couple") -> Column:
     """True when the code is exactly six ASCII upper-case letters."""
-    return _col(code).rlike("^[A-Z]{6}$")
+    return _col(code).rlike(r"^[A-Z]{6}\z")
 
 
 def pair_label(code="ccy_couple") -> Column:

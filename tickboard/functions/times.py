@@ -20,14 +20,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_wallclock(ms) -> Column:
-    """Epoch milliseconds as a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", _col(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def utc_date(ms) -> Column:
-    """UTC calendar date of epoch milliseconds; 0 gives 1970-01-01."""
-    return F.date_from_unix_date(F.floor(_col(ms) / DAY_MS).cast("int"))
+    """UTC calendar date of epoch milliseconds; 0 gives 1970-01-01. Null outside the years 1 to 9999."""
+    day = F.floor(_col(ms) / DAY_MS)
+    return F.when(day.between(-719162, 2932896), F.date_from_unix_date(day.try_cast("int")))
 
 
 def timestamp_to_ms(ts) -> Column:
@@ -36,8 +32,8 @@ def timestamp_to_ms(ts) -> Column:
 
 
 def epoch_seconds_to_ms(seconds) -> Column:
-    """Fractional epoch seconds (a decimal) to epoch milliseconds, floored exactly."""
-    return F.floor(_col(seconds) * F.lit(1000)).cast("bigint")
+    """Fractional epoch seconds (a decimal) to epoch milliseconds, floored exactly; null beyond 64 bits."""
+    return F.floor(F.try_multiply(_col(seconds), F.lit(1000))).try_cast("bigint")
 
 
 def local_wallclock_ms(ms, tz: str = NEW_YORK) -> Column:

@@ -5,8 +5,7 @@ so files that reorder columns or add one parse alike. Each record is validated,
 rejected records go to a quarantine with a reason, and the valid ones collapse
 into one insert batch where the earliest row per id wins. Insert-or-ignore
 against the stored log is a semi join of the log's ids with the batch's ids
-(a map-side broadcast when the batch is small) followed by an anti join of the
-batch with the few hits, so the log's id column is scanned but never shuffled.
+followed by an anti join of the batch with the few hits.
 """
 
 from pyspark.sql import DataFrame
@@ -32,7 +31,7 @@ STANDARD_HEADER = ",".join(TICK_FIELDS)
 ARRIVAL_ORDER = ["landed_at", "file_name", "line_no"]
 
 # File names end in _YYYYMMDD_HHMM.csv or _YYYYMMDD_HHMM_retry.csv.
-FILE_MINUTE_PATTERN = r"_([0-9]{8})_([0-9]{2})([0-9]{2})(_retry)?\.csv$"
+FILE_MINUTE_PATTERN = r"_([0-9]{8})_([0-9]{2})([0-9]{2})(_retry)?\.csv\z"
 
 
 def _split(text) -> F.Column:
@@ -42,7 +41,7 @@ def _split(text) -> F.Column:
 def file_minute_ms(file_name="file_name") -> F.Column:
     """Start of the UTC minute a file's name covers, in epoch ms; null for other names."""
     name = F.col(file_name) if isinstance(file_name, str) else file_name
-    day = F.to_date(F.regexp_extract(name, FILE_MINUTE_PATTERN, 1), "yyyyMMdd")
+    day = F.try_to_date(F.regexp_extract(name, FILE_MINUTE_PATTERN, 1), "yyyyMMdd")
     hh = F.regexp_extract(name, FILE_MINUTE_PATTERN, 2).try_cast("bigint")
     mm = F.regexp_extract(name, FILE_MINUTE_PATTERN, 3).try_cast("bigint")
     ms = F.unix_date(day).cast("bigint") * DAY_MS + hh * HOUR_MS + mm * MINUTE_MS

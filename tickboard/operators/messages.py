@@ -20,8 +20,11 @@ DEFAULTS = {"event_id": 0, "event_time": 0, "ccy_couple": "Undefined!", "rate":
 # Arrival order of messages: the broker's time, then the position in the topic.
 ARRIVAL_ORDER = ["broker_time", "msg_partition", "msg_offset"]
 
+# A message's place, by which a quarantined one is known again.
+QUARANTINE_KEYS = ["topic", "msg_partition", "msg_offset"]
+
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_DECIMAL_STRING = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_STRING = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _kind(v: Column, field: str) -> Column:
@@ -37,17 +40,30 @@ def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != "VOID")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def _one_json_value(text: Column) -> Column:
+    """``text`` as a VARIANT if it is one complete JSON value, else null.
+
+    The parser stops after the first value and ignores what follows. The text is therefore
+    parsed as the first element of an array whose second is a hash of the text; anything
+    after the value moves or hides that hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def decode_messages(messages: DataFrame, time_unit: str = "s") -> DataFrame:
     """Decode message values into tick fields, without defaults.
 
     ``parsed`` is true for a UTF-8 JSON object whose present fields have the
     right kind. ``event_time`` arrives as epoch seconds and becomes
-    ``floor(seconds * 1000)``, computed in decimal. Absent or null fields stay
-    null; an unparsed message has all four null. Also returns ``reason`` for
+    ``floor(seconds * 1000)``, computed in decimal; with ``time_unit="ms"`` it
+    arrives in milliseconds. A time beyond 64 bits is a bad field. Absent or
+    null fields stay null; an unparsed message has all four null. Also returns ``reason`` for
     unparsed messages: 'null_value', 'bad_json' or 'bad_field'.
     """
     text = F.col("value").cast("string")
-    parsed_json = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
+    parsed_json = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), _one_json_value(text))
     fields = ["event_id", "event_time", "ccy_couple", "rate"]
     # Parse once, then derive every kind from the parsed column.
     staged = messages.withColumn("_v", parsed_json)
@@ -61,7 +77,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     k = {f: F.col(f"_k_{f}") for f in fields}
     is_object = F.coalesce(F.col("_top").startswith("OBJECT"), F.lit(False))
     ok_id = ~_present(k["event_id"]) | k["event_id"].isin(*_INTEGER_KINDS)
-    ok_time = ~_present(k["event_time"]) | _is_number_kind(k["event_time"])
+    number = F.try_variant_get(v, "$.event_time", "decimal(38,18)")
+    time_ms = epoch_seconds_to_ms(number) if time_unit == "s" else F.floor(number).try_cast("bigint")
+    ok_time = ~_present(k["event_time"]) | (_is_number_kind(k["event_time"]) & time_ms.isNotNull())
     ok_code = ~_present(k["ccy_couple"]) | (k["ccy_couple"] == "STRING")
     ok_rate = (
         ~_present(k["rate"])
@@ -75,7 +93,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("reason", fenced(reason))
     parsed = F.col("reason").isNull()
-    seconds = F.try_variant_get(v, "$.event_time", "decimal(38,18)")
     rate_value = F.when(k["rate"] == "STRING", F.col("_rate_text").try_cast("double")).otherwise(
         F.try_variant_get(v, "$.rate", "double")
     )
@@ -83,7 +100,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *messages.columns,
         parsed.alias("parsed"),
         F.when(parsed, F.try_variant_get(v, "$.event_id", "bigint")).alias("event_id"),
-        F.when(parsed, epoch_seconds_to_ms(seconds)).alias("event_time"),
+        F.when(parsed, time_ms).alias("event_time"),
         F.when(parsed, F.try_variant_get(v, "$.ccy_couple", "string")).alias("ccy_couple"),
         F.when(parsed, rate_value).alias("rate"),
         "reason",
@@ -110,7 +127,7 @@ def message_ticks(messages: DataFrame) -> DataFrame:
 
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Already decoded messages that failed, with the raw value and the reason."""
-    return decoded.filter(~F.col("parsed")).select("msg_partition", "msg_offset", "broker_time", "value", "reason")
+    return decoded.filter(~F.col("parsed")).select(*QUARANTINE_KEYS, "broker_time", "value", "reason")
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -150,7 +167,7 @@ def key_restarts(messages: DataFrame, width: int = 1 << 20) -> DataFrame:
     partition is never read by a single task.
     """
     key_text = F.col("key").cast("string")
-    counted = messages.filter(F.col("key").isNotNull() & F.is_valid_utf8(key_text) & key_text.rlike(r"^[0-9]+$")).select(
+    counted = messages.filter(F.col("key").isNotNull() & F.is_valid_utf8(key_text) & key_text.rlike(r"^[0-9]+\z")).select(
         "msg_partition", "msg_offset", "broker_time", "key", "value", key_text.try_cast("bigint").alias("key_n")
     )
     ordered = with_previous(counted, ["msg_partition"], "msg_offset", ["key_n"], width)
@@ -158,10 +175,12 @@ def key_restarts(messages: DataFrame, width: int = 1 << 20) -> DataFrame:
         counted.filter(F.col("key_n") == 1)
         .groupBy("msg_partition", "key", "value")
         .agg(F.min("msg_offset").alias("_first_offset"))
+        .toDF("_partition", "_key", "_value", "_first_offset")
     )
+    same = (F.col("msg_partition") == F.col("_partition")) & (F.col("key") == F.col("_key")) & F.col("value").eqNullSafe(F.col("_value"))
     ones = ordered.filter((F.col("key_n") == 1) & F.col("prev").isNotNull())
     return (
-        ones.join(firsts, ["msg_partition", "key", "value"], "left")
+        ones.join(firsts, same, "left")
         .filter(F.col("msg_offset") == F.col("_first_offset"))
         .select("msg_partition", "msg_offset", "broker_time", F.col("prev.key_n").alias("prev_key"))
     )

@@ -128,8 +128,8 @@ def file_landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_and_publish(store: TickStore, cutoff_ms: int, as_of_ms: int, window_ms: int = 30_000) -> None:
     """Rebuild the baseline from the log at ``cutoff_ms``, then publish the board at ``as_of_ms``."""
-    store.replace_baseline(B.baseline_rates(store.log(), cutoff_ms))
-    store.replace_board(B.rate_board(store.log(), store.baseline(), as_of_ms, window_ms))
+    store.replace_baseline(B.baseline_rates(store.log(cutoff_ms), cutoff_ms))
+    store.replace_board(B.rate_board(store.log(as_of_ms - window_ms), store.baseline(), as_of_ms, window_ms))
 
 
 def hourly_file_cycle(

@@ -34,8 +34,8 @@ def message_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot be decoded, with a reason; written to the store's quarantine."""
     store = store_for(spark, tables_dir, "message_quarantine")
-    store.quarantine("messages", M.quarantined_messages(_messages(spark, tables_dir)), keys=["msg_partition", "msg_offset"])
-    return store.quarantined("messages")
+    store.quarantine("messages", M.quarantined_messages(_messages(spark, tables_dir)), keys=M.QUARANTINE_KEYS)
+    return store.quarantined("messages").drop("topic")
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def ingest_sources(store: TickStore, lines: DataFrame, messages: DataFrame) -> N
     records = store.stage("file_records", FI.parse_records(lines))
     decoded = store.stage("decoded_messages", M.decode_messages(messages))
     store.quarantine("file_lines", FI.rejected_records(records), keys=["file_name", "line_no"])
-    store.quarantine("messages", M.undecodable(decoded), keys=["msg_partition", "msg_offset"])
+    store.quarantine("messages", M.undecodable(decoded), keys=M.QUARANTINE_KEYS)
     store.append_new(combined_batch_of(records, decoded))
 
 
@@ -244,12 +244,6 @@ FROM (SELECT ccy_couple, epoch_ms(broker_time) - event_time AS lag FROM filled W
 GROUP BY ccy_couple
 """
 
-PUBLISH_TICKS_TO_TOPIC_SQL = """
-SELECT encode(CAST(event_id AS VARCHAR)) AS key,
-       encode(json_object('event_id', event_id, 'event_time', event_time, 'ccy_couple', ccy_couple, 'rate', rate)::VARCHAR) AS value
-FROM rate_event
-"""
-
 FILE_MESSAGE_OVERLAP_SQL = (
     FILE_RECORDS_CTE
     + "," + MESSAGES_CTE.strip()[len("WITH "):]

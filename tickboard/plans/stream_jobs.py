@@ -7,7 +7,7 @@ from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, NEW_TICKS_FROM_FILES_SQL
 from tickboard.plans.message_jobs import MESSAGES_CTE
 from tickboard.sources import topic
 from tickboard.sources.landing import read_line_stream
-from tickboard.sources.tables import table_path
+from tickboard.sources.tables import read_table, table_path
 from tickboard.streaming import jobs as J
 
 
@@ -32,11 +32,17 @@ def stream_refresh_cycle(
 
 
 def stream_board_per_batch(
-    spark: SparkSession, tables_dir: str, cutoff_ms: int = BASELINE_CUTOFF_MS, as_of_ms: int = CYCLE_AS_OF_MS
+    spark: SparkSession, tables_dir: str, cutoff_ms: int = BASELINE_CUTOFF_MS, as_of_ms: int = CYCLE_AS_OF_MS, batches: int = 4
 ) -> DataFrame:
-    """Every board the message-driven job published, one version per micro-batch."""
+    """Every board the message-driven job published, one version per micro-batch.
+
+    The stored topic is one file, which a stream takes in one batch; it is written again as
+    ``batches`` files by broker time, and the stream takes one at a time.
+    """
     store = store_for(spark, tables_dir, "stream_boards")
-    J.stream_ingest(store, _message_stream(spark, tables_dir), refresh={"cutoff_ms": cutoff_ms, "as_of_ms": as_of_ms})
+    folder = store.path("topic")
+    read_table(spark, tables_dir, "tick_messages").repartitionByRange(batches, "broker_time").write.parquet(folder)
+    J.stream_ingest(store, topic.read_message_stream(spark, folder, files_per_trigger=1), refresh={"cutoff_ms": cutoff_ms, "as_of_ms": as_of_ms})
     return store.board_history()
 
 

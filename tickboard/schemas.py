@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,6 +25,9 @@ TICK_SCHEMA = StructType(
     ]
 )
 
+# Ticks as the store writes them, in a folder for each UTC date.
+WRITTEN_TICK_SCHEMA = StructType([*TICK_SCHEMA.fields, StructField("event_date", DateType())])
+
 BOARD_COLUMNS = ["id", "ccy_couple", "rate", "change"]
 
 BOARD_SCHEMA = StructType(

@@ -19,11 +19,13 @@ leaves the previous version in force.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.functions import utc_date
-from tickboard.schemas import BOARD_COLUMNS, BOARD_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
+from tickboard.schemas import BOARD_COLUMNS, BOARD_SCHEMA, TICK_COLUMNS, TICK_SCHEMA, WRITTEN_TICK_SCHEMA
 
 
 class _Files:
@@ -93,17 +95,33 @@ class TickStore:
     def _read_parquet(self, path: str, columns: list[str]) -> DataFrame:
         return self.spark.read.parquet(path).select(*columns)
 
+    def _read_written_ticks(self, path: str, since_ms: int | None = None) -> DataFrame:
+        """Ticks this store wrote, those since the UTC day of ``since_ms``; only the folders of those days are read.
+
+        The schema is given, since a write of no rows leaves no file to take it from. Ticks
+        whose time is no date are always read.
+        """
+        ticks = self.spark.read.schema(WRITTEN_TICK_SCHEMA).parquet(path)
+        if since_ms is not None:
+            ticks = ticks.where(F.col("event_date").isNull() | (F.col("event_date") >= utc_date(F.lit(since_ms))))
+        return ticks.select(*TICK_COLUMNS)
+
     # ---- the log -----------------------------------------------------------
-    def log(self) -> DataFrame:
-        """The whole stored log: its base (seed or rewritten) plus every append since."""
+    def log(self, since_ms: int | None = None) -> DataFrame:
+        """The stored log: its base (seed or rewritten) plus every append since.
+
+        With ``since_ms``, ticks of earlier UTC days may be left out, and their files unread.
+        """
         gen = self._generation()
         if gen == "g000000":
             base = self._read_parquet(self.seed_log, TICK_COLUMNS) if self.seed_log else self._empty(TICK_SCHEMA)
+            if since_ms is not None:
+                base = base.where(F.col("event_time") >= since_ms)
         else:
-            base = self._read_parquet(self._path("rate_event", gen, "base"), TICK_COLUMNS)
+            base = self._read_written_ticks(self._path("rate_event", gen, "base"), since_ms)
         appends = self._path("rate_event", gen, "appends")
         if self._files.exists(appends):
-            base = base.unionByName(self._read_parquet(appends, TICK_COLUMNS))
+            base = base.unionByName(self._read_written_ticks(appends, since_ms))
         return base
 
     def appended(self) -> DataFrame:
@@ -115,19 +133,25 @@ class TickStore:
         ]
         if not parts:
             return self._empty(TICK_SCHEMA)
-        return self.spark.read.option("basePath", self._path("rate_event")).parquet(*parts).select(*TICK_COLUMNS)
+        return reduce(DataFrame.unionByName, [self._read_written_ticks(p) for p in parts])
 
     def append_new(self, ticks: DataFrame) -> None:
         """Append the ticks whose id the log does not hold yet; stored rows always win.
 
-        Insert-or-ignore: the log's ids are semi-joined with the batch's ids, so
-        only the hits leave the scan (a broadcast join when AQE measures the
-        batch small), and the batch is anti-joined with those hits. Rerunning
+        Insert-or-ignore: the batch is written to a staging table first, so the
+        size of its ids is known when the join is planned. A batch under the
+        broadcast threshold is sent to the log's scan, and the stored ids are not
+        shuffled; the scan reads only the range of ids the batch spans. Rerunning
         with the same input appends nothing, so a retried batch is harmless.
         ``ticks`` must hold one row per id.
         """
-        batch = ticks.select(*TICK_COLUMNS)
-        hits = self.log().select("event_id").join(batch.select("event_id"), "event_id", "left_semi").distinct()
+        batch = self.stage("batch", ticks.select(*TICK_COLUMNS))
+        ids = self.stage("batch_ids", batch.select("event_id"))
+        low, high = ids.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is None:
+            return
+        stored = self.log().select("event_id").where(F.col("event_id").between(low, high))
+        hits = stored.join(ids, "event_id", "left_semi").distinct()
         self.append_rows(batch.join(hits, "event_id", "left_anti"))
 
     def append_rows(self, ticks: DataFrame) -> None:
@@ -145,9 +169,10 @@ class TickStore:
 
     # ---- snapshots ---------------------------------------------------------
     def _latest_snapshot(self, table: str, columns: list[str], seed: str | None, schema) -> DataFrame:
-        versions = self._committed_versions(table)
-        if versions:
-            return self._read_parquet(self._path(table, versions[-1]), columns)
+        newest_first = reversed(self._files.children(self._path(table)))
+        newest = next((v for v in newest_first if self._files.exists(self._path(table, v, "_SUCCESS"))), None)
+        if newest:
+            return self._read_parquet(self._path(table, newest), columns)
         if seed:
             return self._read_parquet(seed, columns)
         return self._empty(schema)

@@ -21,16 +21,20 @@ trigger.
 
 from __future__ import annotations
 
+import time as clock
 from collections.abc import Callable
+from datetime import datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.functions import is_valid_rate
+from tickboard.functions.times import NEW_YORK
 from tickboard.operators import file_ingest as FI
 from tickboard.operators import messages as M
 from tickboard.operators.ranking import pick_per_key
-from tickboard.schemas import TICK_COLUMNS
+from tickboard.schemas import FILE_LINE_SCHEMA, TICK_COLUMNS
 from tickboard.sources.store import TickStore
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,63 +52,87 @@ def run_stream(stream: DataFrame, handler: BatchHandler, checkpoint: str, trigge
 # ---- state in the log ------------------------------------------------------
 
 
-def ingest_message_batch(store: TickStore, batch: DataFrame) -> None:
+def ingest_message_batch(store: TickStore, batch: DataFrame, time_unit: str = "s") -> None:
     """Quarantine undecodable messages and insert-or-ignore the first arrival of each new id."""
-    decoded = M.decode_messages(batch).persist()
+    decoded = M.decode_messages(batch, time_unit).persist()
     try:
-        bad = decoded.filter(~F.col("parsed")).select("msg_partition", "msg_offset", "broker_time", "value", "reason")
-        store.quarantine("messages", bad, keys=["msg_partition", "msg_offset"])
-        ticks = M.fill_defaults(decoded)
-        store.append_new(M.first_per_id(ticks))
+        store.quarantine("messages", M.undecodable(decoded), keys=M.QUARANTINE_KEYS)
+        store.append_new(M.first_per_id(M.fill_defaults(decoded)))
     finally:
         decoded.unpersist()
 
 
-def refresh_tables(store: TickStore, cutoff_ms: int, as_of_ms: int, window_ms: int = 30_000) -> None:
-    """Rebuild the baseline from the log, then publish the board."""
+def new_york_cutoff_ms(as_of_ms: int) -> int:
+    """5 PM New York on the calendar day before ``as_of_ms``, in epoch milliseconds."""
+    zone = ZoneInfo(NEW_YORK)
+    day = datetime.fromtimestamp(as_of_ms / 1000, zone).date() - timedelta(days=1)
+    return int(datetime.combine(day, time(17), zone).timestamp() * 1000)
+
+
+def refresh_tables(store: TickStore, cutoff_ms: int | None = None, as_of_ms: int | None = None, window_ms: int = 30_000) -> None:
+    """Rebuild the baseline from the log, then publish the board.
+
+    Without ``as_of_ms`` the board is that of the present; without ``cutoff_ms`` the baseline
+    is that of the board's day.
+    """
     from tickboard.operators import board as B
 
-    store.replace_baseline(B.baseline_rates(store.log(), cutoff_ms))
-    store.replace_board(B.rate_board(store.log(), store.baseline(), as_of_ms, window_ms))
+    now = clock.time_ns() // 1_000_000 if as_of_ms is None else as_of_ms
+    cutoff = new_york_cutoff_ms(now) if cutoff_ms is None else cutoff_ms
+    store.replace_baseline(B.baseline_rates(store.log(cutoff), cutoff))
+    store.replace_board(B.rate_board(store.log(now - window_ms), store.baseline(), now, window_ms))
 
 
-def stream_ingest(store: TickStore, messages: DataFrame, name: str = "ingest", refresh: dict | None = None, trigger=None):
+def stream_ingest(
+    store: TickStore, messages: DataFrame, name: str = "ingest", refresh: dict | None = None, trigger=None, time_unit: str = "s"
+):
     """Append decoded ticks from a message stream to the log; optionally refresh baseline and board per batch.
 
-    ``refresh`` holds ``cutoff_ms``, ``as_of_ms`` and optionally ``window_ms``.
+    ``refresh`` holds the arguments of :func:`refresh_tables`: an empty dict keeps a live board,
+    fixed instants replay a past one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_message_batch(store, batch)
-        if refresh:
+        ingest_message_batch(store, batch, time_unit)
+        if refresh is not None:
             refresh_tables(store, **refresh)
 
     return run_stream(messages, handle, store.path("checkpoints", name), trigger)
 
 
 def stream_file_ingest(store: TickStore, lines: DataFrame, name: str = "file_ingest", trigger=None):
-    """Append new ticks from a stream of landed lines; every file is processed once.
+    """Append new ticks from a stream of landed lines, in whatever pieces the files arrive.
 
-    A processed-files table is kept in the store: a file name seen in an
-    earlier batch is skipped, and the file ids of each batch are recorded
-    with its appends, so a restart neither repeats nor loses a file.
+    Header lines are kept in the store, so lines that arrive in a later batch than their
+    file's header are parsed by it. Lines that arrive before it wait in the store until the
+    batch that brings it. Repeated lines change nothing, since ids are inserted once. Both
+    tables are written by batch id, so a retried batch rewrites its own files.
     """
-    seen_path = store.path("stream", name, "files")
+    root = store.path("stream", name)
+
+    def written(table: str, batch_id: int) -> list[str]:
+        return [f"{root}/{table}/{v}" for v in store.children(f"{root}/{table}") if int(v[1:]) < batch_id]
+
+    def read(paths: list[str]) -> DataFrame:
+        if not paths:
+            return store.spark.createDataFrame([], FILE_LINE_SCHEMA)
+        return store.spark.read.schema(FILE_LINE_SCHEMA).parquet(*paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name").distinct()
-        if store.path_exists(seen_path):
-            fresh = batch.join(store.spark.read.parquet(seen_path).select("file_name"), "file_name", "left_anti")
-        else:
-            fresh = batch
-        fresh = fresh.persist()
+        columns, version = FILE_LINE_SCHEMA.names, f"v{batch_id:09d}"
+        batch = batch.select(*columns).persist()
         try:
-            records = FI.parse_records(fresh)
-            store.quarantine("file_lines", FI.rejected_records(records), keys=["file_name", "line_no"])
-            store.append_new(FI.first_wins(FI.valid_records(records)))
-            files.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+            batch.where("line_no = 1").write.mode("overwrite").parquet(f"{root}/headers/{version}")
+            headers = read([*written("headers", batch_id), f"{root}/headers/{version}"]).dropDuplicates(["file_name"])
+            waiting = read(written("waiting", batch_id)[-1:])
+            records = batch.where("line_no > 1").unionByName(waiting)
+            records.join(headers, "file_name", "left_anti").select(*columns).write.mode("overwrite").parquet(f"{root}/waiting/{version}")
+            ready = records.join(headers.select("file_name"), "file_name", "left_semi").select(*columns)
+            parsed = store.stage("streamed_records", FI.parse_records(ready.unionByName(headers)))
+            store.quarantine("file_lines", FI.rejected_records(parsed), keys=["file_name", "line_no"])
+            store.append_new(FI.first_wins(FI.valid_records(parsed)))
         finally:
-            fresh.unpersist()
+            batch.unpersist()
 
     return run_stream(lines, handle, store.path("checkpoints", name), trigger)
 
