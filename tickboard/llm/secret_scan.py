@@ -60,7 +60,8 @@ ORDINARY = (("etaoinsrhdlu", 0.80), ("bcfgjkmpqvwxyz", 0.14), (UPPER, 0.03), (DI
 
 def spans_of(text: Column, pattern: str, value_group: int) -> Column:
     """Leftmost matches of ``pattern``, which is one group, as (start, end, value) structs."""
-    lazy = F.lit(f"(?s)(.*?){pattern}")
+    # Each match starts where the last one ended, so the rest of a text is read once, not again from every character.
+    lazy = F.lit(rf"(?s)\G(.*?){pattern}")
     found = F.arrays_zip(
         F.regexp_extract_all(text, lazy, F.lit(1)).alias("gap"),
         F.regexp_extract_all(text, lazy, F.lit(2)).alias("match"),
@@ -80,8 +81,12 @@ def spans_of(text: Column, pattern: str, value_group: int) -> Column:
 def known_spans(text: Column) -> list[Column]:
     """For each known form, the array of its spans."""
     none = F.array().cast(SPANS)
+
+    def long_enough(spans: Column, least: int) -> Column:
+        return F.filter(spans, lambda s: F.length(s["value"]) >= least)
+
     return [
-        F.when(text.rlike(hint), F.filter(spans_of(text, pattern, group), lambda s, n=least: F.length(s["value"]) >= n)).otherwise(none)
+        F.when(text.rlike(hint), long_enough(spans_of(text, pattern, group), least)).otherwise(none)
         for _, pattern, hint, group, least in KNOWN_FORMS
     ]
 
