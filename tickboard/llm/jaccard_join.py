@@ -293,7 +293,7 @@ def region_links(sets: DataFrame, percent: int) -> DataFrame:
     names = sets.columns
     sized = with_loads(sets)
     links = joined_blocks(sized.where(F.col("tasks") <= MOST_BLOCKS), percent)
-    large = staged(sized.where(F.col("tasks") > MOST_BLOCKS).select(*names), "regions")
+    large = sized.where(F.col("tasks") > MOST_BLOCKS).select(*names)
     if not large.isEmpty():
         large = staged(linkable(large, percent), "regions")
     while not large.isEmpty():
