@@ -10,10 +10,11 @@ one task. Documents within link distance of a pivot are linked to it at once, an
 a region that holds nothing else is finished, however large.
 
 Unrelated texts all lie at distances close to 1, where pivots tell nothing
-apart. The first parting therefore uses subspaces: shingles are dealt by hash
-into one more block than two linked sets can have differing shingles, so the
-sets are equal in at least one block. Documents that agree in a block, directly or through others, form the
-first regions. They hold related texts only, and most documents are in none.
+apart. The first parting therefore relates sets in two exact ways, and sets that
+are related in both, directly or through others, form the first regions. Linked
+sets share one of their rarest shingles. And when shingles are dealt by hash into
+one more block than two linked sets can have differing shingles, the sets are
+equal in at least one block. Most documents are in no region.
 
 Equal sets are one node of the graph, so copies cost nothing beyond their row.
 
@@ -33,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.llm.components import components
+from tickboard.llm.rare_prefixes import SetsOfChunk, member_counts, rarest_members
 from tickboard.llm.staging import broadcast_if_small, staged
 from tickboard.llm.word_hashes import byte_table, hashed_words, mixed, ranges, shingles, text_chunks
 
@@ -120,17 +122,26 @@ def shared_keys(keys: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(np.concatenate([node[first], pairs[:, 0], pairs[:, 1]]))], names=["signature", "node"])
 
 
-def _signature_rows(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def prefix_rows(sets_of_chunk: SetsOfChunk, counts: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (signature, node) of the sets in texts; linked sets share a signature, made of a rare member and a size class."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, raw, offsets in text_chunks(batch.column("text")):
-                values, at = shingle_sets(raw, offsets, width)
-                keys, sets = block_signatures(values, at, percent)
-                yield shared_keys(keys, set_names(values, at)[sets])
+                values, at = sets_of_chunk(raw, offsets)
+                sets, classes = size_classes(np.diff(at), percent)
+                members, entry = rarest_members(values, at, sets, counts, percent)
+                yield shared_keys(members ^ mixed(classes.astype(np.uint64))[entry], set_names(values, at)[sets[entry]])
 
     return search
 
 
+def joined_by_signature(signatures: DataFrame) -> DataFrame:
+    """(related, region) for the nodes of ``signatures`` (signature, node) that share one with another node, directly or through others."""
+    lowest = signatures.select("node", F.expr("min(node) over (partition by signature)").alias("low"))
+    return components(lowest.select(F.col("node").alias("a"), F.col("low").alias("b")).where("a != b")).toDF("related", "region")
+
+
 def set_rows(width: int, columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows with ``columns``, then the size and the shingles of each text."""
     names = [c.split()[0] for c in columns.split(", ")]
@@ -195,6 +206,31 @@ def sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, n
     return table["node"].to_numpy(), values, np.concatenate([[0], np.cumsum(table["size"].to_numpy())]).astype(np.int64)
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (size, shingles, ...) in pieces of about as many shingles as one task joins at once."""
+    for batch in batches:
+        filled = np.cumsum(batch["size"].to_numpy()) // REGION_SHINGLES
+        starts = np.flatnonzero(np.diff(filled, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def agreeing_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (region, node, size, shingles, ...) in smaller regions: of sets that agree in a block with another of their region.
+
+    Sets that agree with none are left out.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_parts(batches):
+            nodes, values, at = sets_of(part)
+            keys, owner = block_signatures(values, at, percent)
+            yield shared_keys(mixed(keys ^ part["region"].to_numpy().view(np.uint64)[owner]), nodes[owner])
+
+    regions = staged(joined_by_signature(sets.select("region", "node", "size", "shingles").mapInArrow(search, "signature long, node long")), "block-regions")
+    return sets.drop("region").join(broadcast_if_small(regions), F.col("node") == F.col("related")).select(*sets.columns)
+
+
 def _join_region(percent: int) -> Callable[[pa.Table], pa.Table]:
     def join(table: pa.Table) -> pa.Table:
         nodes, values, at = sets_of(table)
@@ -250,18 +286,15 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
     """``sets`` without those that can't be linked in their region, because too many of their shingles stand in no other set."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = np.cumsum(batch["size"].to_numpy()) // REGION_SHINGLES
-            starts = np.flatnonzero(np.diff(filled, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
-                nodes, values, at = sets_of(part := batch.slice(start, end - start))
-                row = np.repeat(np.arange(len(nodes)), np.diff(at))
-                keys = mixed(values ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
-                _, first, times = np.unique(keys, return_index=True, return_counts=True)
-                # A shingle that several of these sets have is sent on as two rows, whatever their number.
-                lone, several = np.sort(first[times == 1]), keys[first[times > 1]]
-                owner = np.concatenate([nodes[row[lone]], np.zeros(len(several), np.int64), np.ones(len(several), np.int64)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[lone], several, several]).view(np.int64)), pa.array(owner)], names=["key", "owner"])
+        for part in small_parts(batches):
+            nodes, values, at = sets_of(part)
+            row = np.repeat(np.arange(len(nodes)), np.diff(at))
+            keys = mixed(values ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
+            _, first, times = np.unique(keys, return_index=True, return_counts=True)
+            # A shingle that several of these sets have is sent on as two rows, whatever their number.
+            lone, several = np.sort(first[times == 1]), keys[first[times > 1]]
+            owner = np.concatenate([nodes[row[lone]], np.zeros(len(several), np.int64), np.ones(len(several), np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[lone], several, several]).view(np.int64)), pa.array(owner)], names=["key", "owner"])
 
     held = sets.mapInArrow(members, "key long, owner long").groupBy("key").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
     lone = held.where("owner = last").groupBy(F.col("owner").alias("node")).agg(F.count(F.lit(1)).alias("lone"))
@@ -349,15 +382,18 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     rows = docs.select(F.col("doc_id"), row_key().alias("row_key"), named("text").alias("set"))
     rows = staged(rows.select("doc_id", "row_key", F.col("set.size").alias("n_shingles"), "set.node"), "shingle-sets")
 
-    signatures = docs.select("text").mapInArrow(_signature_rows(width, percent), "signature long, node long")
-    lowest = signatures.select("node", F.expr("min(node) over (partition by signature)").alias("low"))
-    related = components(lowest.select(F.col("node").alias("a"), F.col("low").alias("b")).where("a != b"))
+    def sets_of_chunk(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shingle_sets(raw, offsets, width)
+
+    counts = member_counts(docs, sets_of_chunk)
+    related = joined_by_signature(docs.select("text").mapInArrow(prefix_rows(sets_of_chunk, counts, percent), "signature long, node long"))
 
     # One row stands for all copies of a set.
-    leads = rows.join(related.withColumnRenamed("node", "related"), F.col("node") == F.col("related"))
-    leads = staged(leads.groupBy("node", F.col("component").alias("region")).agg(F.min("row_key").alias("lead")), "related-sets")
-    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(leads), F.col("key") == F.col("lead"))
-    sets = staged(texts.select("region", "node", "text").mapInArrow(set_rows(width, "region long, node long"), "region long, node long, size long, shingles binary"), "regions")
+    leads = rows.join(related, F.col("node") == F.col("related"))
+    leads = staged(leads.groupBy("node", "region").agg(F.min("row_key").alias("lead")), "related-sets")
+    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(leads), F.col("key") == F.col("lead")).dropDuplicates(["node"])
+    sets = staged(texts.select("region", "node", "text").mapInArrow(set_rows(width, "region long, node long"), "region long, node long, size long, shingles binary"), "related-sets")
+    sets = agreeing_in_blocks(sets, percent)
     joined = components(region_links(sets, percent)).withColumnRenamed("node", "linked")
     return rows.join(joined, F.col("node") == F.col("linked"), "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("component")

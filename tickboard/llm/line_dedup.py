@@ -19,19 +19,17 @@ are kept or removed alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickboard.llm.components import components
-from tickboard.llm.jaccard_join import WORDS, block_pairs, linked, row_key, set_names, set_rows, sets_of, shared_keys, size_classes, with_loads
+from tickboard.llm.jaccard_join import WORDS, agreeing_in_blocks, block_pairs, joined_by_signature, linked, prefix_rows, row_key, set_names, set_rows, sets_of, with_loads
+from tickboard.llm.rare_prefixes import member_counts, prefix_lengths
 from tickboard.llm.staging import broadcast_if_small, staged
-from tickboard.llm.word_hashes import hashed_words, mixed, ranges, shingles, text_chunks
-
-COUNTS_LOG2 = 17
+from tickboard.llm.word_hashes import hashed_words, ranges, shingles, text_chunks
 
 
 def line_offsets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,45 +53,6 @@ def line_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     return found[fresh], np.searchsorted(row[fresh], np.arange(len(at))), first
 
 
-def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """How many of its first shingles a set shares at least one of with any set similar to it."""
-    return np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
-
-
-def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How often the shingles of each hash bucket occur in the lines of ``docs``; a table of fixed size."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTS_LOG2, np.int64)
-        for batch in batches:
-            for _, raw, offsets in text_chunks(batch.column("text")):
-                found, _ = shingles(*hashed_words(raw, line_offsets(raw, offsets)[0], WORDS), width)
-                total += np.bincount((found >> np.uint64(64 - COUNTS_LOG2)).astype(np.int64), minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
-
-    found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNTS_LOG2, np.int64)
-    counts[found["bucket"].to_numpy(dtype=np.int64)] = found["n"].to_numpy()
-    return counts
-
-
-def _prefix_rows(counts: np.ndarray, width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, raw, offsets in text_chunks(batch.column("text")):
-                values, at, _ = line_sets(raw, offsets, width)
-                sizes = np.diff(at)
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                by_rarity = np.lexsort((values, counts[(values >> np.uint64(64 - COUNTS_LOG2)).astype(np.int64)], row))
-                lines, classes = size_classes(sizes, percent)
-                entry, place = ranges(at[lines], prefix_lengths(sizes[lines], percent))
-                keys = values[by_rarity[place]] ^ mixed(classes.astype(np.uint64))[entry]
-                yield shared_keys(keys, set_names(values, at)[lines[entry]])
-
-    return search
-
-
 def earliest_similar(values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set of all that is similar to it, itself included."""
     n, sizes = len(at) - 1, np.diff(at)
@@ -143,17 +102,20 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "line")
     first = lines.groupBy("node").agg(F.min(place).alias("first"))
 
-    prefixes = docs.select("text").mapInArrow(_prefix_rows(shingle_counts(docs, width), width, percent), "signature long, node long")
-    lowest = prefixes.select("node", F.expr("min(node) over (partition by signature)").alias("low"))
-    related = components(lowest.select(F.col("node").alias("a"), F.col("low").alias("b")).where("a != b"))
-    leads = first.join(related.withColumnRenamed("node", "related"), F.col("node") == F.col("related"))
-    wanted = F.collect_list(F.struct(F.col("first.line").alias("line"), "node", F.col("component").alias("region")))
+    def sets_of_chunk(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return line_sets(raw, offsets, width)[:2]
+
+    counts = member_counts(docs, sets_of_chunk)
+    related = joined_by_signature(docs.select("text").mapInArrow(prefix_rows(sets_of_chunk, counts, percent), "signature long, node long"))
+    leads = first.join(related, F.col("node") == F.col("related"))
+    wanted = F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "region"))
     leads = staged(leads.groupBy(F.col("first.row_key").alias("lead")).agg(wanted.alias("wanted")), "related-lines")
     texts = docs.join(broadcast_if_small(leads), F.col("row_key") == F.col("lead")).dropDuplicates(["row_key"])
     each = texts.select(F.inline("wanted"), F.split("text", "\n").alias("_lines"), "doc_id", "row_key")
     each = each.select("region", "node", F.get("_lines", F.col("line").cast("int")).alias("text"), "doc_id", "row_key", "line")
     own = "region long, node long, doc_id long, row_key long, line long"
     sets = staged(each.mapInArrow(set_rows(width, own), own + ", size long, shingles binary"), "related-lines")
+    sets = staged(agreeing_in_blocks(sets, percent), "related-lines")
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("row_key", "ascending"), ("line", "ascending")])
