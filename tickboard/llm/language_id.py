@@ -81,8 +81,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 3)
     target = np.searchsorted(languages, labels)
     order = rng.permutation(len(texts))
     kept_back, learn = order[: len(order) // 5], order[len(order) // 5 :]
-    grams = [np.concatenate(subwords(np.frombuffer(t.encode(), np.uint8))) for t in texts]
-    grams = [g[g > 0] if (g > 0).any() else np.zeros(1, np.uint32) for g in grams]
+    found = (np.concatenate(subwords(np.frombuffer(t.encode(), np.uint8))).astype(np.uint16) for t in texts)
+    grams = [g[g > 0] if g.any() else np.zeros(1, np.uint16) for g in found]
     embedding = rng.normal(0, 0.1, (1 << BUCKETS_LOG2, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)

@@ -6,11 +6,10 @@ that one stays or not; so the result doesn't depend on the order of work.
 
 The join is exact. The shingles of each line are ordered from rare to frequent;
 similar lines then share a shingle in their prefixes, as long as the number of
-shingles they may differ in, plus one. Lines of similar length that share
-prefix shingles, directly or through others, meet in one task. There, prefixes by local rarity,
-lengths and positions of shared shingles leave few candidates, which are
-verified from the earliest on. How frequent a shingle is comes from a table of
-counts of fixed size; shingles that share a count only cost time.
+shingles they may differ in, plus one. Lines of similar length that share prefix
+shingles, and agree in a block of shingles, directly or through others, meet in
+one task. There, prefixes by local rarity, lengths and positions of shared
+shingles leave few candidates, which are verified from the earliest on.
 
 Defined results: lines without words stay; equal lines are one line of the join;
 null text stays null; repeated rows are told apart by nothing, so their lines

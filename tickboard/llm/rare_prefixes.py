@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickboard.llm.word_hashes import ranges, text_chunks
 
-COUNTS_LOG2 = 20
+COUNTS_LOG2 = 18
 
 # Makes the sets of a chunk of texts: their members, and where each set's begin.
 SetsOfChunk = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -41,9 +41,9 @@ def member_counts(docs: DataFrame, sets_of_chunk: SetsOfChunk) -> np.ndarray:
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["cell", "n"])
 
-    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNTS_LOG2, np.int64)
-    counts[found["cell"].to_numpy(dtype=np.int64)] = found["n"].to_numpy()
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
