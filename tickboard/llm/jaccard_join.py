@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tickboard.llm.components import components
 from tickboard.llm.rare_prefixes import SetsOfChunk, member_counts, rarest_members
-from tickboard.llm.staging import broadcast_if_small, staged
+from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
 from tickboard.llm.word_hashes import byte_table, hashed_words, mixed, ranges, shingles, text_chunks
 
 WORDS = byte_table("spaced")
@@ -227,7 +227,8 @@ def agreeing_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
             keys, owner = block_signatures(values, at, percent)
             yield shared_keys(mixed(keys ^ part["region"].to_numpy().view(np.uint64)[owner]), nodes[owner])
 
-    regions = staged(joined_by_signature(sets.select("region", "node", "size", "shingles").mapInArrow(search, "signature long, node long")), "block-regions")
+    signatures = sets.select("region", "node", "size", "shingles").mapInArrow(search, "signature long, node long")
+    regions = staged_alone(sets.sparkSession, lambda: joined_by_signature(signatures), "block-regions")
     return sets.drop("region").join(broadcast_if_small(regions), F.col("node") == F.col("related")).select(*sets.columns)
 
 
@@ -283,13 +284,17 @@ def region_loads(sets: DataFrame) -> DataFrame:
 
 
 def linkable(sets: DataFrame, percent: int) -> DataFrame:
-    """``sets`` without those that can't be linked in their region, because too many of their shingles stand in no other set."""
+    """``sets`` without some that can't be linked in their region, because too many of their shingles stand in no other set.
+
+    Every other shingle, by its hash, is looked at; if too many of these are alone, so are too many of all.
+    """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(batches):
             nodes, values, at = sets_of(part)
-            row = np.repeat(np.arange(len(nodes)), np.diff(at))
-            keys = mixed(values ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
+            looked_at = values & np.uint64(1) == 0
+            row = np.repeat(np.arange(len(nodes)), np.diff(at))[looked_at]
+            keys = mixed(values[looked_at] ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
             _, first, times = np.unique(keys, return_index=True, return_counts=True)
             # A shingle that several of these sets have is sent on as two rows, whatever their number.
             lone, several = np.sort(first[times == 1]), keys[first[times > 1]]
@@ -386,12 +391,14 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         return shingle_sets(raw, offsets, width)
 
     counts = member_counts(docs, sets_of_chunk)
-    related = joined_by_signature(docs.select("text").mapInArrow(prefix_rows(sets_of_chunk, counts, percent), "signature long, node long"))
-
-    # One row stands for all copies of a set.
-    leads = rows.join(related, F.col("node") == F.col("related"))
-    leads = staged(leads.groupBy("node", "region").agg(F.min("row_key").alias("lead")), "related-sets")
-    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(leads), F.col("key") == F.col("lead")).dropDuplicates(["node"])
+    signatures = docs.select("text").mapInArrow(prefix_rows(sets_of_chunk, counts, percent), "signature long, node long")
+    related = staged_alone(docs.sparkSession, lambda: joined_by_signature(signatures), "related-sets")
+
+    # One row stands for all copies of a set. Only texts of repeated rows are shuffled to find it.
+    leads = rows.join(related, F.col("node") == F.col("related")).groupBy("node", "region", "row_key").agg(F.count(F.lit(1)).alias("n"))
+    leads = leads.groupBy("node", "region").agg(F.min(F.struct("row_key", "n")).alias("lead")).select("node", "region", "lead.*")
+    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(staged(leads, "related-sets")), F.col("key") == F.col("row_key"))
+    texts = texts.where("n = 1").unionAll(texts.where("n > 1").dropDuplicates(["node"]))
     sets = staged(texts.select("region", "node", "text").mapInArrow(set_rows(width, "region long, node long"), "region long, node long, size long, shingles binary"), "related-sets")
     sets = agreeing_in_blocks(sets, percent)
     joined = components(region_links(sets, percent)).withColumnRenamed("node", "linked")
@@ -402,7 +409,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with one document of each component: the one with the smallest id."""
-    found = staged(similar_documents(docs, width, percent), "similar-documents").where("component is not null")
+    found = staged_alone(docs.sparkSession, lambda: similar_documents(docs, width, percent), "similar-documents").where("component is not null")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     kept = found.groupBy(F.col("component").alias("kept_for")).agg(F.min(order)["row_key"].alias("kept_key"), F.count(F.lit(1)).alias("n")).where("n > 1")
     gone = found.join(kept, F.col("component") == F.col("kept_for")).groupBy(F.col("row_key").alias("gone_key")).agg(

@@ -12,7 +12,7 @@ from tickboard.llm.quality_rules import failed_rules, measures
 from tickboard.llm.secret_scan import KNOWN_FORMS, secret_report
 from tickboard.llm.sharding import shard_documents
 from tickboard.llm.source_mixing import mix_sources
-from tickboard.llm.staging import staged
+from tickboard.llm.staging import staged_alone
 from tickboard.llm.url_rules import DEFAULT_RULES, judge_urls, site_rule
 from tickboard.sources.tables import read_table
 
@@ -99,7 +99,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies, named by its smallest document id."""
-    found = staged(similar_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text")), "similar-documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = staged_alone(spark, lambda: similar_documents(docs), "similar-documents")
     named = found.groupBy(F.col("component").alias("named")).agg(F.min("doc_id").alias("lowest"))
     return found.join(named, F.col("component") == F.col("named"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id")

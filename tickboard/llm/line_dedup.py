@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickboard.llm.jaccard_join import WORDS, agreeing_in_blocks, block_pairs, joined_by_signature, linked, prefix_rows, row_key, set_names, set_rows, sets_of, with_loads
 from tickboard.llm.rare_prefixes import member_counts, prefix_lengths
-from tickboard.llm.staging import broadcast_if_small, staged
+from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
 from tickboard.llm.word_hashes import hashed_words, ranges, shingles, text_chunks
 
 
@@ -142,7 +142,8 @@ def without_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -
     Columns of ``docs`` under those names are replaced.
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    gone = staged(repeated_lines(docs, width, percent).withColumnsRenamed({"row_key": "_gone_key", "lines": "_gone"}), "repeated-lines")
+    gone = staged_alone(docs.sparkSession, lambda: repeated_lines(docs, width, percent), "repeated-lines")
+    gone = gone.withColumnsRenamed({"row_key": "_gone_key", "lines": "_gone"})
     split = F.split("text", "\n")
     joined = docs.select(*own, row_key().alias("_key")).join(broadcast_if_small(gone), F.col("_key") == F.col("_gone_key"), "left")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("_gone", i.cast("long"))), "\n")

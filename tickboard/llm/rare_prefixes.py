@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickboard.llm.word_hashes import ranges, text_chunks
 
-COUNTS_LOG2 = 18
+COUNTS_LOG2 = 19
 
 # Makes the sets of a chunk of texts: their members, and where each set's begin.
 SetsOfChunk = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]

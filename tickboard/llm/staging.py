@@ -1,18 +1,42 @@
 """Tables written once to the shared checkpoint folder and read back, so later jobs don't repeat their work."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.session import new_work_dir
 
 
+# Folders written since each unfinished call of ``staged_alone`` began.
+_passing: list[list[str]] = []
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the session's checkpoint folder and read again."""
     path = new_work_dir(df.sparkSession, purpose)
+    if _passing:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_alone(spark: SparkSession, made: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The table that ``made`` returns, staged. The tables that ``made`` staged on its way are removed afterwards."""
+    _passing.append([])
+    try:
+        path = new_work_dir(spark, purpose)
+        df = made()
+        df.write.parquet(path)
+    finally:
+        for folder in _passing.pop():
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    if _passing:
+        _passing[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``table``, a written table of a few numbers a row, to be sent to every task if it has at most ``most_rows`` rows.
 
