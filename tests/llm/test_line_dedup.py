@@ -7,8 +7,8 @@ from tickboard.llm.line_dedup import without_repeated_lines
 
 
 def line_set(line):
-    words = re.findall(r"[^\x20\x09-\x0D]+", line.lower())
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    # Only ASCII letters are equal in both cases.
+    return set(re.findall(rb"[^\x20\x09-\x0D]+", line.encode().lower()))
 
 
 def kept_by_all_pairs(rows):
@@ -44,5 +44,12 @@ def test_lines_equal_those_of_all_pairs(spark):
     assert all(r.n_lines == (0 if texts[r.doc_id] is None else texts[r.doc_id].count("\n") + 1) for r in got)
 
 
+def test_a_line_with_one_other_word_in_its_middle_goes(spark):
+    words = [f"w{i}" for i in range(12)]
+    text = "\n".join(" ".join(line) for line in (words, [*words[:6], "other", *words[7:]], [*words[:5], "two", "others", *words[7:]]))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r.text.split("\n") for r in without_repeated_lines(docs).collect()] == [[text.split("\n")[0], text.split("\n")[2]]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

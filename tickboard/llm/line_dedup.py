@@ -1,15 +1,15 @@
 """Removal of lines that repeat an earlier line, exactly or nearly.
 
-A line is the set of its word shingles. It goes if a line before it, by document
+A line is the set of its words. It goes if a line before it, by document
 id and line number, is at least ``percent`` similar in Jaccard terms, whether
 that one stays or not; so the result doesn't depend on the order of work.
 
-The join is exact. The shingles of each line are ordered from rare to frequent;
-similar lines then share a shingle in their prefixes, as long as the number of
-shingles they may differ in, plus one. Lines of similar length that share prefix
-shingles, and agree in a block of shingles, directly or through others, meet in
+The join is exact. The words of each line are ordered from rare to frequent;
+similar lines then share a word in their prefixes, as long as the number of
+words they may differ in, plus one. Lines of similar length that share a prefix
+word, and whose sketches differ little enough, directly or through others, meet in
 one task. There, prefixes by local rarity, lengths and positions of shared
-shingles leave few candidates, which are verified from the earliest on.
+words leave few candidates, which are verified from the earliest on.
 
 Defined results: lines without words stay; equal lines are one line of the join;
 null text stays null; repeated rows are told apart by nothing, so their lines
@@ -25,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickboard.llm.jaccard_join import WORDS, agreeing_in_blocks, block_pairs, joined_by_signature, linked, prefix_rows, row_key, set_names, set_rows, sets_of, with_loads
+from tickboard.llm.components import components
+from tickboard.llm.jaccard_join import REGION_ROWS, block_pairs, linked, row_key, set_names, set_rows, sets_of, shingle_sets, with_loads
+from tickboard.llm.likely_pairs import ENTRY_SCHEMA, likely_links, prefix_entries
 from tickboard.llm.rare_prefixes import member_counts, prefix_lengths
 from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
-from tickboard.llm.word_hashes import hashed_words, ranges, shingles, text_chunks
+from tickboard.llm.word_hashes import ranges, text_chunks
 
 
 def line_offsets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,16 +42,10 @@ def line_offsets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return merged, first
 
 
-def line_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each line, where each line's begin, and the number of each text's first line."""
+def line_sets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of each line, where each line's begin, and the number of each text's first line."""
     lines, first = line_offsets(raw, offsets)
-    found, at = shingles(*hashed_words(raw, lines, WORDS), width)
-    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    order = np.lexsort((found, row))
-    found, row = found[order], row[order]
-    fresh = np.ones(len(found), bool)
-    fresh[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-    return found[fresh], np.searchsorted(row[fresh], np.arange(len(at))), first
+    return *shingle_sets(raw, lines, 1), first
 
 
 def earliest_similar(values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
@@ -73,7 +69,7 @@ def earliest_similar(values: np.ndarray, at: np.ndarray, percent: int) -> np.nda
         entry = by_token[other]
         y = line[entry]
         rest = np.minimum(sizes[x] - position[own][source], sizes[y] - position[entry])
-        # The first shared shingle and all after it in the shorter rest must suffice; lengths are bounded by the same test.
+        # The first shared word and all after it in the shorter rest must suffice; lengths are bounded by the same test.
         able = (y < x) & (100 * np.minimum(sizes[x], sizes[y]) >= percent * np.maximum(sizes[x], sizes[y]))
         able &= linked(sizes[x], sizes[y], rest, percent)
         for candidate in np.unique(y[able]):
@@ -84,14 +80,14 @@ def earliest_similar(values: np.ndarray, at: np.ndarray, percent: int) -> np.nda
     return found
 
 
-def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(row_key, lines): the numbers, from 0, of the lines of each document that repeat an earlier line."""
     docs = docs.select("doc_id", "text", row_key().alias("row_key"))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, raw, offsets in text_chunks(batch.column("text")):
-                values, at, first = line_sets(raw, offsets, width)
+                values, at, first = line_sets(raw, offsets)
                 worded = np.flatnonzero(np.diff(at))
                 text = np.searchsorted(first, worded, side="right") - 1
                 own = [batch.column(c).take(pa.array(start + text)) for c in ("doc_id", "row_key")]
@@ -102,19 +98,22 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first = lines.groupBy("node").agg(F.min(place).alias("first"))
 
     def sets_of_chunk(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return line_sets(raw, offsets, width)[:2]
+        return line_sets(raw, offsets)[:2]
 
     counts = member_counts(docs, sets_of_chunk)
-    related = joined_by_signature(docs.select("text").mapInArrow(prefix_rows(sets_of_chunk, counts, percent), "signature long, node long"))
-    leads = first.join(related, F.col("node") == F.col("related"))
+    entries = docs.select("text").mapInArrow(prefix_entries(sets_of_chunk, counts, percent), ENTRY_SCHEMA)
+    related = staged_alone(docs.sparkSession, lambda: components(likely_links(entries, percent)).toDF("related", "region"), "related-lines")
+    leads = first.join(broadcast_if_small(related), F.col("node") == F.col("related"))
     wanted = F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "region"))
     leads = staged(leads.groupBy(F.col("first.row_key").alias("lead")).agg(wanted.alias("wanted")), "related-lines")
     texts = docs.join(broadcast_if_small(leads), F.col("row_key") == F.col("lead")).dropDuplicates(["row_key"])
     each = texts.select(F.inline("wanted"), F.split("text", "\n").alias("_lines"), "doc_id", "row_key")
     each = each.select("region", "node", F.get("_lines", F.col("line").cast("int")).alias("text"), "doc_id", "row_key", "line")
     own = "region long, node long, doc_id long, row_key long, line long"
-    sets = staged(each.mapInArrow(set_rows(width, own), own + ", size long, shingles binary"), "related-lines")
-    sets = staged(agreeing_in_blocks(sets, percent), "related-lines")
+    sets = staged(each.mapInArrow(set_rows(1, own), own + ", size long, shingles binary"), "related-lines")
+    # Small regions are joined together, as many as one task takes.
+    sized, n_tasks = with_loads(sets), sets.count() // REGION_ROWS + 1
+    sized = sized.withColumn("region", F.when(F.col("tasks") == 1, F.pmod("region", F.lit(n_tasks))).otherwise(F.col("region")))
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("row_key", "ascending"), ("line", "ascending")])
@@ -124,7 +123,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         earlier = table.select(["doc_id", "row_key", "line"]).take(pa.array(found[later]))
         return earlier.append_column("node", table["node"].take(pa.array(later)))
 
-    similar = block_pairs(with_loads(sets)).groupBy("region").applyInArrow(join, "doc_id long, row_key long, line long, node long")
+    similar = block_pairs(sized).groupBy("region").applyInArrow(join, "doc_id long, row_key long, line long, node long")
     similar = similar.select(F.col("node").alias("like"), place.alias("like_first")).groupBy("like").agg(F.min("like_first").alias("like_first"))
     earliest = first.join(similar, F.col("node") == F.col("like"), "left").select(F.col("node").alias("of"), F.least("first", "like_first").alias("first"))
     # A line that only one place has, and that is like no earlier one, is its own first.
@@ -136,13 +135,13 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def without_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with texts without their repeated lines, ``n_lines`` before and ``n_removed``.
 
     Columns of ``docs`` under those names are replaced.
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    gone = staged_alone(docs.sparkSession, lambda: repeated_lines(docs, width, percent), "repeated-lines")
+    gone = staged_alone(docs.sparkSession, lambda: repeated_lines(docs, percent), "repeated-lines")
     gone = gone.withColumnsRenamed({"row_key": "_gone_key", "lines": "_gone"})
     split = F.split("text", "\n")
     joined = docs.select(*own, row_key().alias("_key")).join(broadcast_if_small(gone), F.col("_key") == F.col("_gone_key"), "left")
