@@ -45,11 +45,14 @@ REJECT_BELOW = 0.01
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 # Encodings from the smallest alphabet to the largest; a token has the first that holds all its characters.
 ENCODINGS = (
+    ("digits", DIGITS),
     ("hex", DIGITS + "abcdef"),
     ("hex", DIGITS + "ABCDEF"),
     ("letters", LOWER),
+    ("letters", UPPER),
     ("base32", UPPER + "234567"),
     ("base36", LOWER + DIGITS),
+    ("letters", UPPER + LOWER),
     ("base64", UPPER + LOWER + DIGITS + "+/"),
     ("base64url", UPPER + LOWER + DIGITS + "-_"),
     ("mixed", UPPER + LOWER + DIGITS + "+/-_"),
@@ -158,7 +161,7 @@ def random_tokens(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(spans_of(F.col("text"), LONG_TOKEN, 2)).alias("span")
     )
     tokens = spans.select("doc_id", "text_hash", "span.start", "span.end", F.col("span.value").alias("token"))
-    judged = staged(judged_tokens(tokens.where(F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]"))), "long-tokens")
+    judged = staged(judged_tokens(tokens), "long-tokens")
     return judged.where((F.col("p") >= REJECT_BELOW) & (F.col("evidence") >= evidence_cut(judged))).drop("token")
 
 
