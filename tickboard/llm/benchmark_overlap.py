@@ -34,7 +34,7 @@ ITEMS_PER_BLOCK = 20_000
 WORDS = byte_table("alnum")
 
 INDEX_SCHEMA = "doc_ids array<long>, text_hashes array<long>, begins binary, terms binary, ends binary, places binary"
-MATCH_SCHEMA = "doc_id long, text_hash long, n_words long, matches array<struct<item_id: string, start: int, end: int>>"
+MATCH_SCHEMA = "piece long, place long, doc_id long, text_hash long, n_words long, matches array<struct<item_id: string, start: int, end: int>>"
 
 
 def _index_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +54,12 @@ def _index_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def positional_index(docs: DataFrame) -> DataFrame:
-    """The positional inverted index of ``docs`` (doc_id, text), stored under the checkpoint folder."""
+    """The positional inverted index of ``docs`` (doc_id, text), stored under the checkpoint folder.
+
+    Its pieces are numbered, so a piece and a place in it name one row of ``docs``.
+    """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return staged(rows.mapInArrow(_index_pieces, INDEX_SCHEMA), "word-index")
+    return staged(rows.mapInArrow(_index_pieces, INDEX_SCHEMA).withColumn("piece", F.monotonically_increasing_id()), "word-index")
 
 
 def item_windows(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,12 +151,14 @@ def _matches(ids: list[str], windows: np.ndarray, lengths: np.ndarray, items: np
                 )
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(np.full(len(begins) - 1, piece["piece"])),
+                        pa.array(np.arange(len(begins) - 1)),
                         pa.array(piece["doc_ids"], pa.int64()),
                         pa.array(piece["text_hashes"], pa.int64()),
                         pa.array(np.diff(begins)),
                         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), found),
                     ],
-                    names=["doc_id", "text_hash", "n_words", "matches"],
+                    names=["piece", "place", "doc_id", "text_hash", "n_words", "matches"],
                 )
 
     return search
@@ -196,8 +201,8 @@ def overlap_report(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
     if len(blocks) > 1:
         for block in blocks[1:]:
             found = found.unionAll(block)
-        # Repeated rows have equal matches in every block, so each keeps its own row number in the index.
-        found = found.groupBy("doc_id", "text_hash", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+        # Repeated rows are told apart by their places in the index.
+        found = found.groupBy("piece", "place", "doc_id", "text_hash", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
     hit = found.withColumn("n_hit", covered_words(F.col("matches")))
     named = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
     return hit.select(
