@@ -15,3 +15,10 @@ def test_repeated_rows_get_a_result_each_with_any_number_of_blocks(spark, monkey
     assert whole == [(0, 1, 1, ["c"]), (0, 1, 1, ["c"]), (1, 3, 3, ["a", "b"]), (1, 3, 3, ["a", "b"]), (2, 0, 0, [])]
     monkeypatch.setattr(benchmark_overlap, "ITEMS_PER_BLOCK", 1)
     assert found() == whole
+
+
+def test_items_without_an_id_contaminate(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two"), ("b", "three"), (None, None)], "item_id string, text string")
+    found = sorted((r.doc_id, r.n_hit, r["items"], r.contaminated) for r in overlap_report(docs, items).collect())
+    assert found == [(1, 3, ["b"], True), (2, 0, [], False)]

@@ -14,7 +14,8 @@ blocks of bounded size, each over the whole index.
 
 Defined results: null or empty texts have no words and no matches; an item
 shorter than a window is one window; items without words match nothing;
-repeated rows get a result each.
+repeated rows get a result each; items without an id count in all but the list
+of item names.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def windows_in_piece(
     return asked[window], start
 
 
-def _matches(ids: list[str], windows: np.ndarray, lengths: np.ndarray, items: np.ndarray, slop: int):
+def _matches(ids: list[str | None], windows: np.ndarray, lengths: np.ndarray, items: np.ndarray, slop: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batch.to_pylist():
@@ -174,9 +175,9 @@ def benchmark_matches(index: DataFrame, items: DataFrame, width: int = WINDOW, s
     found = []
     for block in range(n_blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block) if n_blocks > 1 else items
-        rows = part.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna().toPandas()
-        windows, lengths, numbers = item_windows(list(rows["text"]), width)
-        found.append(index.mapInArrow(_matches(list(rows["item_id"]), windows, lengths, numbers, slop), MATCH_SCHEMA))
+        rows = part.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").toArrow()
+        windows, lengths, numbers = item_windows(rows["text"].to_pylist(), width)
+        found.append(index.mapInArrow(_matches(rows["item_id"].to_pylist(), windows, lengths, numbers, slop), MATCH_SCHEMA))
     return found
 
 
@@ -204,7 +205,7 @@ def overlap_report(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
         # Repeated rows are told apart by their places in the index.
         found = found.groupBy("piece", "place", "doc_id", "text_hash", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
     hit = found.withColumn("n_hit", covered_words(F.col("matches")))
-    named = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    named = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"]))))
     return hit.select(
         "doc_id", "text_hash", "n_words", "n_hit", named.alias("items"), ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated")
     )
