@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.llm.benchmark_overlap import overlap_report
+from tickboard.llm.fingerprint_groups import fingerprint_groups
 from tickboard.llm.language_id import fitted_model, held_out, language_column
 from tickboard.llm.jaccard_join import similar_documents
 from tickboard.llm.license_scan import license_report
@@ -110,3 +111,10 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, a line before them in the corpus."""
     return without_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def fingerprint_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of documents with nearly the same one."""
+    found = fingerprint_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    written = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", written.alias("fingerprint"), "component_id")
