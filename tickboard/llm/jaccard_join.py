@@ -14,7 +14,8 @@ apart. The first parting therefore relates sets in two exact ways, and sets that
 are related in both, directly or through others, form the first regions. Linked
 sets share one of their rarest shingles. And when shingles are dealt by hash into
 one more block than two linked sets can have differing shingles, the sets are
-equal in at least one block. Most documents are in no region.
+equal in at least one block. Most documents are in no region. At high similarity blocks are
+large, and few sets agree in one by chance, so there blocks are enough.
 
 Equal sets are one node of the graph, so copies cost nothing beyond their row.
 
@@ -43,6 +44,8 @@ WORDS = byte_table("spaced")
 # What one task joins at once.
 REGION_ROWS = 2000
 REGION_SHINGLES = 1_000_000
+# From this similarity on, blocks are large enough to relate few sets by themselves, and rarity isn't looked at.
+BLOCKS_FROM = 90
 # Regions of up to so many tasks are joined block by block; larger ones are parted by pivots.
 MOST_BLOCKS = 4
 MOST_PIVOTS = 16
@@ -136,6 +139,19 @@ def prefix_rows(sets_of_chunk: SetsOfChunk, counts: np.ndarray, percent: int) ->
     return search
 
 
+def block_rows(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (signature, node) of the shingle sets of texts; linked sets share a signature, made of a whole block of shingles."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, raw, offsets in text_chunks(batch.column("text")):
+                values, at = shingle_sets(raw, offsets, width)
+                keys, owner = block_signatures(values, at, percent)
+                yield shared_keys(keys, set_names(values, at)[owner])
+
+    return search
+
+
 def joined_by_signature(signatures: DataFrame) -> DataFrame:
     """(related, region) for the nodes of ``signatures`` (signature, node) that share one with another node, directly or through others."""
     lowest = signatures.select("node", F.expr("min(node) over (partition by signature)").alias("low"))
@@ -390,8 +406,11 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     def sets_of_chunk(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return shingle_sets(raw, offsets, width)
 
-    counts = member_counts(docs, sets_of_chunk)
-    signatures = docs.select("text").mapInArrow(prefix_rows(sets_of_chunk, counts, percent), "signature long, node long")
+    if percent >= BLOCKS_FROM:
+        search = block_rows(width, percent)
+    else:
+        search = prefix_rows(sets_of_chunk, member_counts(docs, sets_of_chunk), percent)
+    signatures = docs.select("text").mapInArrow(search, "signature long, node long")
     related = staged_alone(docs.sparkSession, lambda: joined_by_signature(signatures), "related-sets")
 
     # One row stands for all copies of a set. Only texts of repeated rows are shuffled to find it.
@@ -400,7 +419,8 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(staged(leads, "related-sets")), F.col("key") == F.col("row_key"))
     texts = texts.where("n = 1").unionAll(texts.where("n > 1").dropDuplicates(["node"]))
     sets = staged(texts.select("region", "node", "text").mapInArrow(set_rows(width, "region long, node long"), "region long, node long, size long, shingles binary"), "related-sets")
-    sets = agreeing_in_blocks(sets, percent)
+    if percent < BLOCKS_FROM:
+        sets = agreeing_in_blocks(sets, percent)
     joined = components(region_links(sets, percent)).withColumnRenamed("node", "linked")
     return rows.join(joined, F.col("node") == F.col("linked"), "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node").alias("component")
