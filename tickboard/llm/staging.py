@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tickboard.session import new_work_dir
 
@@ -37,9 +38,28 @@ def staged_alone(spark: SparkSession, made: Callable[[], DataFrame], purpose: st
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """``table``, a written table of a few numbers a row, to be sent to every task if it has at most ``most_rows`` rows.
+def broadcast_if_small(table: DataFrame, most_values: int = 2_000_000) -> DataFrame:
+    """``table``, a written table of numbers, to be sent to every task if it holds at most ``most_values`` of them, 16 MB.
 
-    Joined to texts, such a table spares their shuffle. Larger ones are joined as Spark sees fit.
+    Arrays, of numbers or of structs of them, count by their lengths. Joined to texts, such a
+    table spares their shuffle. Larger ones are joined as Spark sees fit.
     """
-    return F.broadcast(table) if table.count() <= most_rows else table
+    held = F.lit(0).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, ArrayType):
+            inner = field.dataType.elementType
+            held = held + F.greatest(F.size(field.name), F.lit(0)) * (len(inner) if isinstance(inner, StructType) else 1)
+        else:
+            held = held + F.lit(1)
+    return F.broadcast(table) if (table.agg(F.sum(held)).first()[0] or 0) <= most_values else table
+
+
+def send_few_texts_at_once(spark: SparkSession, rows: int = 1000) -> None:
+    """Lowers the session's limit of rows in a batch for Python to ``rows``, for queries over texts.
+
+    A batch is held several times over, in the executor and in its Python processes. Spark's
+    own limit of 10,000 rows is made for short ones.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

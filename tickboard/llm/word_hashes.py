@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
 
@@ -34,7 +34,7 @@ def byte_table(is_word: str) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Pieces of ``texts`` of some megabytes: the first row, all their bytes, and the byte offsets of the rows.
+    """Pieces of ``texts`` of a few hundred kilobytes: the first row, all their bytes, and the byte offsets of the rows.
 
     A text is never parted; null counts as empty.
     """
