@@ -8,6 +8,7 @@ import pytest
 from tickboard.functions import is_standard_code
 from tickboard.operators import file_ingest as FI
 from tickboard.operators import messages as M
+from tickboard.plans import schedule_jobs as S
 from tickboard.schemas import FILE_LINE_SCHEMA, MESSAGE_SCHEMA, TICK_SCHEMA
 from tickboard.sources.store import TickStore
 from tickboard.streaming import jobs as J
@@ -130,3 +131,16 @@ def test_a_bounded_log_reads_only_the_days_needed(spark):
     recent = store.log(3 * day + 5)
     assert sorted(r.event_id for r in recent.collect()) == [3, 4, 9]
     assert len(recent.inputFiles()) and "PartitionFilters: [(isnull(event_date" in recent._jdf.queryExecution().executedPlan().toString()
+
+
+def test_times_that_are_no_date_or_far_off_leave_the_history_as_it_is(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for table in ("job_runs", "comparable_rate"):
+        os.symlink(f"{tables}/{table}.parquet", f"{folder}/{table}.parquet")
+    far = [(7, NANOSECONDS, "EURUSD", 1.5), (8, NANOSECONDS // 1000, "EURUSD", 1.5), (9, -NANOSECONDS, "EURUSD", 1.5)]
+    log = spark.read.parquet(f"{tables}/rate_event.parquet")
+    log.unionAll(spark.createDataFrame(far, TICK_SCHEMA)).coalesce(1).write.parquet(f"{folder}/rate_event.parquet")
+    for job in (S.daily_baseline_history, S.hourly_board_series, S.board_series_minute_runs, S.failed_run_backfill, S.trading_day_summary):
+        rows, wanted = (sorted(map(tuple, job(spark, d).collect()), key=repr) for d in (folder, tables))
+        assert rows == wanted, job.__name__

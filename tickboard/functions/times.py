@@ -16,6 +16,10 @@ MINUTE_MS = 60_000
 NEW_YORK = "America/New_York"
 
 
+# Milliseconds of the years 1 to 9999, the times that have a calendar day.
+FIRST_MS, LAST_MS = -719162 * DAY_MS, 2932897 * DAY_MS - 1
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,8 +46,10 @@ def local_wallclock_ms(ms, tz: str = NEW_YORK) -> Column:
     ``from_utc_timestamp`` shifts the instant by the zone's offset at that
     instant, daylight saving included; reading the result back as epoch
     milliseconds gives the local clock's digits, whatever the session zone.
+    Null outside the years 1 to 9999.
     """
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz))
+    dated = F.when(_col(ms).between(FIRST_MS, LAST_MS), _col(ms))
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(dated), tz))
 
 
 def local_day(ms, tz: str = NEW_YORK) -> Column:

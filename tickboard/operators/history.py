@@ -8,10 +8,8 @@ Neither side is computed by crossing ticks with instants. Instants are put
 in buckets of the window's width, and each tick probes the two buckets its
 cover ``[t, t + window]`` can reach: an equi-join against the (small,
 broadcastable) instant table, followed by a range filter. Baselines are
-computed once per cutoff day, not per instant: each tick is assigned to the
-latest cutoff before it, reduced to its first tick per pair and day, and a day
-with no tick of a pair takes the next day that has one, since the baseline
-has no upper bound.
+computed once per cutoff day, not per instant: ticks are assigned to the latest
+cutoff before them and reduced to the first of each pair and day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,58 +41,37 @@ def cutoff_date_before(ms: Column, hour: int = 17) -> Column:
     return F.date_from_unix_date(F.floor(shifted / DAY_MS).cast("int"))
 
 
-def daily_baselines(ticks: DataFrame, hour: int = 17, since: str | None = None) -> DataFrame:
-    """Per cutoff day and pair, the first valid tick after that day's ``hour``:00 New York.
+def baselines_of_days(days: DataFrame, ticks: DataFrame, hour: int = 17) -> DataFrame:
+    """For each ``days`` row (ccy_couple, cutoff_date), the pair's first valid tick after that day's ``hour``:00 New York.
 
-    Output: cutoff_date, cutoff_ms and the four tick columns. Every day from a
-    pair's first cutoff day (or from ``since``, a ``yyyy-MM-dd`` date, when
-    that is earlier) to the cutoff day of its last valid tick has a row; a day
-    with no tick of its own takes the next day that has one. Size: pairs
-    times days.
+    A day with no tick of its own takes the next day that has one, since a baseline
+    has no upper bound. Output: cutoff_date and the four tick columns, one row per pair
+    and wanted day that some tick follows. Ticks whose time is no date have no day.
+
+    Ticks are reduced to the first of each pair and day before they meet the days, so no
+    far-dated tick makes more than one row.
     """
     tick = F.struct(*[F.col(c) for c in TICK_COLUMNS])
     firsts = (
         valid_ticks(ticks)
-        .withColumn("_day", cutoff_date_before(F.col("event_time"), hour))
-        .groupBy("ccy_couple", "_day")
+        .withColumn("cutoff_date", cutoff_date_before(F.col("event_time"), hour))
+        .where(F.col("cutoff_date").isNotNull())
+        .groupBy("ccy_couple", "cutoff_date")
         .agg(F.min_by(tick, F.struct("event_time", "event_id")).alias("_t"))
     )
-    w = Window.partitionBy("ccy_couple").orderBy("_day")
-    earliest = F.col("_day") if since is None else F.least(F.lit(since).cast("date"), F.col("_day"))
-    filled = firsts.withColumn("_prev_day", F.lag("_day").over(w)).withColumn(
-        "cutoff_date",
-        F.explode(F.sequence(F.coalesce(F.date_add("_prev_day", 1), earliest), F.col("_day"), F.expr("INTERVAL 1 DAY"))),
-    )
-    return filled.select(
-        "cutoff_date",
-        cutoff_ms_of_date(F.col("cutoff_date"), hour).alias("cutoff_ms"),
-        *[F.col(f"_t.{c}").alias(c) for c in TICK_COLUMNS],
-    )
+    wanted = days.select("ccy_couple", "cutoff_date").distinct().withColumn("_wanted", F.lit(True))
+    onward = Window.partitionBy("ccy_couple").orderBy("cutoff_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    met = firsts.join(wanted, ["ccy_couple", "cutoff_date"], "full").withColumn("_next", F.first("_t", ignorenulls=True).over(onward))
+    found = met.where(F.col("_wanted") & F.col("_next").isNotNull())
+    return found.select("cutoff_date", *[F.col(f"_next.{c}").alias(c) for c in TICK_COLUMNS])
 
 
 def attach_baselines(rows: DataFrame, ticks: DataFrame, hour: int = 17) -> DataFrame:
-    """Add ``base_time`` and ``base_rate`` to rows keyed by ``cutoff_date`` and ``ccy_couple``.
-
-    Days covered by :func:`daily_baselines` match exactly; a day before a
-    pair's first cutoff day takes the pair's first valid tick, from a
-    one-row-per-pair table. Both lookups are equi-joins on small tables.
-    """
-    daily = daily_baselines(ticks, hour)
-    exact = daily.select(
-        "cutoff_date", "ccy_couple", F.col("event_time").alias("_x_time"), F.col("rate").alias("_x_rate")
-    )
-    first = daily.groupBy("ccy_couple").agg(
-        F.min_by(F.struct("event_time", "rate"), F.col("cutoff_date")).alias("_f"),
-        F.min("cutoff_date").alias("_first_day"),
-    )
-    early = F.col("cutoff_date") < F.col("_first_day")
-    return (
-        rows.join(exact, ["cutoff_date", "ccy_couple"], "left")
-        .join(first, "ccy_couple", "left")
-        .withColumn("base_time", F.coalesce("_x_time", F.when(early, F.col("_f.event_time"))))
-        .withColumn("base_rate", F.coalesce("_x_rate", F.when(early, F.col("_f.rate"))))
-        .drop("_x_time", "_x_rate", "_f", "_first_day")
+    """Add ``base_time`` and ``base_rate`` to rows keyed by ``cutoff_date`` and ``ccy_couple``."""
+    base = baselines_of_days(rows, ticks, hour).select(
+        "cutoff_date", "ccy_couple", F.col("event_time").alias("base_time"), F.col("rate").alias("base_rate")
     )
+    return rows.join(base, ["cutoff_date", "ccy_couple"], "left")
 
 
 def instant_boards(ticks: DataFrame, instants: DataFrame, window_ms: int = 30_000, hour: int = 17) -> DataFrame:
@@ -108,7 +85,9 @@ def instant_boards(ticks: DataFrame, instants: DataFrame, window_ms: int = 30_00
     inst = instants.select(F.col("as_of_ms").cast("bigint").alias("as_of_ms")).distinct().withColumn(
         "_b", F.floor(F.col("as_of_ms") / F.lit(window_ms)).cast("bigint")
     )
-    valid = valid_ticks(ticks).select(*TICK_COLUMNS)
+    span = instants.agg(F.min("as_of_ms").alias("from"), F.max("as_of_ms").alias("to")).first()
+    from_ms, to_ms = (0, -1) if span["from"] is None else (span["from"] - window_ms, span["to"])
+    valid = valid_ticks(ticks).where(F.col("event_time").between(from_ms, to_ms)).select(*TICK_COLUMNS)
     probes = valid.withColumn(
         "_b", F.explode(F.array(F.floor(F.col("event_time") / F.lit(window_ms)).cast("bigint"),
                                 F.floor(F.col("event_time") / F.lit(window_ms)).cast("bigint") + 1))
@@ -166,7 +145,7 @@ def trading_day_summary(ticks: DataFrame, hour: int = 17) -> DataFrame:
     Output: trade_date, ccy_couple, ticks (all stored), valid_ticks, open_id,
     open_time, open_rate, close_id, close_time, close_rate, change. Open and
     close are null on a day with no valid tick; ties on time go to the smaller
-    id for the open and the larger id for the close.
+    id for the open and the larger id for the close. Ticks whose time is no date have no day.
 
     One aggregation with a map-side partial step: a pair holding most ticks
     is reduced inside every task before the shuffle.
@@ -176,7 +155,7 @@ def trading_day_summary(ticks: DataFrame, hour: int = 17) -> DataFrame:
     tick = F.struct("event_id", "event_time", "rate")
     days = ticks.select(
         F.date_add(cutoff_date_before(F.col("event_time"), hour), 1).alias("trade_date"), *TICK_COLUMNS
-    )
+    ).where(F.col("trade_date").isNotNull())
     summary = days.groupBy("trade_date", "ccy_couple").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count(F.when(valid, 1)).alias("valid_ticks"),

@@ -125,9 +125,11 @@ def failed_run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_baseline_history(spark: SparkSession, tables_dir: str, days: list[str] = HISTORY_DAYS) -> DataFrame:
     """The baseline each New York day's refresh would have chosen, for each day of the span."""
-    history = H.daily_baselines(read_ticks(spark, tables_dir), since=min(days))
-    return history.filter(F.col("cutoff_date").isin(*[F.lit(d).cast("date") for d in days])).select(
-        "cutoff_ms", "event_id", "event_time", "ccy_couple", "rate"
+    ticks = read_ticks(spark, tables_dir)
+    each_day = F.explode(F.array(*[F.lit(d).cast("date") for d in days])).alias("cutoff_date")
+    wanted = ticks.select("ccy_couple").distinct().select("ccy_couple", each_day)
+    return H.baselines_of_days(wanted, ticks).select(
+        H.cutoff_ms_of_date(F.col("cutoff_date")).alias("cutoff_ms"), "event_id", "event_time", "ccy_couple", "rate"
     )
 
 
