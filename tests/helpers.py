@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["rate_event", "comparable_rate", "tick_file_lines", "tick_messages", "job_runs"]
+TABLES = ["rate_event", "comparable_rate", "tick_file_lines", "tick_messages", "producer_messages", "job_runs"]
 
 
 def duck(tables_dir: str):

@@ -33,6 +33,16 @@ CASES = [
     (LJ.future_tick_report, LJ.FUTURE_TICKS_SQL),
     (LJ.tick_gap_report, LJ.TICK_GAPS_SQL),
     (LJ.tick_counts_per_pair_day, LJ.TICK_COUNTS_SQL),
+    (LJ.retire_old_ticks, LJ.RETIRED_LOG_SQL),
+    (LJ.minute_rate_bars, LJ.MINUTE_BARS_SQL),
+    (LJ.cross_rate_check, LJ.CROSS_RATES_SQL),
+    (LJ.pair_return_correlations, LJ.RETURN_CORRELATIONS_SQL),
+    (LJ.baseline_cutoff_audit_per_day, LJ.CUTOFF_AUDIT_SQL),
+    (IJ.apply_resent_corrections, IJ.CORRECTED_LOG_SQL),
+    (IJ.tick_to_board_delay, IJ.BOARD_DELAY_SQL),
+    (MJ.restated_minute_boards, MJ.RESTATED_BOARDS_SQL),
+    (MJ.duplicate_id_conflicts_in_topic, MJ.ID_CONFLICTS_SQL),
+    (TJ.replicate_log_by_topic, TJ.REPLICATE_LOG_SQL),
     (IJ.parse_tick_files, IJ.PARSE_TICK_FILES_SQL),
     (IJ.file_tick_quarantine, IJ.FILE_TICK_QUARANTINE_SQL),
     (IJ.file_batch_first_wins, IJ.FILE_BATCH_FIRST_WINS_SQL),
@@ -78,7 +88,7 @@ CASES = [
 ]
 
 # Jobs whose result may rightly be empty on a small table.
-MAY_BE_EMPTY = {"failed_run_backfill", "relanded_files", "future_tick_report", "producer_key_restarts"}
+MAY_BE_EMPTY = {"failed_run_backfill", "relanded_files", "future_tick_report", "producer_key_restarts", "pair_return_correlations"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -21,6 +21,7 @@ from tickboard.functions.parsing import (
     unquote,
 )
 from tickboard.functions.fence import fenced
+from tickboard.functions.rates import is_valid_rate
 from tickboard.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tickboard.operators.ranking import pick_per_key
 from tickboard.schemas import TICK_COLUMNS
@@ -363,3 +364,20 @@ def minute_runs_outcome(valid: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("stored")
     )
     return recs.join(decided, "shifted_id").withColumn("outcome", outcome).drop("_first_run", "_winner", "_in_log")
+
+
+def corrected_rates(records: DataFrame, log: DataFrame) -> DataFrame:
+    """The rates that valid ``records`` re-send for ticks of ``log``: the tick's columns and ``new_rate``.
+
+    A re-send has a stored tick's id, time and exact code, and a positive rate. Of several for an id, the last to land
+    holds, then the last by file name and line.
+    """
+    tick = ["event_id", "event_time", "ccy_couple"]
+    sent = records.where(is_valid_rate("rate")).join(log.select(*tick), tick, "left_semi")
+    return sent.groupBy(*tick).agg(F.max_by("rate", F.struct("landed_at", "file_name", "line_no")).alias("new_rate"))
+
+
+def with_corrections(ticks: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``ticks`` with the rates of ``corrections`` in place of their own."""
+    tick = ["event_id", "event_time", "ccy_couple"]
+    return ticks.join(corrections, tick, "left").select(*tick, F.coalesce("new_rate", "rate").alias("rate"))

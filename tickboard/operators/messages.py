@@ -234,6 +234,24 @@ def first_per_id(ticks: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
     return picked.select("event_id", "_t.event_time", "_t.ccy_couple", "_t.rate")
 
 
+def id_conflicts(messages: DataFrame) -> DataFrame:
+    """Messages that carry an id already seen on their topic with another time, pair or rate.
+
+    An ingest keeps the first message of an id and drops the others unseen. Each such message is returned
+    with its own values and the first one's. Messages that cannot be decoded or have no id take no part.
+    """
+    decoded = decode_messages(messages)
+    ticks = fill_defaults(decoded.where(F.col("event_id").isNotNull()))
+    values = ["event_time", "ccy_couple", "rate"]
+    first = ticks.groupBy(F.col("topic").alias("_topic"), F.col("event_id").alias("_id")).agg(
+        F.min_by(F.struct(*values), F.struct(*ARRIVAL_ORDER)).alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    # Ids sent once need no comparison.
+    same_id = F.col("topic").eqNullSafe(F.col("_topic")) & (F.col("event_id") == F.col("_id"))
+    met = ticks.join(first.where("_n > 1"), same_id).where(F.struct(*values) != F.col("_first"))
+    return met.select(*QUARANTINE_KEYS, "event_id", *values, *[F.col(f"_first.{v}").alias(f"first_{v}") for v in values])
+
+
 def encode_messages(ticks: DataFrame, key: str = "event_id") -> DataFrame:
     """Keyed JSON messages of ticks: key is the ``key`` column as JSON text, value a four-field object.
 

@@ -92,3 +92,18 @@ def with_running_max(
     edges = last.withColumn("_edge", F.max("_bucket_max").over(wb)).select(*keys, "_bucket", "_edge")
     joined = _attach_edges(d, edges, keys).withColumn(out, F.greatest("_in_bucket", "_edge"))
     return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
+
+
+def numbered(df: DataFrame, by: str, order: Sequence[str], width: int, out: str) -> DataFrame:
+    """Add ``out``: the place of each row in ``order``, from 1, without gaps.
+
+    ``order`` must tell all rows apart and be in line with ``by``, a number: rows are ordered in
+    stretches of ``width`` of it, and the stretches' counts are added up.
+    """
+    d = df.withColumn(BUCKET, _bucket(by, width))
+    counts = d.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_count"))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    edges = counts.select(F.col(BUCKET).alias("_of"), F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order))
+    placed = d.withColumn("_inside", inside).join(edges, F.col(BUCKET) == F.col("_of"))
+    return placed.withColumn(out, F.col("_before") + F.col("_inside")).drop(BUCKET, "_inside", "_of", "_before")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tickboard.operators import board as B
 from tickboard.operators import file_ingest as FI
+from tickboard.operators.freshness import board_delays
+from tickboard.operators.ranking import valid_ticks
 from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, baseline_cte, board_ctes, store_for
 from tickboard.sources.store import TickStore
 from tickboard.sources.tables import read_table, read_ticks
@@ -82,6 +84,33 @@ class InsertRejected(Exception):
         self.failures = failures
 
 
+def correct_resent_ticks(store: TickStore, lines: DataFrame) -> None:
+    """Take re-sent rates into the log and into the baseline's copies of the same ticks.
+
+    Corrections are staged first, since both tables need them. A second run finds the same rates and changes nothing.
+    """
+    corrections = store.stage("corrections", FI.corrected_rates(FI.valid_records(FI.parse_records(lines)), store.log()))
+    store.replace_baseline(FI.with_corrections(store.baseline(), corrections))
+    store.rewrite_log(FI.with_corrections(store.log(), corrections))
+
+
+def apply_resent_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the stored rates that landed files re-send with another value; return the whole log."""
+    store = store_for(spark, tables_dir, "corrections")
+    correct_resent_ticks(store, read_table(spark, tables_dir, "tick_file_lines"))
+    return store.log()
+
+
+def tick_to_board_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, how long landed ticks take to the minute job's board, and how many are still fresh there."""
+    batch = FI.first_wins(FI.valid_records(_records(spark, tables_dir)))
+    landed = valid_ticks(FI.not_stored(batch, read_ticks(spark, tables_dir)))
+    runs = read_table(spark, tables_dir, "job_runs").where(
+        "job = 'minute_job' AND state = 'success' AND start_time IS NOT NULL AND end_time IS NOT NULL"
+    )
+    return board_delays(landed, runs)
+
+
 def strict_append(store: TickStore, lines: DataFrame) -> None:
     """Insert every landed record, or none: one null field fails the whole insert.
 
@@ -226,6 +255,26 @@ SELECT event_id, event_time, ccy_couple, rate FROM winners
 WHERE event_id NOT IN (SELECT event_id FROM rate_event)
 """
 
+CORRECTED_LOG_SQL = FILE_RECORDS_CTE + """
+, resent AS (
+  SELECT c.event_id, max_by(c.rate, (c.landed_at, c.file_name, c.line_no)) AS new_rate
+  FROM checked c JOIN rate_event r USING (event_id, event_time, ccy_couple)
+  WHERE c.reason IS NULL AND c.rate > 0 GROUP BY c.event_id)
+SELECT event_id, event_time, ccy_couple, coalesce(new_rate, rate) AS rate FROM rate_event LEFT JOIN resent USING (event_id)
+"""
+
+BOARD_DELAY_SQL = FILE_RECORDS_CTE + """
+, landed AS (
+  SELECT * FROM winners WHERE rate > 0 AND event_id NOT IN (SELECT event_id FROM rate_event)),
+reads AS (
+  SELECT l.event_id, min_by(epoch_ms(r.end_time), (r.start_time, r.run_id)) AS end_ms
+  FROM (SELECT DISTINCT event_id, landed_at FROM landed) l JOIN job_runs r ON r.start_time >= l.landed_at
+  WHERE job = 'minute_job' AND state = 'success' AND start_time IS NOT NULL AND end_time IS NOT NULL GROUP BY l.event_id)
+SELECT ccy_couple, count(*) AS ticks, count(*) FILTER (WHERE end_ms IS NULL) AS unread,
+       count(*) FILTER (WHERE end_ms - event_time <= 30000) AS fresh, quantile_disc(end_ms - event_time, 0.5) AS median_delay_ms
+FROM landed LEFT JOIN reads USING (event_id) GROUP BY ccy_couple
+"""
+
 APPEND_FILE_TICKS_SQL = FILE_RECORDS_CTE + """
 SELECT event_id, event_time, ccy_couple, rate FROM rate_event
 UNION ALL

@@ -1,8 +1,11 @@
 """Audit and activity reports over the stored tick log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickboard.operators import freshness
 from tickboard.operators import log_audit as L
+from tickboard.operators import rate_series
 from tickboard.plans.board_jobs import BOARD_AS_OF_MS, store_for
 from tickboard.sources.tables import read_ticks
 
@@ -62,6 +65,55 @@ def partition_log_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.with_event_date(store.log())
 
 
+# 17:00 New York on the days of the span, where trading days begin; and the end of the last whole one.
+DAY_CUTOFFS_MS = [1709762400000, 1709848800000, 1709935200000, 1710021600000, 1710104400000]
+LAST_CUTOFF_MS = 1710190800000
+SPAN_START_MS, SPAN_END_MS = 1709769600000, 1710201600000
+# When the market is open within the span: all but the weekend.
+OPEN_MS = [(1709769600000, 1709935200000), (1710104400000, 1710199200000)]
+
+
+def retire_old_ticks(spark: SparkSession, tables_dir: str, cutoff_ms: int = DAY_CUTOFFS_MS[-1]) -> DataFrame:
+    """Move ticks that no later board or baseline can use to the archive; return the log that stays."""
+    store = store_for(spark, tables_dir, "retire")
+    store.retire(cutoff_ms)
+    return store.log()
+
+
+def minute_rate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close rate of every pair and minute, from bars that the store keeps up to date."""
+    store = store_for(spark, tables_dir, "bars")
+    store.add_to_bars(store.log())
+    return store.bars().select(
+        "ccy_couple", F.col("bar_ms").alias("minute_ms"), F.col("first.rate").alias("open_rate"), "high_rate", "low_rate", F.col("last.rate").alias("close_rate"), "ticks"
+    )
+
+
+def cross_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quoted cross rate beside the one its two dollar pairs imply, minute by minute."""
+    return rate_series.cross_rates(read_ticks(spark, tables_dir))
+
+
+def pair_return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the hourly moves of every two pairs go together."""
+    return rate_series.return_correlations(read_ticks(spark, tables_dir), SPAN_START_MS, SPAN_END_MS)
+
+
+def currency_moves_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One gain or loss per currency and trading day, from the day's changes of all pairs."""
+    return rate_series.currency_moves(read_ticks(spark, tables_dir), [*DAY_CUTOFFS_MS, LAST_CUTOFF_MS], SPAN_END_MS)
+
+
+def baseline_cutoff_audit_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading day, how many pairs had a tick, and how many could only compare with an older baseline."""
+    return freshness.cutoff_audit(read_ticks(spark, tables_dir), DAY_CUTOFFS_MS, LAST_CUTOFF_MS)
+
+
+def freshness_window_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The freshness window each pair needs to stay on the board for 95 % of market time."""
+    return freshness.freshness_windows(read_ticks(spark, tables_dir), OPEN_MS)
+
+
 def approx_rate_quantiles_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each pair's valid rates."""
     return L.approx_rate_quantiles(read_ticks(spark, tables_dir))
@@ -138,3 +190,44 @@ SELECT event_id, event_time, ccy_couple, rate,
        CAST(make_timestamp(CAST(floor(event_time / 1000.0) * 1000000 AS BIGINT)) AS DATE) AS event_date
 FROM rate_event
 """
+
+RETIRED_LOG_SQL = f"SELECT * FROM rate_event WHERE event_time > {DAY_CUTOFFS_MS[-1]}"
+
+MINUTE_BARS_SQL = """
+SELECT ccy_couple, event_time - event_time % 60000 AS minute_ms, min_by(rate, (event_time, event_id)) AS open_rate,
+       max(rate) AS high_rate, min(rate) AS low_rate, max_by(rate, (event_time, event_id)) AS close_rate, count(*) AS ticks
+FROM rate_event WHERE rate > 0 AND NOT isnan(rate) GROUP BY ALL
+"""
+
+CROSS_RATES_SQL = """
+WITH closes AS (
+  SELECT event_time - event_time % 60000 AS m, ccy_couple AS p, max_by(rate, (event_time, event_id)) AS c FROM rate_event
+  WHERE rate > 0 AND NOT isnan(rate) AND regexp_full_match(ccy_couple, '[A-Z]{6}') GROUP BY ALL),
+sides AS (
+  SELECT m, p[1:3] AS x, c AS v, 1 AS k FROM closes WHERE p[4:6] = 'USD'
+  UNION ALL SELECT m, p[4:6], 1 / c, 2 FROM closes WHERE p[1:3] = 'USD'),
+dollars AS (SELECT m, x, min_by(v, k) AS v FROM sides GROUP BY ALL)
+SELECT q.m AS minute_ms, q.p AS ccy_couple, q.c AS quoted_rate, a.v / b.v AS implied_rate, q.c / (a.v / b.v) AS ratio
+FROM closes q JOIN dollars a ON a.m = q.m AND a.x = q.p[1:3] JOIN dollars b ON b.m = q.m AND b.x = q.p[4:6]
+WHERE q.p[1:3] <> 'USD' AND q.p[4:6] <> 'USD'
+"""
+
+RETURN_CORRELATIONS_SQL = f"""
+WITH closes AS (
+  SELECT ccy_couple AS p, event_time // 3600000 AS h, max_by(rate, (event_time, event_id)) AS c FROM rate_event
+  WHERE rate > 0 AND NOT isnan(rate) AND NOT isinf(rate) AND event_time >= {SPAN_START_MS} AND event_time < {SPAN_END_MS} GROUP BY ALL),
+moves AS (SELECT b.p, b.h, ln(b.c / a.c) AS r FROM closes a JOIN closes b ON a.p = b.p AND a.h + 1 = b.h)
+SELECT a.p AS pair_a, b.p AS pair_b, count(*) AS hours,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM moves a JOIN moves b ON a.h = b.h AND a.p < b.p GROUP BY ALL HAVING count(*) >= 24
+"""
+
+CUTOFF_AUDIT_SQL = f"""
+WITH days AS (SELECT c, lead(c, 1, {LAST_CUTOFF_MS}) OVER (ORDER BY c) AS e FROM (SELECT unnest({DAY_CUTOFFS_MS}) AS c)),
+valid AS (SELECT * FROM rate_event WHERE rate > 0 AND NOT isnan(rate)),
+pairs AS (
+  SELECT c, ccy_couple, bool_or(event_time > c AND event_time <= e) AS fresh, min(event_time) <= c AS older
+  FROM days CROSS JOIN valid GROUP BY c, ccy_couple)
+SELECT c AS cutoff_ms, count(*) FILTER (WHERE fresh) AS fresh_pairs, count(*) FILTER (WHERE NOT fresh AND older) AS stale_pairs
+FROM days LEFT JOIN pairs USING (c) GROUP BY c
+"""

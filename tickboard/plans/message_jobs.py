@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickboard.operators import file_ingest as FI
 from tickboard.operators import messages as M
+from tickboard.operators.board_changes import board_changes, first_arrivals, restated_boards
 from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, baseline_cte, board_ctes, store_for
 from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, FILE_RECORDS_CTE, refresh_and_publish
 from tickboard.sources import topic
@@ -143,6 +144,37 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.appended()
 
 
+# The full minutes of the log's span.
+MINUTES_START_MS, MINUTES_END_MS = 1709769660000, 1710201600000
+
+
+def board_per_message(spark: SparkSession, tables_dir: str, window_ms: int = 30_000) -> DataFrame:
+    """The message-driven job's board after every message, told by the rows that each message changed."""
+    store = store_for(spark, tables_dir, "board_per_message")
+    decoded = store.stage("decoded_messages", M.decode_messages(_messages(spark, tables_dir)))
+    store.quarantine("messages", M.undecodable(decoded), keys=M.QUARANTINE_KEYS)
+    ticks = M.decoded_ticks(decoded)
+    changes = board_changes(ticks, store.log(), window_ms, store.stage)
+    store.append_new(M.first_per_id(ticks))
+    return changes
+
+
+def restated_minute_boards(
+    spark: SparkSession, tables_dir: str, start_ms: int = MINUTES_START_MS, end_ms: int = MINUTES_END_MS
+) -> DataFrame:
+    """Past minute boards that late messages prove wrong: the tick shown then, and the one that should have shown."""
+    log = read_ticks(spark, tables_dir)
+    late = first_arrivals(M.message_ticks(_messages(spark, tables_dir)), log)
+    known = F.unix_micros("broker_time") / 1000
+    ticks = log.select(*TICK_COLUMNS, F.col("event_time").cast("double").alias("known_ms"))
+    return restated_boards(ticks.unionByName(late.select(*TICK_COLUMNS, known.alias("known_ms"))), start_ms, end_ms)
+
+
+def duplicate_id_conflicts_in_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that re-use an id of their topic with other values, which an ingest drops unseen."""
+    return M.id_conflicts(_messages(spark, tables_dir).unionByName(read_table(spark, tables_dir, "producer_messages")))
+
+
 def combined_board(
     spark: SparkSession, tables_dir: str, as_of_ms: int = CYCLE_AS_OF_MS, cutoff_ms: int = BASELINE_CUTOFF_MS
 ) -> DataFrame:
@@ -210,6 +242,35 @@ MESSAGE_DEFAULTS_SQL = MESSAGES_CTE + "SELECT msg_partition, msg_offset, broker_
 
 MESSAGE_QUARANTINE_SQL = MESSAGES_CTE + "SELECT msg_partition, msg_offset, broker_time, value, reason FROM decoded WHERE NOT parsed"
 
+RESTATED_BOARDS_SQL = MESSAGES_CTE + f"""
+, ticks AS (
+  SELECT event_id, event_time, ccy_couple, rate, event_time::DOUBLE AS known_ms FROM rate_event
+  UNION ALL
+  SELECT event_id, event_time, ccy_couple, rate, epoch_us(broker_time) / 1000.0 FROM msg_first
+  WHERE event_id NOT IN (SELECT event_id FROM rate_event)),
+inst AS (SELECT unnest(generate_series({MINUTES_START_MS}, {MINUTES_END_MS}, 60000)) AS a),
+boards AS (
+  SELECT a, ccy_couple,
+         max_by(event_id, (event_time, event_id)) FILTER (WHERE known_ms <= a) AS published_id,
+         max_by(rate, (event_time, event_id)) FILTER (WHERE known_ms <= a) AS published_rate,
+         max_by(event_id, (event_time, event_id)) AS restated_id, max_by(rate, (event_time, event_id)) AS restated_rate
+  FROM inst JOIN ticks ON event_time BETWEEN a - 30000 AND a AND rate > 0 AND NOT isnan(rate) GROUP BY a, ccy_couple)
+SELECT a AS as_of_ms, * EXCLUDE a FROM boards WHERE published_id IS DISTINCT FROM restated_id
+"""
+
+ID_CONFLICTS_SQL = MESSAGES_CTE.replace("FROM tick_messages", "FROM (SELECT * FROM tick_messages UNION ALL SELECT * FROM producer_messages)") + """
+, sent AS (
+  SELECT topic, msg_partition, msg_offset, broker_time, event_id, coalesce(event_time, 0) AS event_time,
+         coalesce(ccy_couple, 'Undefined!') AS ccy_couple, coalesce(rate, 0.0) AS rate
+  FROM decoded WHERE parsed AND event_id IS NOT NULL),
+firsts AS (
+  SELECT *, first_value(event_time) OVER w AS first_event_time, first_value(ccy_couple) OVER w AS first_ccy_couple,
+         first_value(rate) OVER w AS first_rate
+  FROM sent WINDOW w AS (PARTITION BY topic, event_id ORDER BY broker_time, msg_partition, msg_offset))
+SELECT * EXCLUDE broker_time FROM firsts
+WHERE event_time <> first_event_time OR ccy_couple <> first_ccy_couple OR rate <> first_rate
+"""
+
 REDELIVERED_MESSAGES_SQL = """
 SELECT min_by(msg_partition, (msg_partition, msg_offset)) AS first_partition,
        min_by(msg_offset, (msg_partition, msg_offset)) AS first_offset,

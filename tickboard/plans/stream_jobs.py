@@ -6,7 +6,9 @@ from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, bas
 from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, NEW_TICKS_FROM_FILES_SQL
 from tickboard.plans.message_jobs import MESSAGES_CTE
 from tickboard.sources import topic
+from tickboard.schemas import TICK_SCHEMA
 from tickboard.sources.landing import read_line_stream
+from tickboard.sources.store import TickStore
 from tickboard.sources.tables import read_table, table_path
 from tickboard.streaming import jobs as J
 
@@ -22,6 +24,27 @@ def stream_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.appended()
 
 
+def replicate_log(source: TickStore, copy: TickStore, ticks: DataFrame) -> None:
+    """Send a stream of ticks through a topic folder of ``source`` and append them to the log of ``copy``.
+
+    Both ways save their progress in their store: called again after a stop, each goes on where it was, and a
+    message read twice appends nothing.
+    """
+    folder = source.path("topic")
+    J.stream_publish(source, ticks, folder)
+    if source.children(folder):
+        J.stream_ingest(copy, topic.read_message_stream(ticks.sparkSession, f"{folder}/*"), time_unit="ms")
+
+
+def replicate_log_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the stored log into an empty one through the tick topic; return the copy."""
+    source = store_for(spark, tables_dir, "replicate")
+    copy = TickStore(spark, source.path("copy"))
+    ticks = spark.readStream.schema(TICK_SCHEMA).parquet(topic.stream_path(table_path(tables_dir, "rate_event")))
+    replicate_log(source, copy, ticks)
+    return copy.log()
+
+
 def stream_refresh_cycle(
     spark: SparkSession, tables_dir: str, cutoff_ms: int = BASELINE_CUTOFF_MS, as_of_ms: int = CYCLE_AS_OF_MS
 ) -> DataFrame:
@@ -84,6 +107,8 @@ STREAM_INGEST_LOG_SQL = (
     MESSAGES_CTE + "SELECT event_id, event_time, ccy_couple, rate FROM msg_first WHERE event_id NOT IN (SELECT event_id FROM rate_event)"
 )
 
+REPLICATE_LOG_SQL = "SELECT * FROM rate_event WHERE NOT isnan(rate) AND NOT isinf(rate)"
+
 STREAM_LATEST_RATES_SQL = MESSAGES_CTE + """
 SELECT ccy_couple, event_id, event_time, rate FROM (
   SELECT *, row_number() OVER (PARTITION BY ccy_couple ORDER BY event_time DESC, event_id DESC) AS k

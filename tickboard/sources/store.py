@@ -6,6 +6,9 @@ Layout under ``root``::
     rate_event/g000001/base/event_date=.../      a rewritten log (compaction), and so on
     comparable_rate/v000001/                     baseline snapshots, newest wins
     display_rate/v000001/                        board snapshots, newest wins
+    archive/ticks/v000001/event_date=.../        ticks retired from the log, one version a run
+    archive/ids/v000001/                         their ids, sorted, which later ingests look up
+    rate_bars/v000001/event_date=.../            bars of pairs and minutes; a day's newest version wins
     quarantine/<name>/                           rejected input, appended
     staging/<name>/s000001/                      a derived input written once and read back
 
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.functions import utc_date
+from tickboard.operators.rate_series import BAR_SCHEMA, merged_bars, rate_bars
 from tickboard.schemas import BOARD_COLUMNS, BOARD_SCHEMA, TICK_COLUMNS, TICK_SCHEMA, WRITTEN_TICK_SCHEMA
 
 
@@ -141,16 +145,20 @@ class TickStore:
         Insert-or-ignore: the batch is written to a staging table first, so the
         size of its ids is known when the join is planned. A batch under the
         broadcast threshold is sent to the log's scan, and the stored ids are not
-        shuffled; the scan reads only the range of ids the batch spans. Rerunning
-        with the same input appends nothing, so a retried batch is harmless.
-        ``ticks`` must hold one row per id.
+        shuffled; the scan reads only the range of ids the batch spans. Id 0, which
+        messages without an id get, doesn't widen that range. Ids of retired ticks
+        count as stored. Rerunning with the same input appends nothing, so a retried
+        batch is harmless. ``ticks`` must hold one row per id.
         """
         batch = self.stage("batch", ticks.select(*TICK_COLUMNS))
         ids = self.stage("batch_ids", batch.select("event_id"))
-        low, high = ids.agg(F.min("event_id"), F.max("event_id")).first()
-        if low is None:
+        own = F.when(F.col("event_id") != 0, F.col("event_id"))
+        low, high, zero = ids.agg(F.min(own), F.max(own), F.max(F.col("event_id") == 0)).first()
+        if zero is None:
             return
-        stored = self.log().select("event_id").where(F.col("event_id").between(low, high))
+        wanted = F.lit(False) if low is None else F.col("event_id").between(low, high)
+        wanted = wanted | (F.col("event_id") == 0) if zero else wanted
+        stored = self.log().select("event_id").unionAll(self._retired_ids()).where(wanted)
         hits = stored.join(ids, "event_id", "left_semi").distinct()
         self.append_rows(batch.join(hits, "event_id", "left_anti"))
 
@@ -167,6 +175,64 @@ class TickStore:
         out = ticks.select(*TICK_COLUMNS, utc_date("event_time").alias("event_date"))
         out.write.mode("errorifexists").partitionBy("event_date").parquet(self._path("rate_event", gen, "base"))
 
+    # ---- the archive -------------------------------------------------------
+    def _archived(self, table: str, schema) -> DataFrame:
+        versions = self._committed_versions(f"archive/{table}")
+        if not versions:
+            return self._empty(schema)
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(self._path("archive", table, v)) for v in versions])
+
+    def _retired_ids(self) -> DataFrame:
+        return self._archived("ids", "event_id bigint")
+
+    def archive(self) -> DataFrame:
+        """Every tick retired from the log."""
+        return self._archived("ticks", WRITTEN_TICK_SCHEMA).select(*TICK_COLUMNS)
+
+    def retire(self, cutoff_ms: int) -> None:
+        """Move the ticks up to ``cutoff_ms`` from the log to the archive; their ids stay refused by :meth:`append_new`.
+
+        Run it between ingests. First the ids are written, then the ticks, then the log without them, each
+        visible only when complete. A run that stops on the way leaves every tick in the log, the archive or
+        both, and the next run finishes its work: it archives only what the archive lacks. A
+        second run finds nothing to do.
+
+        Ids are kept apart from the ticks, sorted, so that an ingest reads only the files with
+        ids near its own, and the archived ticks can be moved elsewhere.
+        """
+        stays = F.coalesce(F.col("event_time") > cutoff_ms, F.lit(True))
+        log = self.log()
+        old = log.where(~stays)
+        if old.isEmpty():
+            return
+        missing = self.stage("retired", old.join(self.archive().select("event_id"), "event_id", "left_anti").select(*TICK_COLUMNS))
+        if not missing.isEmpty():
+            ids = missing.select("event_id").distinct()
+            ids.sort("event_id").write.parquet(self._path("archive", "ids", self._next_version("archive/ids")))
+            dated = missing.withColumn("event_date", utc_date("event_time"))
+            dated.write.partitionBy("event_date").parquet(self._path("archive", "ticks", self._next_version("archive/ticks")))
+        self.rewrite_log(log.where(stays))
+
+    # ---- bars --------------------------------------------------------------
+    def bars(self, dates: list | None = None) -> DataFrame:
+        """The stored bars (see ``operators.rate_series``), of all days or of ``dates``; None stands for times that are no date."""
+        newest = {}
+        for version in self._committed_versions("rate_bars"):
+            for day in self._files.children(self._path("rate_bars", version)):
+                newest[day] = self._path("rate_bars", version, day)
+        names = None if dates is None else {f"event_date={d or '__HIVE_DEFAULT_PARTITION__'}" for d in dates}
+        paths = [path for day, path in newest.items() if names is None or day in names]
+        return self.spark.read.schema(BAR_SCHEMA).parquet(*paths) if paths else self._empty(BAR_SCHEMA)
+
+    def add_to_bars(self, ticks: DataFrame) -> None:
+        """Bring the bars up to date with ``ticks`` just appended to the log; only days that these touch are read and written."""
+        fresh = self.stage("bars", rate_bars(ticks).withColumn("event_date", utc_date("bar_ms")))
+        dates = [r.event_date for r in fresh.select("event_date").distinct().collect()]
+        if dates:
+            merged = merged_bars(fresh.drop("event_date").unionByName(self.bars(dates)))
+            dated = merged.withColumn("event_date", utc_date("bar_ms"))
+            dated.write.partitionBy("event_date").parquet(self._path("rate_bars", self._next_version("rate_bars")))
+
     # ---- snapshots ---------------------------------------------------------
     def _latest_snapshot(self, table: str, columns: list[str], seed: str | None, schema) -> DataFrame:
         newest_first = reversed(self._files.children(self._path(table)))

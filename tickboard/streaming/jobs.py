@@ -137,6 +137,30 @@ def stream_file_ingest(store: TickStore, lines: DataFrame, name: str = "file_ing
     return run_stream(lines, handle, store.path("checkpoints", name), trigger)
 
 
+# ---- replication through a topic ---------------------------------------------
+
+
+def stream_publish(store: TickStore, ticks: DataFrame, folder: str, name: str = "publish", trigger=None):
+    """Publish a stream of ticks as messages with times in milliseconds, into ``folder`` in the message layout.
+
+    Progress is saved with each batch, and a batch has a folder of its own that a retry replaces, so a
+    publication stopped on the way goes on where it was. A rate that JSON can't hold (NaN or
+    infinite) puts its tick into the quarantine table ``unsendable_ticks``.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sendable = F.coalesce(~F.isnan("rate") & (F.abs("rate") < float("inf")), F.lit(True))
+        store.quarantine("unsendable_ticks", batch.where(~sendable), keys=["event_id"])
+        # The row's number leaves room for 2 to the power of 17 batches.
+        offset = F.lit(batch_id << 46).cast("bigint") + F.monotonically_increasing_id()
+        messages = M.encode_messages(batch.where(sendable)).select(
+            F.lit(name).alias("topic"), F.lit(0).alias("msg_partition"), offset.alias("msg_offset"), F.current_timestamp().alias("broker_time"), "key", "value"
+        )
+        messages.write.mode("overwrite").parquet(f"{folder}/b{batch_id:09d}")
+
+    return run_stream(ticks, handle, store.path("checkpoints", name), trigger)
+
+
 # ---- streaming aggregations --------------------------------------------------
 
 
