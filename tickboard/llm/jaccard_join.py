@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.llm.components import components
+from tickboard.llm.other_columns import keeping_other_columns
 from tickboard.llm.rare_prefixes import SetsOfChunk, member_counts, rarest_members
 from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
 from tickboard.llm.word_hashes import byte_table, hashed_words, mixed, ranges, shingles, text_chunks
@@ -427,6 +428,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     )
 
 
+@keeping_other_columns(("doc_id", "text"))
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with one document of each component: the one with the smallest id."""
     found = staged_alone(docs.sparkSession, lambda: similar_documents(docs, width, percent), "similar-documents").where("component is not null")

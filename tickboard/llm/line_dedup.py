@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tickboard.llm.components import components
 from tickboard.llm.jaccard_join import REGION_ROWS, block_pairs, linked, row_key, set_names, set_rows, sets_of, shingle_sets, with_loads
 from tickboard.llm.likely_pairs import ENTRY_SCHEMA, likely_links, prefix_entries
+from tickboard.llm.other_columns import keeping_other_columns
 from tickboard.llm.rare_prefixes import member_counts, prefix_lengths
 from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
 from tickboard.llm.word_hashes import ranges, text_chunks
@@ -135,6 +136,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+@keeping_other_columns(("doc_id", "text"), ("n_lines", "n_removed"))
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with texts without their repeated lines, ``n_lines`` before and ``n_removed``.
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickboard.llm.other_columns import beside_other_columns
 from tickboard.llm.texts import spaced_words
 
 # Frequent function words of English, German, French and Spanish.
@@ -70,8 +71,12 @@ def measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataFrame:
 
     It holds n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a
     word that equal an earlier line), n_repeat_words (words in ``window``-word windows found
-    twice or more), and the ratios that the threshold table tests.
+    twice or more), and the ratios that the threshold table tests. A column of that name is replaced.
     """
+    return beside_other_columns(docs, (text,), ("quality",), lambda own: _measured(own, text, window))
+
+
+def _measured(docs: DataFrame, text: str, window: int) -> DataFrame:
     words = spaced_words(F.col(text))
     hashed = docs.withColumn("_words", words).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     n = F.size("_words")

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickboard.llm.other_columns import keeping_other_columns
 from tickboard.llm.running_totals import with_running_totals
 from tickboard.llm.staging import staged
 
@@ -131,6 +132,7 @@ def with_equal_texts(rows: DataFrame, cuts: np.ndarray, most: float) -> np.ndarr
     return np.unique(np.array([moved.get(int(c), int(c)) for c in cuts], dtype="int64"))
 
 
+@keeping_other_columns(("doc_id", "text"), ("size", "shard", "slot"))
 def shard_documents(docs: DataFrame, n_shards: int = 40) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``size`` (bytes of the text plus 16), ``shard`` and ``slot``.
 

@@ -15,6 +15,7 @@ and share what the mix takes there.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickboard.llm.other_columns import keeping_other_columns
 from tickboard.llm.running_totals import with_running_totals
 from tickboard.llm.staging import staged
 from tickboard.llm.texts import SPACES, n_spaced_words
@@ -91,6 +92,7 @@ def source_cuts(docs: DataFrame, weights: tuple[int, ...], share: float, most_ep
     )
 
 
+@keeping_other_columns(("doc_id", "text", "source"), ("size", "source_size", "target", "taken"))
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most_epochs: float = 2.0, seed: int = 7
 ) -> DataFrame:
@@ -115,6 +117,7 @@ def mix_sources(
     )
 
 
+@keeping_other_columns(("text", "n_chars", "size", "taken"))
 def mixed_documents(mixed: DataFrame) -> DataFrame:
     """The documents of the mix: one row per epoch; the one at the cut of its source gives its first ``taken`` words.
 
