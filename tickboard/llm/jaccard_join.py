@@ -45,6 +45,8 @@ WORDS = byte_table("spaced")
 # What one task joins at once.
 REGION_ROWS = 2000
 REGION_SHINGLES = 1_000_000
+# Shingles that are looked at together where sets need not meet; several numbers are held for each.
+PART_SHINGLES = 200_000
 # From this similarity on, blocks are large enough to relate few sets by themselves, and rarity isn't looked at.
 BLOCKS_FROM = 90
 # Regions of up to so many tasks are joined block by block; larger ones are parted by pivots.
@@ -185,14 +187,18 @@ def group_leads(values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
     """For each set, one set of its component, the same for all of it, by links among the given sets alone."""
     n = len(at) - 1
     sizes = np.diff(at)
-    row = np.repeat(np.arange(n), sizes)
-    _, code = np.unique(values, return_inverse=True)
+    _, code, times = np.unique(values, return_inverse=True, return_counts=True)
+    # Shingles that no other set has count by the sizes only, and needn't be held.
+    held = times[code] > 1
+    row, code = np.repeat(np.arange(n, dtype=np.int32), sizes)[held], code[held].astype(np.int32)
+    at = np.searchsorted(row, np.arange(n + 1))
+    del held, times
     alive = np.ones(n, bool)
     while True:
         # A set with too many shingles that no other set has can't be linked.
-        shared = np.bincount(code[alive[row]], minlength=len(values))[code] > 1
+        shared = np.bincount(code[alive[row]], minlength=code.max(initial=-1) + 1)[code] > 1
         common = np.bincount(row[shared & alive[row]], minlength=n)
-        able = alive & (100 * common >= percent * sizes)
+        able = alive & (100 * common >= percent * sizes) & (common > 0)
         if (able == alive).all():
             break
         alive = able
@@ -224,9 +230,9 @@ def sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, n
 
 
 def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (size, shingles, ...) in pieces of about as many shingles as one task joins at once."""
+    """Rows (size, shingles, ...) in pieces of about ``PART_SHINGLES`` shingles."""
     for batch in batches:
-        filled = np.cumsum(batch["size"].to_numpy()) // REGION_SHINGLES
+        filled = np.cumsum(batch["size"].to_numpy()) // PART_SHINGLES
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
             yield batch.slice(start, end - start)
