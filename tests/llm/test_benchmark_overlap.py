@@ -22,3 +22,14 @@ def test_items_without_an_id_contaminate(spark):
     items = spark.createDataFrame([(None, "one two"), ("b", "three"), (None, None)], "item_id string, text string")
     found = sorted((r.doc_id, r.n_hit, r["items"], r.contaminated) for r in overlap_report(docs, items).collect())
     assert found == [(1, 3, ["b"], True), (2, 0, [], False)]
+
+
+def test_proximity_finds_the_same_at_the_ends_of_a_text(spark):
+    near = "gamma alpha beta beta alpha"
+    texts = [near, "x x x " + near, near + " x x x", "beta gamma alpha", "alpha x x x x beta gamma", "gamma"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("a", "alpha beta gamma")], "item_id string, text string")
+    found = {r.doc_id: r for r in overlap_report(docs, items, slop=3).collect()}
+    assert [found[i]["items"] for i in range(6)] == [["a"]] * 4 + [[]] * 2
+    assert all(r.n_hit <= r.n_words for r in found.values())
+    assert all(not r["items"] for r in overlap_report(docs, items).collect())

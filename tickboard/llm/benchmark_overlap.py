@@ -107,7 +107,8 @@ def windows_in_piece(
     place = places[firsts[term[rows, rarest]][window] + inside].astype(np.int64)
     doc = np.searchsorted(begins, place, side="right") - 1
     start = place - rarest[window]
-    fits = (start >= begins[doc]) & (start + lengths[asked][window] <= begins[doc + 1])
+    # Near the ends of a text, words may stand so far from their places that the window reaches beyond it.
+    fits = (start >= begins[doc] - slop) & (start + lengths[asked][window] <= begins[doc + 1] + slop)
     window, start, doc = window[fits], start[fits], doc[fits]
     # Posting lists end to end: word number, then place.
     postings = np.repeat(np.arange(len(terms)), ends - firsts) << 32 | places
@@ -120,7 +121,7 @@ def windows_in_piece(
         held = postings[np.minimum(found, len(postings) - 1)]
         keep = ~needed | (found < len(postings)) & (held >= (term[window, at] << 32 | low)) & (held <= (term[window, at] << 32 | high))
         window, start, doc = window[keep], start[keep], doc[keep]
-    return asked[window], start
+    return asked[window], np.maximum(start, begins[doc])
 
 
 def _matches(ids: list[str | None], windows: np.ndarray, lengths: np.ndarray, items: np.ndarray, slop: int):
@@ -133,7 +134,7 @@ def _matches(ids: list[str | None], windows: np.ndarray, lengths: np.ndarray, it
                 places = np.frombuffer(piece["places"], np.uint32).astype(np.int64)
                 window, start = windows_in_piece(terms, ends, places, begins, windows, lengths, slop)
                 doc = np.searchsorted(begins, start, side="right") - 1
-                item, end = items[window], start + lengths[window]
+                item, end = items[window], np.minimum(start + lengths[window], begins[doc + 1])
                 order = np.lexsort([start, item, doc])
                 doc, item, start, end = doc[order], item[order], start[order], end[order]
                 # Overlapping windows of an item are one match.
