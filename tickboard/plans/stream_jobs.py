@@ -11,6 +11,7 @@ from tickboard.sources.landing import read_line_stream
 from tickboard.sources.store import TickStore
 from tickboard.sources.tables import read_table, table_path
 from tickboard.streaming import jobs as J
+from tickboard.streaming.producer_ticks import stream_producer_ticks
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +25,12 @@ def stream_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.appended()
 
 
+def ingest_producer_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the ticks of independent producers to the log under ids of their own, each as last corrected; return them."""
+    store = store_for(spark, tables_dir, "producers")
+    return stream_producer_ticks(store, topic.read_message_stream(spark, table_path(tables_dir, "producer_messages"))).ticks()
+
+
 def replicate_log(source: TickStore, copy: TickStore, ticks: DataFrame) -> None:
     """Send a stream of ticks through a topic folder of ``source`` and append them to the log of ``copy``.
 
@@ -107,6 +114,21 @@ STREAM_INGEST_LOG_SQL = (
     MESSAGES_CTE + "SELECT event_id, event_time, ccy_couple, rate FROM msg_first WHERE event_id NOT IN (SELECT event_id FROM rate_event)"
 )
 
+# All but the tick's id in the log, which may be any that is free.
+PRODUCER_TICKS_SQL = (
+    MESSAGES_CTE.replace("tick_messages", "producer_messages")
+    + """,
+first_sent AS (
+  SELECT * FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY topic, key, value ORDER BY broker_time, msg_partition, msg_offset) = 1)
+SELECT topic, msg_partition, msg_offset, event_id AS source_id, coalesce(event_time, 0) AS event_time,
+       coalesce(ccy_couple, 'Undefined!') AS ccy_couple, coalesce(rate, 0.0) AS rate
+FROM first_sent WHERE parsed
+QUALIFY event_id IS NULL OR row_number() OVER (
+  PARTITION BY topic, event_id, coalesce(ccy_couple, 'Undefined!') ORDER BY broker_time DESC, msg_partition DESC, msg_offset DESC) = 1
+"""
+)
+
 REPLICATE_LOG_SQL = "SELECT * FROM rate_event WHERE NOT isnan(rate) AND NOT isinf(rate)"
 
 STREAM_LATEST_RATES_SQL = MESSAGES_CTE + """

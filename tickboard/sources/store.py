@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     rate_event/g000000/appends/event_date=.../   appended ticks, partitioned by UTC date
+    rate_event/g000000/corrections/<name>/       ticks that take the place of those with their ids
     rate_event/g000001/base/event_date=.../      a rewritten log (compaction), and so on
     comparable_rate/v000001/                     baseline snapshots, newest wins
     display_rate/v000001/                        board snapshots, newest wins
@@ -31,6 +32,8 @@ from tickboard.functions import utc_date
 from tickboard.operators.rate_series import BAR_SCHEMA, merged_bars, rate_bars
 from tickboard.schemas import BOARD_COLUMNS, BOARD_SCHEMA, TICK_COLUMNS, TICK_SCHEMA, WRITTEN_TICK_SCHEMA
 
+CORRECTION_SCHEMA = "event_id bigint, event_time bigint, ccy_couple string, rate double, version bigint"
+
 
 class _Files:
     """Existence checks and listings through the cluster's Hadoop file system."""
@@ -112,10 +115,21 @@ class TickStore:
 
     # ---- the log -----------------------------------------------------------
     def log(self, since_ms: int | None = None) -> DataFrame:
-        """The stored log: its base (seed or rewritten) plus every append since.
+        """The stored log: its base (seed or rewritten) plus every append since, corrected.
 
         With ``since_ms``, ticks of earlier UTC days may be left out, and their files unread.
         """
+        rows, path = self._logged(since_ms), self._path("rate_event", self._generation(), "corrections")
+        if not self._files.exists(path):
+            return rows
+        newest = F.max_by(F.struct("event_time", "ccy_couple", "rate"), "version").alias("tick")
+        versions = self.spark.read.schema(CORRECTION_SCHEMA).parquet(f"{path}/*")
+        corrected = versions.groupBy("event_id").agg(newest).select("event_id", "tick.*")
+        recent = corrected if since_ms is None else corrected.where(F.col("event_time") >= since_ms)
+        return rows.join(corrected.select("event_id"), "event_id", "left_anti").unionByName(recent).select(*TICK_COLUMNS)
+
+    def _logged(self, since_ms: int | None = None) -> DataFrame:
+        """The log's rows as they were first written."""
         gen = self._generation()
         if gen == "g000000":
             base = self._read_parquet(self.seed_log, TICK_COLUMNS) if self.seed_log else self._empty(TICK_SCHEMA)
@@ -139,6 +153,25 @@ class TickStore:
             return self._empty(TICK_SCHEMA)
         return reduce(DataFrame.unionByName, [self._read_written_ticks(p) for p in parts])
 
+    def known_ids(self) -> DataFrame:
+        """The ids of all ticks in the log, and of those retired from it."""
+        return self._logged().select("event_id").unionAll(self._retired_ids())
+
+    def correct_rows(self, ticks: DataFrame, name: str, version: int) -> None:
+        """Let ``ticks``, one row per id, take the place of the log's ticks with these ids; ids that the log lacks are passed over.
+
+        Corrections are kept beside the log until it is next rewritten, so their cost doesn't grow
+        with the log's files. Of several for one id the largest ``version`` holds. Writing ``name``
+        again replaces what it held, so a retried batch is harmless.
+        """
+        batch = self.stage("corrected", ticks.select(*TICK_COLUMNS))
+        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is None:
+            return
+        held = self._logged().select("event_id").where(F.col("event_id").between(low, high)).join(batch.select("event_id"), "event_id", "left_semi")
+        rows = batch.join(held.distinct(), "event_id", "left_semi").withColumn("version", F.lit(version).cast("bigint"))
+        rows.write.mode("overwrite").parquet(self._path("rate_event", self._generation(), "corrections", name))
+
     def append_new(self, ticks: DataFrame) -> None:
         """Append the ticks whose id the log does not hold yet; stored rows always win.
 
@@ -158,7 +191,7 @@ class TickStore:
             return
         wanted = F.lit(False) if low is None else F.col("event_id").between(low, high)
         wanted = wanted | (F.col("event_id") == 0) if zero else wanted
-        stored = self.log().select("event_id").unionAll(self._retired_ids()).where(wanted)
+        stored = self.known_ids().where(wanted)
         hits = stored.join(ids, "event_id", "left_semi").distinct()
         self.append_rows(batch.join(hits, "event_id", "left_anti"))
 
