@@ -225,7 +225,14 @@ def group_leads(values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
 
 def sets_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes, concatenated shingles and where each node's begin, of rows (node, size, shingles)."""
-    values = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
+    column = table["shingles"]
+    parts = []
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        _, offsets, data = chunk.buffers()
+        if len(chunk) and data is not None:
+            at = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            parts.append(np.frombuffer(data, np.uint8)[at[0] : at[-1]].view(np.uint64))
+    values = parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.uint64), *parts])
     return table["node"].to_numpy(), values, np.concatenate([[0], np.cumsum(table["size"].to_numpy())]).astype(np.int64)
 
 

@@ -54,12 +54,14 @@ def broadcast_if_small(table: DataFrame, most_values: int = 2_000_000) -> DataFr
     return F.broadcast(table) if (table.agg(F.sum(held)).first()[0] or 0) <= most_values else table
 
 
-def send_few_texts_at_once(spark: SparkSession, rows: int = 1000) -> None:
-    """Lowers the session's limit of rows in a batch for Python to ``rows``, for queries over texts.
+def send_few_texts_at_once(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
+    """Lowers the session's limits of a batch for Python to ``rows`` and ``size`` bytes, for queries over texts.
 
     A batch is held several times over, in the executor and in its Python processes. Spark's
-    own limit of 10,000 rows is made for short ones.
+    own limits of 10,000 rows and 64 MB are made for short ones. A text is never parted.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, str(rows))
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        name = f"spark.sql.execution.arrow.{name}"
+        now = spark.conf.get(name).removesuffix("b")
+        if not (now.lstrip("-").isdigit() and 0 < int(now) <= most):
+            spark.conf.set(name, str(most))
