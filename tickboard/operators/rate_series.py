@@ -95,8 +95,10 @@ def return_correlations(ticks: DataFrame, start_ms: int, end_ms: int, width_ms:
     a = returns.select("bar_ms", F.col("ccy_couple").alias("pair_a"), F.col("move").alias("a"))
     b = returns.select("bar_ms", F.col("ccy_couple").alias("pair_b"), F.col("move").alias("b"))
     varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    # Spark's own corr() divides by zero, an error, where all returns are equal.
+    correlation = F.try_divide(F.expr("regr_sxy(a, b)"), F.sqrt(F.expr("regr_sxx(a, b)")) * F.sqrt(F.expr("regr_syy(a, b)")))
     both = a.join(b, "bar_ms").where("pair_a < pair_b").groupBy("pair_a", "pair_b").agg(
-        F.count(F.lit(1)).alias("hours"), F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("correlation")
+        F.count(F.lit(1)).alias("hours"), F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation")
     )
     return both.where(F.col("hours") >= least_common)
 
