@@ -1,6 +1,10 @@
 """Ordered scans within a key across time buckets, against plain Python."""
 
-from tickboard.operators.sequence import with_previous, with_running_max
+import random
+
+from tickboard.operators.log_audit import tick_gaps
+from tickboard.operators.sequence import steps_between_buckets, with_previous, with_running_max
+from tickboard.schemas import TICK_SCHEMA
 
 
 def _by_hand_previous(rows):
@@ -32,3 +36,21 @@ def test_distinct_scan_and_running_max_share_the_bucket_column(spark):
             best[k] = max(best.get(k, t), t)
         want[(k, t)] = best.get(k)
     assert got == want
+
+
+def _steps(rows):
+    times = {}
+    for key, t in rows:
+        times.setdefault(key, set()).add(t)
+    return {(k, a, b) for k, ts in times.items() for a, b in zip(sorted(ts), sorted(ts)[1:])}
+
+
+def test_steps_between_buckets_shuffle_only_the_ends(spark):
+    rows = [(random.Random(i).choice(["A", "B", None]), random.Random(-i).randrange(-40, 200)) for i in range(1, 120)]
+    found = steps_between_buckets(spark.createDataFrame(rows, "k string, t bigint"), ["k"], "t", 10)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted((s for s in _steps(rows) if s[1] // 10 != s[2] // 10), key=repr)
+    gaps = tick_gaps(spark.createDataFrame([(i, t, k, 1.0) for i, (k, t) in enumerate(rows)], TICK_SCHEMA), 0, 150, 3)
+    within = [(k, t) for k, t in rows if 0 <= t <= 150]
+    assert sorted(((g.ccy_couple, g.gap_start, g.gap_end) for g in gaps.collect()), key=repr) == sorted((s for s in _steps(within) if s[2] - s[1] > 3), key=repr)
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "REPARTITION" not in plan

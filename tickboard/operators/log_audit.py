@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import is_standard_code, is_valid_rate, pair_label, utc_date
 from tickboard.operators.ranking import pick_per_key, valid_ticks
-from tickboard.operators.sequence import with_previous, with_running_max
+from tickboard.operators.sequence import steps_between_buckets, with_previous, with_running_max
 from tickboard.schemas import TICK_COLUMNS
 
 
@@ -83,20 +83,15 @@ def compact_replayed_ticks(ticks: DataFrame) -> DataFrame:
 def tick_gaps(ticks: DataFrame, start_ms: int, end_ms: int, min_gap_ms: int = 900_000) -> DataFrame:
     """Silences longer than ``min_gap_ms`` between consecutive distinct tick times of a pair.
 
-    Times are reduced to distinct values per pair and each is paired with the
-    previous one by a bucketed ordered scan, in one shuffle of the times, so a
-    busy pair is spread over many tasks.
+    Two times less than a stretch apart leave no such silence between them, so the first and the
+    last time of each pair and stretch are enough to find all.
     """
     times = ticks.filter(F.col("event_time").between(start_ms, end_ms)).select("ccy_couple", "event_time")
+    gap = F.col("until") - F.col("since")
     return (
-        with_previous(times, ["ccy_couple"], "event_time", [], width=max(min_gap_ms, 60_000), distinct=True)
-        .filter(F.col("event_time") - F.col("prev.event_time") > min_gap_ms)
-        .select(
-            "ccy_couple",
-            F.col("prev.event_time").alias("gap_start"),
-            F.col("event_time").alias("gap_end"),
-            (F.col("event_time") - F.col("prev.event_time")).alias("gap_ms"),
-        )
+        steps_between_buckets(times, ["ccy_couple"], "event_time", width=max(min_gap_ms, 0) + 1)
+        .filter(gap > min_gap_ms)
+        .select("ccy_couple", F.col("since").alias("gap_start"), F.col("until").alias("gap_end"), gap.alias("gap_ms"))
     )
 
 

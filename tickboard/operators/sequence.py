@@ -5,6 +5,8 @@ and one pair can hold a large share of all ticks. These helpers split each
 key into buckets of its ordering column, run the window within (key, bucket),
 and stitch bucket edges from a small per-bucket summary: one row per key and
 bucket, so the stitching window and join stay tiny at any volume.
+Where only the gaps between buckets count, ``steps_between_buckets`` gives
+them from such a summary alone.
 
 Rows are shuffled once, by key and bucket. A caller that chains helpers keeps
 the bucket column (``keep_bucket=True``) so the next helper reuses that
@@ -17,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickboard.operators.rate_series import stretch_start
 
 BUCKET = "_bucket"
 
@@ -94,6 +97,17 @@ def with_running_max(
     return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
 
 
+def steps_between_buckets(df: DataFrame, keys: Sequence[str], order: str, width: int) -> DataFrame:
+    """Rows (keys, ``since``, ``until``): consecutive values of ``order`` that lie in different stretches of ``width``.
+
+    Every task reduces its rows to the ends of stretches before anything is shuffled.
+    Two values in one stretch are less than ``width`` apart.
+    """
+    ends = df.groupBy(*keys, stretch_start(order, width).alias(BUCKET)).agg(F.min(order).alias("until"), F.max(order).alias("_last"))
+    since = F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET))
+    return ends.select(*keys, since.alias("since"), "until").where("since is not null")
+
+
 def numbered(df: DataFrame, by: str, order: Sequence[str], width: int, out: str) -> DataFrame:
     """Add ``out``: the place of each row in ``order``, from 1, without gaps.
 
