@@ -2,8 +2,9 @@
 
 import random
 
+from tickboard.operators import sequence
 from tickboard.operators.log_audit import tick_gaps
-from tickboard.operators.sequence import steps_between_buckets, with_previous, with_running_max
+from tickboard.operators.sequence import steps_between_buckets, steps_within_buckets, with_previous, with_running_max
 from tickboard.schemas import TICK_SCHEMA
 
 
@@ -54,3 +55,11 @@ def test_steps_between_buckets_shuffle_only_the_ends(spark):
     assert sorted(((g.ccy_couple, g.gap_start, g.gap_end) for g in gaps.collect()), key=repr) == sorted((s for s in _steps(within) if s[2] - s[1] > 3), key=repr)
     plan = gaps._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan and "REPARTITION" not in plan
+
+
+def test_steps_within_buckets_are_dealt_over_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 5)
+    rows = [(random.Random(i).choice(["A", "B", None]), random.Random(-i).randrange(-40, 200)) for i in range(1, 120)]
+    found = steps_within_buckets(spark.createDataFrame(rows, "k string, t bigint"), ["k"], "t", 30)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted((s for s in _steps(rows) if s[1] // 30 == s[2] // 30), key=repr)
+    assert found.rdd.getNumPartitions() == 24

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions.times import HOUR_MS
 from tickboard.operators.ranking import valid_ticks
-from tickboard.operators.sequence import with_previous, with_running_max
+from tickboard.operators.sequence import steps_between_buckets, steps_within_buckets, with_running_max
 
 
 def cutoff_audit(ticks: DataFrame, cutoffs_ms: list[int], end_ms: int) -> DataFrame:
@@ -45,10 +45,11 @@ def freshness_windows(ticks: DataFrame, open_ms: list[tuple[int, int]], share: f
     last = max(end for _, end in open_ms)
     # The last tick's gap ends with the last stretch.
     closing = pairs.select("ccy_couple", F.lit(last).cast("bigint").alias("event_time"))
-    gaps = with_previous(times.where(F.col("event_time") < last).unionAll(closing), ["ccy_couple"], "event_time", [], HOUR_MS, distinct=True)
-    since, until = F.col("prev.event_time"), F.col("event_time")
+    ends = times.where(F.col("event_time") < last).unionAll(closing)
+    gaps = steps_within_buckets(ends, ["ccy_couple"], "event_time", HOUR_MS).unionAll(steps_between_buckets(ends, ["ccy_couple"], "event_time", HOUR_MS))
+    since, until = F.col("since"), F.col("until")
     parts = F.array(*[F.struct(F.greatest(since, F.lit(a)).alias("start"), F.least(until, F.lit(b)).alias("end")) for a, b in open_ms])
-    ranges = gaps.where(since.isNotNull()).select("ccy_couple", since.alias("since"), F.inline(parts)).where("start < end")
+    ranges = gaps.select("ccy_couple", "since", F.inline(parts)).where("start < end")
     # One more instant has each age from the range's first on, and one less from its end on.
     turns = F.array(F.struct((F.col("start") - F.col("since")).alias("age"), F.lit(1).alias("turn")), F.struct((F.col("end") - F.col("since")).alias("age"), F.lit(-1).alias("turn")))
     counted = ranges.select("ccy_couple", F.inline(turns)).groupBy("ccy_couple", "age").agg(F.sum("turn").alias("turn"))

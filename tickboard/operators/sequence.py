@@ -5,8 +5,8 @@ and one pair can hold a large share of all ticks. These helpers split each
 key into buckets of its ordering column, run the window within (key, bucket),
 and stitch bucket edges from a small per-bucket summary: one row per key and
 bucket, so the stitching window and join stay tiny at any volume.
-Where only the gaps between buckets count, ``steps_between_buckets`` gives
-them from such a summary alone.
+Where only the gaps between rows count, ``steps_between_buckets`` and
+``steps_within_buckets`` give them without joining the edges back.
 
 Rows are shuffled once, by key and bucket. A caller that chains helpers keeps
 the bucket column (``keep_bucket=True``) so the next helper reuses that
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickboard.operators.rate_series import stretch_start
 
 BUCKET = "_bucket"
+ROWS_PER_TASK = 1_000_000
 
 
 def _bucket(order: str, width: int):
@@ -108,6 +109,19 @@ def steps_between_buckets(df: DataFrame, keys: Sequence[str], order: str, width:
     return ends.select(*keys, since.alias("since"), "until").where("since is not null")
 
 
+def steps_within_buckets(df: DataFrame, keys: Sequence[str], order: str, width: int) -> DataFrame:
+    """Rows (keys, ``since``, ``until``): consecutive different values of ``order`` that lie in the same stretch of ``width``.
+
+    The rows are counted first and dealt over as many tasks as they need, so what one task sorts
+    doesn't grow with the input.
+    """
+    spark = df.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    dealt = df.select(*keys, F.col(order).alias("until"), stretch_start(order, width).alias(BUCKET)).repartition(n_tasks, *keys, BUCKET)
+    since = F.lag("until").over(Window.partitionBy(*keys, BUCKET).orderBy("until"))
+    return dealt.select(*keys, since.alias("since"), "until").where("since < until")
+
+
 def numbered(df: DataFrame, by: str, order: Sequence[str], width: int, out: str) -> DataFrame:
     """Add ``out``: the place of each row in ``order``, from 1, without gaps.
 
