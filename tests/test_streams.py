@@ -10,7 +10,7 @@ from tests.helpers import rows_of, sql_rows
 from tickboard.operators import messages as M
 from tickboard.plans.message_jobs import MESSAGES_CTE
 from tickboard.plans.stream_jobs import STREAM_INGEST_LOG_SQL, STREAM_LATEST_RATES_SQL
-from tickboard.schemas import TICK_SCHEMA
+from tickboard.schemas import MESSAGE_SCHEMA, TICK_SCHEMA
 from tickboard.sources import topic
 from tickboard.sources.store import TickStore
 from tickboard.sources.tables import read_table, table_path
@@ -159,3 +159,17 @@ def test_each_micro_batch_publishes_the_board_of_the_log_so_far(spark, data_dir)
         log = seed.unionByName(firsts.select(*seed.columns).join(seed.select("event_id"), "event_id", "left_anti"))
         want = B.rate_board(log, B.baseline_rates(log, BASELINE_CUTOFF_MS), CYCLE_AS_OF_MS)
         assert rows_of(history.filter(F.col("version") == k), cols) == rows_of(want, cols)
+
+
+def test_an_ingest_holds_no_batch_in_memory(spark, monkeypatch):
+    def refused(self, *args):
+        raise AssertionError("a batch was cached")
+
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.persist", refused)
+    store = TickStore(spark, scratch("uncached"))
+    # Two messages made up for this test, one of them broken.
+    values = [b'{"event_id": 5, "event_time": 7, "ccy_couple": "EURUSD", "rate": 1.5}', b"{"]
+    batch = spark.createDataFrame([("t", 0, i, None, b"k", v) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    J.ingest_message_batch(store, batch, "ms")
+    assert [tuple(r) for r in store.log().collect()] == [(5, 7, "EURUSD", 1.5)]
+    assert [(r.msg_offset, bytes(r.value)) for r in store.quarantined("messages").collect()] == [(1, b"{")]

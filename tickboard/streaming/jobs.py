@@ -53,13 +53,14 @@ def run_stream(stream: DataFrame, handler: BatchHandler, checkpoint: str, trigge
 
 
 def ingest_message_batch(store: TickStore, batch: DataFrame, time_unit: str = "s") -> None:
-    """Quarantine undecodable messages and insert-or-ignore the first arrival of each new id."""
-    decoded = M.decode_messages(batch, time_unit).persist()
-    try:
-        store.quarantine("messages", M.undecodable(decoded), keys=M.QUARANTINE_KEYS)
-        store.append_new(M.first_per_id(M.fill_defaults(decoded)))
-    finally:
-        decoded.unpersist()
+    """Quarantine undecodable messages and insert-or-ignore the first arrival of each new id.
+
+    Decoded messages are written once and read back by column, in pieces whose size doesn't grow with the batch.
+    """
+    decoded = M.decode_messages(batch, time_unit).drop("key").withColumn("value", F.when(~F.col("parsed"), F.col("value")))
+    decoded = store.stage("decoded", decoded)
+    store.quarantine("messages", M.undecodable(decoded), keys=M.QUARANTINE_KEYS)
+    store.append_new(M.first_per_id(M.fill_defaults(decoded)))
 
 
 def new_york_cutoff_ms(as_of_ms: int) -> int:
