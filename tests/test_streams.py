@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of, sql_rows
 from tickboard.operators import messages as M
 from tickboard.plans.message_jobs import MESSAGES_CTE
-from tickboard.plans.stream_jobs import STREAM_INGEST_LOG_SQL, STREAM_LATEST_RATES_SQL
+from tickboard.plans.stream_jobs import STREAM_INGEST_LOG_SQL, STREAM_LATEST_RATES_SQL, in_pieces
 from tickboard.schemas import MESSAGE_SCHEMA, TICK_SCHEMA
 from tickboard.sources import topic
 from tickboard.sources.store import TickStore
@@ -161,6 +161,16 @@ def test_each_micro_batch_publishes_the_board_of_the_log_so_far(spark, data_dir)
         assert rows_of(history.filter(F.col("version") == k), cols) == rows_of(want, cols)
 
 
+def test_pieces_of_a_topic_follow_the_brokers_time(spark):
+    rows = [(i, None if i == 3 else i * 37 % 100) for i in range(100)]
+    messages = spark.createDataFrame(rows, "id int, s long").selectExpr("id", "timestamp_seconds(s) AS broker_time", "s")
+    pieces = [[-1 if r.s is None else r.s for r in p.collect()] for p in in_pieces(messages, 4)]
+    assert len(pieces) == 4 and all(20 <= len(p) <= 30 for p in pieces)
+    assert all(max(a) < min(b) for a, b in zip(pieces, pieces[1:]))
+    assert sum(map(len, pieces)) == 100
+    assert in_pieces(messages.where("id < 0"), 4) == []
+
+
 def test_an_ingest_holds_no_batch_in_memory(spark, monkeypatch):
     def refused(self, *args):
         raise AssertionError("a batch was cached")

@@ -1,6 +1,7 @@
 """Streaming jobs over the stored tick topic and landed lines, run until the input is consumed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickboard.plans.board_jobs import BASELINE_CUTOFF_MS, BOARD_SELECT_SQL, baseline_cte, board_ctes, store_for
 from tickboard.plans.ingest_jobs import CYCLE_AS_OF_MS, NEW_TICKS_FROM_FILES_SQL
@@ -13,6 +14,8 @@ from tickboard.sources.tables import read_table, table_path
 from tickboard.streaming import jobs as J
 from tickboard.streaming.producer_ticks import stream_producer_ticks
 
+ROW_GROUP_BYTES = 4 << 20
+
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_message_stream(spark, table_path(tables_dir, "tick_messages"))
@@ -61,18 +64,29 @@ def stream_refresh_cycle(
     return store.board()
 
 
+def in_pieces(messages: DataFrame, pieces: int) -> list[DataFrame]:
+    """``messages`` in about equal parts, from the earliest broker times to the latest; parts without rows are left out."""
+    time = F.unix_micros("broker_time")
+    shares = [i / pieces for i in range(1, pieces)]
+    bounds = sorted(set(messages.agg(F.percentile_approx(time, shares)).first()[0] or []))
+    place = sum((F.coalesce(time > b, F.lit(False)).cast("int") for b in bounds), F.lit(0))
+    parts = [messages.where(place == i) for i in range(len(bounds) + 1)]
+    return [p for p in parts if not p.isEmpty()]
+
+
 def stream_board_per_batch(
     spark: SparkSession, tables_dir: str, cutoff_ms: int = BASELINE_CUTOFF_MS, as_of_ms: int = CYCLE_AS_OF_MS, batches: int = 4
 ) -> DataFrame:
     """Every board the message-driven job published, one version per micro-batch.
 
-    The stored topic is one file, which a stream takes in one batch; it is written again as
-    ``batches`` files by broker time, and the stream takes one at a time.
+    The stored topic arrives in ``batches`` pieces by broker time. After each, the stream goes on from its
+    checkpoint and takes the piece as one micro-batch. Row groups are small, so that many tasks decode a piece.
     """
     store = store_for(spark, tables_dir, "stream_boards")
     folder = store.path("topic")
-    read_table(spark, tables_dir, "tick_messages").repartitionByRange(batches, "broker_time").write.parquet(folder)
-    J.stream_ingest(store, topic.read_message_stream(spark, folder, files_per_trigger=1), refresh={"cutoff_ms": cutoff_ms, "as_of_ms": as_of_ms})
+    for piece in in_pieces(read_table(spark, tables_dir, "tick_messages"), batches):
+        piece.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+        J.stream_ingest(store, topic.read_message_stream(spark, folder), refresh={"cutoff_ms": cutoff_ms, "as_of_ms": as_of_ms})
     return store.board_history()
 
 
