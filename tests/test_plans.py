@@ -59,10 +59,10 @@ def test_top_k_uses_a_group_limit_before_the_shuffle(spark, data_dir):
 
 
 def test_gap_scan_shuffles_the_tick_times_once(spark, data_dir):
-    # The ordered scan and its per-bucket summary read the same shuffle of the
-    # times by pair and bucket: Spark runs it once and reuses it.
+    # Times are read once and reduced to the ends of each pair's buckets before
+    # the only shuffle by pair and bucket.
     df = LJ.tick_gap_report(spark, os.path.join(data_dir, "sf0.001"))
     df.collect()
     final = plan_text(df).split("== Initial Plan ==")[0]
-    assert "REPARTITION_BY_COL" in final
-    assert "ReusedExchange" in final
+    assert "partial_min" in final and "REPARTITION" not in final
+    assert final.count("FileScan parquet") == 1
