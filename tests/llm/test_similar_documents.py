@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tickboard.llm import jaccard_join
-from tickboard.llm.jaccard_join import one_of_each, similar_documents
+from tickboard.llm.jaccard_join import linkable_nodes, one_of_each, similar_documents
 
 
 def shingle_set(text, width):
@@ -74,6 +74,24 @@ def test_large_regions_are_parted_without_losing_links(spark, monkeypatch, most_
     assert groups(similar_documents(docs)) == groups_by_all_pairs(rows, 3, 90)
 
 
+def test_texts_unlike_all_others_are_not_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = [f"p{i}" for i in range(10)]
+    near = [f"n{i}" for i in range(200)]
+    alone = [[f"w{rng.randrange(10**6)}" for _ in range(200)] + passage for _ in range(40)]
+    texts = [*alone, alone[0], near, [*near, "end"]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    compared = []
+
+    def noted(*args):
+        compared.append(linkable_nodes(*args).count())
+        return linkable_nodes(*args)
+
+    monkeypatch.setattr(jaccard_join, "linkable_nodes", noted)
+    assert {g for g in groups(similar_documents(docs, 5, 80)) if len(g) > 1} == {frozenset({0, 40}), frozenset({41, 42})}
+    assert compared == [2]
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(3, long, "a"), (2, long + " end", "b"), (2, long + " end", "b"), (None, long, "c"), (5, "", "d"), (6, "", "d"), (7, None, "e"), (8, "other words", None)]

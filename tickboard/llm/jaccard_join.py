@@ -10,12 +10,13 @@ one task. Documents within link distance of a pivot are linked to it at once, an
 a region that holds nothing else is finished, however large.
 
 Unrelated texts all lie at distances close to 1, where pivots tell nothing
-apart. The first parting therefore relates sets in two exact ways, and sets that
-are related in both, directly or through others, form the first regions. Linked
+apart. Sets with too many shingles that no other set has are therefore left out
+first, which are most. The first parting then relates the rest in two exact ways,
+and sets that are related in both, directly or through others, form the first regions. Linked
 sets share one of their rarest shingles. And when shingles are dealt by hash into
 one more block than two linked sets can have differing shingles, the sets are
 equal in at least one block. Most documents are in no region. At high similarity blocks are
-large, and few sets agree in one by chance, so there blocks are enough.
+large, and few sets agree in one by chance, so there blocks of all sets are enough.
 
 Equal sets are one node of the graph, so copies cost nothing beyond their row.
 
@@ -313,6 +314,24 @@ def region_loads(sets: DataFrame) -> DataFrame:
     return sets.groupBy(F.col("region").alias("region_of")).agg(n.alias("sets"), F.min("node").alias("first"), tasks.alias("tasks"))
 
 
+def owned_keys(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """Rows (key, owner). A key that several sets have is sent on as two rows, whatever their number."""
+    order = np.argsort(keys)
+    keys, owners = keys[order], owners[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    lone = np.diff(first, append=len(keys)) == 1
+    several = keys[first[~lone]]
+    owner = np.concatenate([owners[first[lone]], np.zeros(len(several), np.int64), np.ones(len(several), np.int64)])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[first[lone]], several, several]).view(np.int64)), pa.array(owner)], names=["key", "owner"])
+
+
+def lone_keys(owned: DataFrame) -> DataFrame:
+    """(owner, lone): how many keys of ``owned`` (key, owner) only this owner has; without owners that have none."""
+    # Keys are dealt out as they are: hardly any comes twice from one task.
+    held = owned.repartition("key").groupBy("key").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    return held.where("owner = last").groupBy("owner").agg(F.count(F.lit(1)).alias("lone"))
+
+
 def linkable(sets: DataFrame, percent: int) -> DataFrame:
     """``sets`` without some that can't be linked in their region, because too many of their shingles stand in no other set.
 
@@ -324,17 +343,35 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
             nodes, values, at = sets_of(part)
             looked_at = values & np.uint64(1) == 0
             row = np.repeat(np.arange(len(nodes)), np.diff(at))[looked_at]
-            keys = mixed(values[looked_at] ^ mixed(part["region"].to_numpy().view(np.uint64))[row])
-            _, first, times = np.unique(keys, return_index=True, return_counts=True)
-            # A shingle that several of these sets have is sent on as two rows, whatever their number.
-            lone, several = np.sort(first[times == 1]), keys[first[times > 1]]
-            owner = np.concatenate([nodes[row[lone]], np.zeros(len(several), np.int64), np.ones(len(several), np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[lone], several, several]).view(np.int64)), pa.array(owner)], names=["key", "owner"])
-
-    held = sets.mapInArrow(members, "key long, owner long").groupBy("key").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    lone = held.where("owner = last").groupBy(F.col("owner").alias("node")).agg(F.count(F.lit(1)).alias("lone"))
+            yield owned_keys(mixed(values[looked_at] ^ mixed(part["region"].to_numpy().view(np.uint64))[row]), nodes[row])
+
+    lone = lone_keys(sets.mapInArrow(members, "key long, owner long"))
     common = F.col("size") - F.coalesce("lone", F.lit(0))
-    return sets.join(lone, "node", "left").where(100 * common >= percent * F.col("size")).select(*sets.columns)
+    return sets.join(lone, F.col("node") == F.col("owner"), "left").where(100 * common >= percent * F.col("size")).select(*sets.columns)
+
+
+def linkable_nodes(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """The nodes of ``rows`` (node, n_shingles, ...), the sets of ``docs`` (text), without most of those that are linked with no other.
+
+    Two sets can't be linked if one has too many shingles for itself. One and a half times as many
+    as it may have are looked at, by their hash, so most sets that have nearly all for themselves go.
+    """
+    looked_at = np.uint64((1 << 16) * 3 * (100 - percent) // 200)
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, raw, offsets in text_chunks(batch.column("text")):
+                values, at = shingle_sets(raw, offsets, width)
+                # Equal sets are one owner.
+                nodes, first = np.unique(set_names(values, at), return_index=True)
+                row, place = ranges(at[first], np.diff(at)[first])
+                chosen = values[place] & np.uint64(0xFFFF) < looked_at
+                yield owned_keys(values[place[chosen]], nodes[row[chosen]])
+
+    lone = lone_keys(docs.select("text").mapInArrow(members, "key long, owner long"))
+    common = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
+    nodes = rows.where("n_shingles > 0").select("node", "n_shingles").distinct()
+    return nodes.join(lone, F.col("node") == F.col("owner"), "left").where(100 * common >= percent * F.col("n_shingles")).select("node")
 
 
 def block_pairs(sized: DataFrame) -> DataFrame:
@@ -399,6 +436,16 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def one_text_each(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes`` (node, ...), each with the ``text`` of one document; ``rows`` (row_key, node, ...) tells the nodes of ``docs``."""
+    names = nodes.columns
+    # One row stands for all copies of a set. Only texts of repeated rows are shuffled to find it.
+    leads = rows.select("node", "row_key").join(nodes, "node").groupBy(*names, "row_key").agg(F.count(F.lit(1)).alias("n"))
+    leads = leads.groupBy(*names).agg(F.min(F.struct("row_key", "n")).alias("lead")).select(*names, "lead.*")
+    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(staged(leads, "leads")), F.col("key") == F.col("row_key"))
+    return texts.where("n = 1").unionAll(texts.where("n > 1").dropDuplicates(["node"])).select(*names, "text")
+
+
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, row_key, n_shingles and ``component``.
 
@@ -421,17 +468,14 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         return shingle_sets(raw, offsets, width)
 
     if percent >= BLOCKS_FROM:
-        search = block_rows(width, percent)
+        signatures = docs.select("text").mapInArrow(block_rows(width, percent), "signature long, node long")
+        related = staged_alone(docs.sparkSession, lambda: joined_by_signature(signatures), "related-sets")
+        texts = one_text_each(docs, rows, related.withColumnRenamed("related", "node"))
     else:
-        search = prefix_rows(sets_of_chunk, member_counts(docs, sets_of_chunk), percent)
-    signatures = docs.select("text").mapInArrow(search, "signature long, node long")
-    related = staged_alone(docs.sparkSession, lambda: joined_by_signature(signatures), "related-sets")
-
-    # One row stands for all copies of a set. Only texts of repeated rows are shuffled to find it.
-    leads = rows.join(related, F.col("node") == F.col("related")).groupBy("node", "region", "row_key").agg(F.count(F.lit(1)).alias("n"))
-    leads = leads.groupBy("node", "region").agg(F.min(F.struct("row_key", "n")).alias("lead")).select("node", "region", "lead.*")
-    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(staged(leads, "related-sets")), F.col("key") == F.col("row_key"))
-    texts = texts.where("n = 1").unionAll(texts.where("n > 1").dropDuplicates(["node"]))
+        texts = staged(one_text_each(docs, rows, linkable_nodes(docs, rows, width, percent)), "linkable-texts")
+        signatures = texts.select("text").mapInArrow(prefix_rows(sets_of_chunk, member_counts(texts, sets_of_chunk), percent), "signature long, node long")
+        related = staged_alone(docs.sparkSession, lambda: joined_by_signature(signatures), "related-sets")
+        texts = texts.join(broadcast_if_small(related), F.col("node") == F.col("related")).select("node", "region", "text")
     sets = staged(texts.select("region", "node", "text").mapInArrow(set_rows(width, "region long, node long"), "region long, node long, size long, shingles binary"), "related-sets")
     if percent < BLOCKS_FROM:
         sets = agreeing_in_blocks(sets, percent)
