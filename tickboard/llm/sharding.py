@@ -25,6 +25,7 @@ from tickboard.llm.staging import staged
 ROWS_PER_RANGE = 100_000
 MOST_RANGES = 4096
 SAMPLES_PER_RANGE = 50
+EDGE_STEP = 64
 SNAP = 0.02
 # The low bits of the order key tell documents with equal texts apart.
 TIE_BITS = 24
@@ -37,13 +38,19 @@ def order_key() -> Column:
 
 
 def range_of(key: Column, edges: np.ndarray) -> Column:
-    """The number of ``edges`` at or below ``key``."""
+    """The number of ``edges``, which ascend, at or below ``key``.
 
-    @F.pandas_udf("int")
-    def below(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(edges, keys.to_numpy(), side="right").astype("int32"))
+    Written in Spark's own functions: rows hold whole texts, and Python workers would take memory beside them.
+    """
+
+    def below(listed: Column) -> Column:
+        return F.size(F.filter(listed, lambda edge: edge <= key))
 
-    return below(key)
+    if not len(edges):
+        return F.lit(0)
+    # A few edges, evenly spaced, tell which of all to look at.
+    full = F.greatest(below(F.lit(edges[::EDGE_STEP])) - 1, F.lit(0)) * EDGE_STEP
+    return (full + below(F.slice(F.lit(edges), full + 1, EDGE_STEP))).cast("int")
 
 
 def weighted_edges(rows: DataFrame, total: int, n_ranges: int) -> np.ndarray:
