@@ -39,7 +39,7 @@ from tickboard.llm.components import components
 from tickboard.llm.other_columns import keeping_other_columns
 from tickboard.llm.rare_prefixes import SetsOfChunk, member_counts, rarest_members
 from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
-from tickboard.llm.word_hashes import byte_table, hashed_words, mixed, ranges, shingles, text_chunks
+from tickboard.llm.word_hashes import byte_table, hashed_words, mixed, ranges, shingles, sorted_within, text_chunks
 
 WORDS = byte_table("spaced")
 
@@ -68,7 +68,7 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     """The distinct shingles of each text of a chunk, ascending, and where each text's begin."""
     found, at = shingles(*hashed_words(raw, offsets, WORDS), width)
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    order = np.lexsort((found, row))
+    order = sorted_within(row, found)
     found, row = found[order], row[order]
     fresh = np.ones(len(found), bool)
     fresh[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickboard.llm.word_hashes import ranges, text_chunks
+from tickboard.llm.word_hashes import by_row, ranges, text_chunks
 
 COUNTS_LOG2 = 19
 
-# Makes the sets of a chunk of texts: their members, and where each set's begin.
+# Makes the sets of a chunk of texts: their members, ascending in each set, and where each set's begin.
 SetsOfChunk = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -53,9 +53,14 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def rarest_members(values: np.ndarray, at: np.ndarray, chosen: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The prefixes of the ``chosen`` sets: their members, and the number in ``chosen`` of the set each is from."""
+    """The prefixes of the ``chosen`` sets: their members, and the number in ``chosen`` of the set each is from.
+
+    The members of a set are given in ascending order, which parts those of one rarity.
+    """
     sizes = np.diff(at)
     row = np.repeat(np.arange(len(sizes)), sizes)
-    by_rarity = np.lexsort((values, counts[_cells(values)], row))
+    # The upper half of a floating-point number: in the same order, to eight binary places.
+    rarity = (counts[_cells(values)].astype(np.float32).view(np.uint32) >> np.uint32(15)).astype(np.uint16)
+    by_rarity = by_row(row, np.argsort(rarity, kind="stable"))
     entry, place = ranges(at[chosen], prefix_lengths(sizes[chosen], percent))
     return values[by_rarity[place]], entry

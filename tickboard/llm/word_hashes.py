@@ -81,6 +81,18 @@ def hashed_words(raw: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tup
     return mixed(hashes), np.searchsorted(first, offsets)
 
 
+def sorted_within(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order of ``values`` (64-bit hashes) by ``rows``, a number for each, and by themselves within a row."""
+    return by_row(rows, np.argsort(values))
+
+
+def by_row(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``order`` parted by ``rows``, ascending; it is kept within a row."""
+    # Numpy sorts 16-bit numbers in a time that grows with their count only.
+    short = rows.astype(np.uint16) if rows.max(initial=0) < 1 << 16 else rows
+    return order[np.argsort(short[order], kind="stable")]
+
+
 def ranges(begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers begin, begin + 1, ... of each range, end to end, after the number of the range each is from."""
     owner = np.repeat(np.arange(len(length)), length)
