@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickboard.llm.components import components
 from tickboard.llm.jaccard_join import REGION_ROWS, block_pairs, linked, row_key, set_names, set_rows, sets_of, shingle_sets, with_loads
-from tickboard.llm.likely_pairs import ENTRY_SCHEMA, likely_links, prefix_entries
+from tickboard.llm.likely_pairs import BUCKET_SCHEMA, likely_links, prefix_entries
 from tickboard.llm.other_columns import keeping_other_columns
 from tickboard.llm.rare_prefixes import member_counts, prefix_lengths
 from tickboard.llm.staging import broadcast_if_small, staged, staged_alone
@@ -102,8 +102,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return line_sets(raw, offsets)[:2]
 
     counts = member_counts(docs, sets_of_chunk)
-    entries = docs.select("text").mapInArrow(prefix_entries(sets_of_chunk, counts, percent), ENTRY_SCHEMA)
-    related = staged_alone(docs.sparkSession, lambda: components(likely_links(entries, percent)).toDF("related", "region"), "related-lines")
+    buckets = docs.select("text").mapInArrow(prefix_entries(sets_of_chunk, counts, percent), BUCKET_SCHEMA)
+    related = staged_alone(docs.sparkSession, lambda: components(likely_links(buckets, percent)).toDF("related", "region"), "related-lines")
     leads = first.join(broadcast_if_small(related), F.col("node") == F.col("related"))
     wanted = F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "region"))
     leads = staged(leads.groupBy(F.col("first.row_key").alias("lead")).agg(wanted.alias("wanted")), "related-lines")
