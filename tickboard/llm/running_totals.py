@@ -3,12 +3,15 @@
 Rows carry a range number, and ranges are in order: every row of range 3 comes
 before every row of range 4. Each range is summed on its own; the totals of the
 ranges before it, one small row per range, are then added. No task sees more
-than one range.
+than one range. The few rows for ranges are sent to the tasks that hold the
+ranges, so the rows themselves, which may have whole texts, are shuffled once.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickboard.llm.staging import broadcast_if_small, staged
+
 
 def with_running_totals(rows: DataFrame, group: list[str], span: str, order: list[str], totals: dict[str, str]) -> DataFrame:
     """``rows`` with, for each ``totals`` item (new column: summed column), the sum over earlier rows of the group.
@@ -29,6 +32,6 @@ def with_running_totals(rows: DataFrame, group: list[str], span: str, order: lis
     same = F.col(span) == F.col("span_of")
     for g in group:
         same = same & F.col(g).eqNullSafe(F.col(f"{g}_of"))
-    return summed.join(starts, same).select(
+    return summed.join(broadcast_if_small(staged(starts, "range-starts")), same).select(
         *rows.columns, *[(F.col(k) + F.col(f"{k}_start")).alias(k) for k in totals]
     )
