@@ -10,6 +10,7 @@ from tickboard.plans.ingest_jobs import correct_resent_ticks
 from tickboard.plans.stream_jobs import replicate_log
 from tickboard.schemas import FILE_LINE_SCHEMA, TICK_SCHEMA
 from tickboard.sources.store import TickStore
+from tickboard.streaming.jobs import stream_publish
 
 DAY = 86_400_000
 
@@ -116,3 +117,20 @@ def test_replication_goes_on_after_a_stop_and_alters_nothing(spark, monkeypatch)
     replicate_log(source, copy, ticks())
     assert rows(copy.log()) == sorted([*TICKS, *odd[:3]], key=repr)
     assert source.quarantined("unsendable_ticks").count() == 2
+
+
+def test_ticks_that_can_all_be_sent_are_read_once(spark, monkeypatch):
+    folder, store, read_again = tempfile.mkdtemp(prefix="ticks-"), fresh_store(spark), []
+    quarantine = store.quarantine
+
+    def noted(name, rows, keys):
+        read_again.append("LocalRelation <empty>" not in rows._jdf.queryExecution().optimizedPlan().toString())
+        quarantine(name, rows, keys)
+
+    monkeypatch.setattr(store, "quarantine", noted)
+    for part in (TICKS, [(8, 8, "EURUSD", float("nan")), (9, 9, "EURUSD", 1.0), (10, 9, None, None)], []):
+        spark.createDataFrame(part, TICK_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        stream_publish(store, spark.readStream.schema(TICK_SCHEMA).parquet(folder), store.path("topic"))
+    assert read_again == [False, True, False]
+    assert [r.event_id for r in store.quarantined("unsendable_ticks").collect()] == [8]
+    assert spark.read.parquet(store.path("topic") + "/*").count() == len(TICKS) + 2

@@ -157,6 +157,10 @@ class TickStore:
         """The ids of all ticks in the log, and of those retired from it."""
         return self._logged().select("event_id").unionAll(self._retired_ids())
 
+    def _unfilled(self) -> bool:
+        """Whether nothing was ever put into the log, so that no id can be stored or retired."""
+        return self.seed_log is None and not self._files.children(self._path("rate_event")) and not self._files.exists(self._path("archive"))
+
     def correct_rows(self, ticks: DataFrame, name: str, version: int) -> None:
         """Let ``ticks``, one row per id, take the place of the log's ticks with these ids; ids that the log lacks are passed over.
 
@@ -182,8 +186,13 @@ class TickStore:
         messages without an id get, doesn't widen that range. Ids of retired ticks
         count as stored. Rerunning with the same input appends nothing, so a retried
         batch is harmless. ``ticks`` must hold one row per id.
+
+        A store that holds no ticks yet has nothing to compare with: it takes the batch as it is.
         """
         batch = self.stage("batch", ticks.select(*TICK_COLUMNS))
+        if self._unfilled():
+            self.append_rows(batch)
+            return
         ids = self.stage("batch_ids", batch.select("event_id"))
         own = F.when(F.col("event_id") != 0, F.col("event_id"))
         low, high, zero = ids.agg(F.min(own), F.max(own), F.max(F.col("event_id") == 0)).first()

@@ -26,7 +26,7 @@ from collections.abc import Callable
 from datetime import datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickboard.functions import is_valid_rate
@@ -146,18 +146,22 @@ def stream_publish(store: TickStore, ticks: DataFrame, folder: str, name: str =
 
     Progress is saved with each batch, and a batch has a folder of its own that a retry replaces, so a
     publication stopped on the way goes on where it was. A rate that JSON can't hold (NaN or
-    infinite) puts its tick into the quarantine table ``unsendable_ticks``.
+    infinite) puts its tick into the quarantine table ``unsendable_ticks``. Such ticks are counted while the
+    others are written, so a batch without any is read once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sendable = F.coalesce(~F.isnan("rate") & (F.abs("rate") < float("inf")), F.lit(True))
-        store.quarantine("unsendable_ticks", batch.where(~sendable), keys=["event_id"])
+        seen = Observation()
+        counted = batch.observe(seen, F.count_if(~sendable).alias("unsendable"))
         # The row's number leaves room for 2 to the power of 17 batches.
         offset = F.lit(batch_id << 46).cast("bigint") + F.monotonically_increasing_id()
-        messages = M.encode_messages(batch.where(sendable)).select(
+        messages = M.encode_messages(counted.where(sendable)).select(
             F.lit(name).alias("topic"), F.lit(0).alias("msg_partition"), offset.alias("msg_offset"), F.current_timestamp().alias("broker_time"), "key", "value"
         )
         messages.write.mode("overwrite").parquet(f"{folder}/b{batch_id:09d}")
+        unsendable = batch.where(~sendable) if seen.get["unsendable"] else batch.limit(0)
+        store.quarantine("unsendable_ticks", unsendable, keys=["event_id"])
 
     return run_stream(ticks, handle, store.path("checkpoints", name), trigger)
 
