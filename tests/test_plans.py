@@ -66,3 +66,13 @@ def test_gap_scan_shuffles_the_tick_times_once(spark, data_dir):
     final = plan_text(df).split("== Initial Plan ==")[0]
     assert "partial_min" in final and "REPARTITION" not in final
     assert final.count("FileScan parquet") == 1
+
+
+def test_presence_reads_ticks_once_and_shuffles_only_stretches(spark, data_dir):
+    df = SJ.board_presence_intervals(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "partial_min" in final and final.count("FileScan parquet") == 1
+    # Rows are dealt by pair and bucket once; every join and window after that takes them as they lie.
+    assert "SortMergeJoin" not in final
+    assert len([x for x in final.splitlines() if "REPARTITION_BY_COL" in x and "ReusedExchange" not in x]) == 1

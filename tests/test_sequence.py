@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
+
 from tickboard.operators import sequence
-from tickboard.operators.log_audit import tick_gaps
+from tickboard.operators.log_audit import presence_intervals, tick_gaps
 from tickboard.operators.sequence import steps_between_buckets, steps_within_buckets, with_previous, with_running_max
 from tickboard.schemas import TICK_SCHEMA
 
@@ -63,3 +65,25 @@ def test_steps_within_buckets_are_dealt_over_more_tasks_as_rows_grow(spark, monk
     found = steps_within_buckets(spark.createDataFrame(rows, "k string, t bigint"), ["k"], "t", 30)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted((s for s in _steps(rows) if s[1] // 30 == s[2] // 30), key=repr)
     assert found.rdd.getNumPartitions() == 24
+
+
+@pytest.mark.parametrize("window", [-1, 0, 3, 12])
+def test_presence_of_made_up_ticks_with_null_codes_and_times(spark, window):
+    rng = random.Random(window)
+    times = [None, 2**61, -(2**61), *range(-60, 300)]
+    ticks = [(i, rng.choice(times), rng.choice(["A", "", None]), rng.choice([1.0, 1.0, 0.0, None, float("nan")])) for i in range(400)]
+    wanted = []
+    for code in ("A", "", None):
+        valid = [t for _, t, k, rate in ticks if k == code and rate == 1.0]
+        if None in valid:
+            wanted.append((code, None, None, valid.count(None)))
+        last = None
+        for t in sorted(t for t in valid if t is not None):
+            if last == t or (last is not None and t - last <= window):
+                start, _, n = wanted.pop()[1:]
+                wanted.append((code, start, t + window, n + 1))
+            else:
+                wanted.append((code, t, t + window, 1))
+            last = t
+    found = presence_intervals(spark.createDataFrame(ticks, TICK_SCHEMA), window, width=40)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(wanted, key=repr)

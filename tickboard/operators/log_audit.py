board_presence_intervals: shuffle stretches of ticks instead of every tick several times

Symptom: Intervals of 3,939,582 ticks, 39 MB of input, write 331 MB of shuffle, and the log is scanned twice.
Evidence: Rows lie in tasks by pair and bucket, but the null-safe join with the buckets' edges hashes them otherwise, so each step shuffles and sorts all of them again; branches with other columns can't share a shuffle.
Fix: Each task first reduces ticks closer than the window to one row. The ordered scans keep pair and bucket in one column that windows, groups and joins share, and hash the edges, one row a bucket.
Effect: at 1 GB of input CPU 690 -> 214 s, shuffle 2.94 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.43 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 3419 -> 358 s, shuffle 17.19 -> 0.93 GB, spill 1.24 -> 0.00 GB, read 5.19 -> 2.60 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 940 -> 168 MB; with hot keys, at 1 GB of input CPU 763 -> 193 s, shuffle 2.89 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.43 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import is_standard_code, is_valid_rate, pair_label, utc_date
 from tickboard.operators.ranking import pick_per_key, valid_ticks
+from tickboard.operators.rate_series import stretch_start
 from tickboard.operators.sequence import steps_between_buckets, with_previous, with_running_max
 from tickboard.schemas import TICK_COLUMNS
 
@@ -99,20 +100,22 @@ def presence_intervals(ticks: DataFrame, window_ms: int = 30_000, width: int = 3
     """Per pair, the maximal intervals during which a bounded board shows it.
 
     Each valid tick at ``t`` keeps its pair on the board over ``[t, t + window_ms]``;
-    touching or overlapping covers merge. A distinct time starts an interval
-    when the previous distinct time is more than ``window_ms`` earlier; every
-    time then belongs to the latest start at or before it.
+    touching or overlapping covers merge. Ticks in one stretch of no more than ``window_ms``
+    always share an interval, so each task first reduces them to the stretch's first and last
+    time and their number. A stretch starts an interval when the previous one ended more than
+    ``window_ms`` earlier; every stretch then belongs to the latest start at or before it.
     """
-    times = valid_ticks(ticks).groupBy("ccy_couple", "event_time").agg(F.count(F.lit(1)).alias("n"))
-    flagged = with_previous(times, ["ccy_couple"], "event_time", [], width, keep_bucket=True).withColumn(
-        "_start",
-        F.when(
-            F.col("prev").isNull() | (F.col("event_time") - F.col("prev.event_time") > window_ms), F.col("event_time")
-        ),
+    stretch = stretch_start("event_time", max(window_ms, 0) + 1)
+    stretches = valid_ticks(ticks).groupBy("ccy_couple", stretch.alias("stretch")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
+    ).drop("stretch")
+    # All columns are carried, so that every step reads the same shuffled rows and the ticks are reduced once.
+    flagged = with_previous(stretches, ["ccy_couple"], "first", ["last", "n"], width, keep_bucket=True).withColumn(
+        "_start", F.when(F.col("prev").isNull() | (F.col("first") - F.col("prev.last") > window_ms), F.col("first"))
     )
-    placed = with_running_max(flagged, ["ccy_couple"], "event_time", "_start", width, "start_ms")
+    placed = with_running_max(flagged, ["ccy_couple"], "first", "_start", width, "start_ms")
     return placed.groupBy("ccy_couple", "start_ms").agg(
-        (F.max("event_time") + window_ms).alias("end_ms"), F.sum("n").cast("bigint").alias("ticks")
+        (F.max("last") + window_ms).alias("end_ms"), F.sum("n").cast("bigint").alias("ticks")
     )
 
 

@@ -16,12 +16,12 @@ distinct rows first dedupes within the same shuffle (``distinct=True``).
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickboard.operators.rate_series import stretch_start
 
-BUCKET = "_bucket"
+BUCKET, NUMBER = "_bucket", "_number"
 ROWS_PER_TASK = 1_000_000
 
 
@@ -30,29 +30,38 @@ def _bucket(order: str, width: int):
 
 
 def _bucketed(df: DataFrame, keys: list[str], order: str, width: int, distinct: bool) -> DataFrame:
-    """``df`` hash-partitioned by keys and bucket, reusing a bucket column made by an earlier helper."""
-    if BUCKET in df.columns:
-        d = df
-    else:
-        d = df.withColumn(BUCKET, _bucket(order, width)).repartition(*keys, BUCKET)
+    """``df`` hash-partitioned by a column that holds keys and bucket, reusing the one made by an earlier helper.
+
+    Keys and bucket are one value, which is never null even where a key is. Windows, groups and
+    joins on it therefore all accept the same partitioning, and null keys match each other. Keys
+    are shuffled only within it.
+    """
+    made = df.schema[BUCKET].dataType.names if BUCKET in df.columns else []
+    d = df
+    if made != [*keys, NUMBER]:
+        number = F.col(f"{BUCKET}.{NUMBER}") if made else _bucket(order, width)
+        columns = [c for c in df.columns if c != BUCKET]
+        dealt = df.withColumn(BUCKET, F.struct(*keys, number.alias(NUMBER))).drop(*keys).repartition(BUCKET)
+        d = dealt.select(*[F.col(f"{BUCKET}.{c}") if c in keys else c for c in columns], BUCKET)
     if distinct:
         # The bucket is a function of the order column, so this is distinct on
         # (keys, order) and runs inside the partitions just made.
-        d = d.dropDuplicates([*keys, BUCKET, order])
+        d = d.dropDuplicates([BUCKET, order])
     return d
 
 
-def _attach_edges(d: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join each row with its key and bucket's edge value, matching null keys as equal.
+def _in_order(keys: list[str]) -> WindowSpec:
+    """The window over a key's buckets, one summary row each."""
+    return Window.partitionBy(*[f"{BUCKET}.{k}" for k in keys]).orderBy(f"{BUCKET}.{NUMBER}")
+
+
+def _with_edges(d: DataFrame, edges: DataFrame) -> DataFrame:
+    """Left-join each row with its bucket's ``_edge``.
 
-    A null-safe match is what the in-bucket window does with null keys, and it
-    keeps the optimizer from adding not-null filters to the summary side only,
-    so both sides read the same shuffled rows and Spark runs that shuffle once.
+    Edges are hashed, one row for each bucket of a task, since that leaves the rows in the order
+    in which the window sorted them. A merge join would sort them before and the next window after it.
     """
-    cols = [*keys, BUCKET]
-    e = edges.select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(cols)], "_edge")
-    cond = [d[c].eqNullSafe(e[f"_e{i}"]) for i, c in enumerate(cols)]
-    return d.join(e, cond, "left").drop(*[f"_e{i}" for i in range(len(cols))])
+    return d.join(edges.withColumnRenamed(BUCKET, "_of").hint("shuffle_hash"), F.col(BUCKET) == F.col("_of"), "left").drop("_of")
 
 
 def with_previous(
@@ -72,14 +81,12 @@ def with_previous(
     first row of a key gets null.
     """
     keys = list(keys)
-    fields = [order, *carry]
+    row = F.struct(order, *carry)
     d = _bucketed(df, keys, order, width, distinct)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    d = d.withColumn("_in_bucket", F.lag(F.struct(*fields)).over(w))
-    last = d.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*fields), F.col(order)).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    edges = last.withColumn("_edge", F.lag("_last").over(wb)).select(*keys, "_bucket", "_edge")
-    joined = _attach_edges(d, edges, keys).withColumn(out, F.coalesce("_in_bucket", "_edge"))
+    last = d.groupBy(BUCKET).agg(F.max_by(row, F.col(order)).alias("_last"))
+    d = d.withColumn("_in_bucket", F.lag(row).over(Window.partitionBy(BUCKET).orderBy(order)))
+    edges = last.select(BUCKET, F.lag("_last").over(_in_order(keys)).alias("_edge"))
+    joined = _with_edges(d, edges).withColumn(out, F.coalesce("_in_bucket", "_edge"))
     return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
 
 
@@ -89,12 +96,12 @@ def with_running_max(
     """Add ``out``: the largest non-null ``value`` over rows of the same keys up to and including this one."""
     keys = list(keys)
     d = _bucketed(df, keys, order, width, distinct=False)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = d.groupBy(BUCKET).agg(F.max(value).alias("_bucket_max"))
+    w = Window.partitionBy(BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in_bucket", F.max(value).over(w))
-    last = d.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edges = last.withColumn("_edge", F.max("_bucket_max").over(wb)).select(*keys, "_bucket", "_edge")
-    joined = _attach_edges(d, edges, keys).withColumn(out, F.greatest("_in_bucket", "_edge"))
+    before = _in_order(keys).rowsBetween(Window.unboundedPreceding, -1)
+    edges = last.select(BUCKET, F.max("_bucket_max").over(before).alias("_edge"))
+    joined = _with_edges(d, edges).withColumn(out, F.greatest("_in_bucket", "_edge"))
     return joined.drop("_in_bucket", "_edge", *([] if keep_bucket else [BUCKET]))
 
 
