@@ -8,6 +8,8 @@ import pytest
 
 from tickboard.operators import board_changes as C
 from tickboard.schemas import TICK_SCHEMA
+from tickboard.session import new_work_dir
+from tickboard.sources.store import TickStore
 from tickboard.streaming.jobs import new_york_cutoff_ms
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -61,6 +63,17 @@ def test_changes_are_those_of_a_board_rebuilt_per_message(spark, monkeypatch, se
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(plain_changes(log, messages), key=repr)
 
 
+def test_changes_are_told_from_written_tables_without_the_log(spark):
+    log, messages = made_up(4)
+    store = TickStore(spark, new_work_dir(spark, "changes-test"))
+    # The log gets ticks without a time or a pair, made up for the test.
+    stored = store.stage("log", spark.createDataFrame([*log, (500, None, "EURUSD", 1.0), (501, START, None, 1.0)], TICK_SCHEMA))
+    found = C.board_changes(spark.createDataFrame(messages, MESSAGES), stored, stage=store.stage)
+    assert not set(found.inputFiles()) & set(stored.inputFiles())
+    known = found.where("ccy_couple IS NOT NULL").collect()
+    assert sorted(map(tuple, known), key=repr) == sorted(plain_changes(log, messages), key=repr)
+
+
 def test_no_messages_change_nothing(spark):
     log = spark.createDataFrame(made_up(1)[0], TICK_SCHEMA)
     assert C.board_changes(spark.createDataFrame([], MESSAGES), log).count() == 0

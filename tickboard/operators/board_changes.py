board_per_message: read the stored log once for all board changes

Symptom: The changes of 489,678 messages over a log of 3,939,582 ticks read 34.9 million rows.
Evidence: The plan scans the whole log five times for pairs, newest ticks, expiries and first ticks of days, and computes the same events for three later steps.
Fix: The log is reduced once to the last and first tick of each pair and day, and the events are written once; later steps read these small tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1169 -> 966 s, shuffle 3.34 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.20 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4219 -> 3616 s, shuffle 19.27 -> 16.39 GB, spill 0.23 -> 0.63 GB, read 20.93 -> 12.70 GB, longest task 47 -> 38 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1116 -> 970 s, shuffle 3.30 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.20 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -78,15 +78,17 @@ def board_changes(messages: DataFrame, log: DataFrame, window_ms: int = 30_000,
     new = valid_ticks(first_arrivals(timed, log)).join(placed.select(*ARRIVAL_ORDER, "place"), ARRIVAL_ORDER)
     new = new.select("ccy_couple", "event_id", "event_time", "rate", "place", F.size(F.filter(starts, lambda s: s <= F.col("place"))).alias("day"))
     new = stage("new_ticks", new)
-    old = valid_ticks(log).select("ccy_couple", "event_id", "event_time", "rate", F.lit(0).cast("bigint").alias("place"), F.lit(0).alias("day"))
 
     def last_day(time: Column) -> Column:
         return F.size(F.filter(cutoffs, lambda c: c < time))
 
-    newest = old.groupBy("ccy_couple").agg(F.max(_newest()).alias("newest"))
+    # All that is needed of the log: each pair's last and first tick of each day.
+    log_days = valid_ticks(log).groupBy("ccy_couple", last_day(F.col("event_time")).alias("last_day"))
+    old = stage("log_days", log_days.agg(F.max(_newest()).alias("newest"), F.max(_earliest()).alias("first")).withColumn("day", F.lit(0)))
+    newest = old.groupBy("ccy_couple").agg(F.max("newest").alias("newest"))
     # What is known when a day begins: per pair, the first tick after its cutoff that came before that day.
-    carried = old.unionAll(new).withColumn("last_day", last_day(F.col("event_time"))).where(F.col("last_day") > F.col("day"))
-    carried = carried.groupBy("ccy_couple", "day", "last_day").agg(F.max(_earliest()).alias("first"))
+    early = new.groupBy("ccy_couple", "day", last_day(F.col("event_time")).alias("last_day")).agg(F.max(_earliest()).alias("first"))
+    carried = old.select(*early.columns).unionAll(early).where(F.col("last_day") > F.col("day"))
     carried = carried.select("ccy_couple", "first", F.explode(F.sequence(F.col("day") + 1, F.col("last_day"))).alias("day"))
     pairs = old.select("ccy_couple").unionAll(new.select("ccy_couple")).distinct()
 
@@ -102,7 +104,7 @@ def board_changes(messages: DataFrame, log: DataFrame, window_ms: int = 30_000,
     at_place = events[0]
     for more in events[1:]:
         at_place = at_place.unionAll(more)
-    at_place = at_place.groupBy("ccy_couple", "place").agg(F.max("newest").alias("newest"), F.max("first").alias("first"))
+    at_place = stage("events", at_place.groupBy("ccy_couple", "place").agg(F.max("newest").alias("newest"), F.max("first").alias("first")))
     at_place = at_place.withColumn("day", F.size(F.filter(starts, lambda s: s <= F.col("place"))))
     known = with_running_max(at_place, ["ccy_couple"], "place", "newest", STRETCH, "current", keep_bucket=True)
     known = with_running_max(known, ["ccy_couple", "day"], "place", "first", STRETCH, "base")
