@@ -77,6 +77,11 @@ def test_published_ticks_are_read_back_unchanged(spark):
     assert M.decode_messages(sent, "ms").select(*ticks.columns).collect() == ticks.collect()
 
 
+def test_each_message_is_parsed_once(spark):
+    plan = M.decode_messages(messages(spark, ["{}"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_bad_messages_of_two_topics_are_both_quarantined(spark):
     store = fresh_store(spark)
     for name in ("a", "b", "b"):

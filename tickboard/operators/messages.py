@@ -40,16 +40,20 @@ def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != "VOID")
 
 
-def _one_json_value(text: Column) -> Column:
-    """``text`` as a VARIANT if it is one complete JSON value, else null.
+def _with_json_value(messages: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the message value as a VARIANT if it is UTF-8 text of one complete JSON value, else null.
 
     The parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of an array whose second is a hash of the text; anything
-    after the value moves or hides that hash.
+    after the value moves or hides that hash. The array is a column of its own, since an
+    expression that names it twice would parse it twice.
     """
+    text = F.col("value").cast("string")
     mark = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+    paired = messages.withColumn("_pair", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), pair))
+    value = F.when(F.try_variant_get("_pair", "$[1]", "string") == mark, F.try_variant_get("_pair", "$[0]", "variant"))
+    return paired.withColumn(out, value).drop("_pair")
 
 
 def decode_messages(messages: DataFrame, time_unit: str = "s") -> DataFrame:
@@ -62,11 +66,9 @@ def decode_messages(messages: DataFrame, time_unit: str = "s") -> DataFrame:
     null fields stay null; an unparsed message has all four null. Also returns ``reason`` for
     unparsed messages: 'null_value', 'bad_json' or 'bad_field'.
     """
-    text = F.col("value").cast("string")
-    parsed_json = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), _one_json_value(text))
     fields = ["event_id", "event_time", "ccy_couple", "rate"]
     # Parse once, then derive every kind from the parsed column.
-    staged = messages.withColumn("_v", parsed_json)
+    staged = _with_json_value(messages, "_v")
     v = F.col("_v")
     staged = staged.select(
         "*",
